@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpstream.operators import counts, posts, rankings, trends
+from chirpstream.operators import counts, posts, rankings, sketches, trends
+from chirpstream.plans import job
 from chirpstream.sources import tables
 
 
@@ -19,105 +20,128 @@ def topic_posts(spark: SparkSession, tables_dir: str, extra: list[str] | None =
     return posts.decode_posts(tables.post_messages(spark, tables_dir), extra=extra)
 
 
+@job
 def decode_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every topic message that is a post, as a typed row."""
     return topic_posts(spark, tables_dir)
 
 
+@job
 def decode_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic messages that are not posts, with the reason, for quarantine."""
     return posts.decode_rejects(tables.post_messages(spark, tables_dir))
 
 
+@job
 def project_fields(spark: SparkSession, tables_dir: str, required: str = "lang", others: tuple[str, ...] = ("id", "source")) -> DataFrame:
     return posts.project_fields(topic_posts(spark, tables_dir), required, others)
 
 
+@job
 def language_filter(spark: SparkSession, tables_dir: str, lang: str = "en") -> DataFrame:
     return posts.language_filter(topic_posts(spark, tables_dir), lang).select(
         *posts.TOPIC_KEYS, "id", "lang"
     )
 
 
+@job
 def explode_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts.explode_hashtags(topic_posts(spark, tables_dir))
 
 
+@job
 def ascii_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts.ascii_filter(posts.explode_hashtags(topic_posts(spark, tables_dir)))
 
 
+@job
 def source_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts.source_labels(topic_posts(spark, tables_dir))
 
 
+@job
 def minute_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts.minute_buckets(topic_posts(spark, tables_dir))
 
 
+@job
 def trend_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts.trend_events(topic_posts(spark, tables_dir))
 
 
+@job
 def lang_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.lang_counts(topic_posts(spark, tables_dir))
 
 
+@job
 def hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.hashtag_counts(topic_posts(spark, tables_dir))
 
 
+@job
 def hashtag_counts_letters_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.hashtag_counts(topic_posts(spark, tables_dir), letters_only=True)
 
 
+@job
 def non_ascii_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.non_ascii_hashtags(topic_posts(spark, tables_dir))
 
 
+@job
 def source_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.source_counts(topic_posts(spark, tables_dir))
 
 
+@job
 def unlabeled_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.unlabeled_sources(topic_posts(spark, tables_dir))
 
 
+@job
 def hashtag_series(spark: SparkSession, tables_dir: str, tag: str = "AI") -> DataFrame:
     events = posts.trend_events(topic_posts(spark, tables_dir))
     return trends.hashtag_series(events, tag, by="minutes")
 
 
+@job
 def hashtag_series_by_time(spark: SparkSession, tables_dir: str, tag: str = "AI") -> DataFrame:
     events = posts.trend_events(topic_posts(spark, tables_dir))
     return trends.hashtag_series(events, tag, by="minute_ts")
 
 
+@job
 def top_hashtag_trend(spark: SparkSession, tables_dir: str, k: int = rankings.SUMMARY_K) -> DataFrame:
     """Per-minute series of the k most used hashtags of the whole topic."""
     return trends.topic_tag_trend(topic_posts(spark, tables_dir), k=k, by="minutes")
 
 
+@job
 def top_hashtag_trend_by_time(spark: SparkSession, tables_dir: str, k: int = rankings.SUMMARY_K) -> DataFrame:
     return trends.topic_tag_trend(topic_posts(spark, tables_dir), k=k, by="minute_ts")
 
 
+@job
 def minute_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = posts.trend_events(topic_posts(spark, tables_dir))
     return trends.minute_hashtag_counts(events, by="minutes")
 
 
+@job
 def minute_top_hashtags(spark: SparkSession, tables_dir: str, k: int = rankings.SUMMARY_K) -> DataFrame:
     events = posts.trend_events(topic_posts(spark, tables_dir))
     return trends.minute_top_hashtags(events, k=k, by="minute_ts")
 
 
+@job
 def topic_rankings(spark: SparkSession, tables_dir: str, ks: dict[str, int] | None = None) -> DataFrame:
     """The three leaderboards over the topic alone, from one counting pass."""
     dims = counts.dimension_counts(topic_posts(spark, tables_dir))
     return rankings.top_k_per_dimension(dims, ks or rankings.CHART_K)
 
 
+@job
 def redelivered_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post ids the topic delivered more than once."""
     delivered = topic_posts(spark, tables_dir, extra=["arrived_at"]).where(F.col("id").isNotNull())
@@ -132,24 +156,31 @@ def redelivered_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@job
 def dedup_lang_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct posts per language, redeliveries counted once.
 
-    Rows with a null id are separate posts each.  The distinct step is a
-    ``groupBy(lang, id)`` whose partial aggregation collapses redeliveries
-    inside each task before the shuffle.
+    Rows with a null id are separate posts each.  One pass: a
+    ``groupBy(lang, id)`` (partial aggregation collapses redeliveries inside
+    each task before the shuffle), then one row per id, or the row count
+    for the null id, summed per language.
     """
     p = topic_posts(spark, tables_dir).where(F.col("lang").isNotNull())
-    with_id = (
-        p.where(F.col("id").isNotNull())
-        .groupBy("lang", "id")
-        .agg(F.lit(1).alias("_one"))
-        .groupBy("lang")
-        .agg(F.count(F.lit(1)).alias("posts"))
-    )
-    without_id = p.where(F.col("id").isNull()).groupBy("lang").agg(F.count(F.lit(1)).alias("posts"))
-    return (
-        with_id.unionByName(without_id)
-        .groupBy("lang")
-        .agg(F.sum("posts").cast("bigint").alias("posts"))
-    )
+    per_id = p.groupBy("lang", "id").agg(F.count(F.lit(1)).alias("n"))
+    posts_per_id = F.when(F.col("id").isNull(), F.col("n")).otherwise(F.lit(1))
+    return per_id.groupBy("lang").agg(F.sum(posts_per_id).cast("bigint").alias("posts"))
+
+
+@job
+def approx_top_hashtags(spark: SparkSession, tables_dir: str, k: int = rankings.CHART_K["hashtags"]) -> DataFrame:
+    """Estimated top English ASCII hashtags from one bounded-memory pass."""
+    tags = posts.ascii_filter(counts.english_tags(topic_posts(spark, tables_dir)))
+    return sketches.approx_top_items(tags, "hashtags", k)
+
+
+@job
+def approx_distinct_hashtags_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of different hashtags English posts use per minute label."""
+    events = posts.trend_events(topic_posts(spark, tables_dir))
+    est = sketches.approx_distinct_per_group(events, "minutes", "hashtags")
+    return est.select("minutes", F.col("est").alias("est_tags"))

@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -42,26 +43,26 @@ def build_session(
 def apply_job_conf(spark: SparkSession) -> None:
     """Apply the runtime settings the jobs need to an existing session."""
     for key, value in DEFAULT_CONF.items():
-        if key == "spark.ui.enabled":
+        if key.startswith("spark.ui."):
             continue
         spark.conf.set(key, value)
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared checkpoint folder.
+    """Return the cluster's shared folder for checkpoints and run outputs.
 
     Jobs keep checkpoints, history tables and lineage cuts under the folder
     named by ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``),
-    which a cluster points at shared storage.
+    which a cluster points at shared storage.  When a session names none,
+    a folder inside the session's warehouse (``spark.sql.warehouse.dir``,
+    where managed tables live) is used and set as the checkpoint folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        base = f"{warehouse.rstrip('/')}/_chirpstream_checkpoints"
+        spark.sparkContext.setCheckpointDir(base)
+        base = spark.sparkContext.getCheckpointDir() or base
     return base.rstrip("/")
 
 
