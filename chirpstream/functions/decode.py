@@ -11,7 +11,8 @@ digit string still becomes a number.
 A message that is not a post gets a ``reason`` instead, tested in this order:
 
 * ``invalid_utf8`` - the bytes are not valid UTF-8;
-* ``blank``        - empty or only JSON white space;
+* ``blank``        - empty, only JSON white space, or no value at all (a
+  null value, such as a Kafka tombstone);
 * ``malformed``    - not valid JSON;
 * ``not_object``   - valid JSON whose root is not an object;
 * ``bad_entities`` - ``entities`` present and not null but not an object, or
@@ -134,7 +135,8 @@ def decode_frame(df: DataFrame, value: str = "value", carry: list[str] | None =
     tags_bad = tag_type.isNotNull() & (tag_type != "VOID") & ~tag_type.startswith("ARRAY")
     text, stripped = F.col("_text"), F.col("_stripped")
     reason = (
-        F.when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
+        F.when(text.isNull(), F.lit("blank"))
+        .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
         .when(stripped == "", F.lit("blank"))
         .when(
             F.substring(stripped, 1, 1) != "{",
