@@ -1,12 +1,18 @@
 """Decoding raw post messages into typed rows.
 
-Every counting job reads the same few fields of a post.  The message is
-parsed once with ``from_json`` against a narrow declared schema whose leaves
-are VARIANT, so fields no job needs are skipped by the parser, and the JSON
-type of every needed field stays visible.  That lets the typed columns keep
-exact values: a JSON string stays a string, a number is not silently turned
-into text where the post schema expects a string, and an ``id`` sent as a
-digit string still becomes a number.
+Every counting job reads the same few fields of a post.  Each message is
+parsed exactly once with ``try_parse_json`` into a VARIANT, which keeps the
+JSON type of every field visible.  That lets the typed columns keep exact
+values: a JSON string stays a string, a number is not silently turned into
+text where the post schema expects a string, and an ``id`` sent as a digit
+string still becomes a number.  The parser is strict JSON (no comments,
+single quotes or NaN) and never raises: it returns null for text that does
+not parse.  It stops after the first complete value, so the text is parsed
+as the array ``[<text>,0]``: exactly two elements mean the text held one
+JSON value and nothing after it, which rejects glued or cut-and-appended
+messages with no second pass over the text.  Duplicate object keys are
+allowed (the last wins) through the session setting in
+``chirpstream.session``.
 
 A message that is not a post gets a ``reason`` instead, tested in this order:
 
@@ -20,88 +26,128 @@ A message that is not a post gets a ``reason`` instead, tested in this order:
 
 Service notices and ``{}`` are objects, so they decode as posts with null
 fields.  Nothing here raises on bad input, so a stream never stops on it.
+
+The decoded row is emitted through a one-element ``inline`` generator.  A
+filter on a decoded column (``reason IS NULL``, ``lang = 'en'``) then stays
+above the generator: Catalyst cannot push it below the parse and copy the
+parse into the filter once per reference, so each message is parsed once
+whatever the query asks of it.  The expressions are SQL text, so building a
+plan costs a handful of calls into the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-# The four JSON white-space characters.
+# The four JSON white-space characters, as a SQL string literal.
+JSON_WHITESPACE_SQL = r"' \t\n\r'"
+# The same characters for Python-side use.
 JSON_WHITESPACE = " \t\n\r"
 
-# Fields read from a post; VARIANT keeps each field's JSON type.
-POST_JSON_SCHEMA = (
-    "id VARIANT, text VARIANT, lang VARIANT, source VARIANT, "
-    "created_at VARIANT, entities VARIANT, _corrupt_record STRING"
-)
-
-# Strict JSON: no single quotes, NaN/Infinity, comments or leading zeros.
-POST_JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "allowComments": "false",
-    "allowUnquotedFieldNames": "false",
-    "allowNumericLeadingZeros": "false",
-    "allowBackslashEscapingAnyCharacter": "false",
-    "allowUnquotedControlChars": "false",
-}
-
 # Columns of a decoded post, after the carried key columns.
 POST_COLUMNS = ["id", "text", "lang", "source", "created_at", "hashtags"]
+POST_TYPES = {
+    "id": "BIGINT",
+    "text": "STRING",
+    "lang": "STRING",
+    "source": "STRING",
+    "created_at": "STRING",
+    "hashtags": "ARRAY<STRING>",
+}
 
 REJECT_REASONS = ["invalid_utf8", "blank", "malformed", "not_object", "bad_entities"]
 
 
-def _vtype(v: Column) -> Column:
-    """JSON type name of a VARIANT value; null when the field is missing."""
-    return F.schema_of_variant(v)
+def _type_of(path: str) -> str:
+    """SQL for the JSON type name of a field of ``_doc``; null when missing."""
+    return f"schema_of_variant(variant_get(_doc, '{path}'))"
 
 
-def _is_number_type(t: Column) -> Column:
-    return t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-
+# The document of ``[<text>,0]`` when the text held exactly one JSON value.
+_ONE_VALUE_SQL = """
+CASE WHEN variant_get(_wrapped, '$[1]') IS NOT NULL AND variant_get(_wrapped, '$[2]') IS NULL
+     THEN variant_get(_wrapped, '$[0]') END
+"""
 
-def _string_field(v: Column) -> Column:
-    """The value when the JSON field is a string, else null."""
-    return F.when(_vtype(v) == "STRING", F.variant_get(v, "$", "string"))
+# Reason a message is not a post; null for posts.
+_REASON_SQL = f"""
+CASE
+  WHEN _text IS NULL THEN 'blank'
+  WHEN NOT is_valid_utf8(_text) THEN 'invalid_utf8'
+  WHEN _stripped = '' THEN 'blank'
+  WHEN _doc IS NULL THEN 'malformed'
+  WHEN NOT startswith(_stripped, '{{') THEN 'not_object'
+  WHEN _ent_type IS NOT NULL AND _ent_type <> 'VOID' AND NOT startswith(_ent_type, 'OBJECT')
+    THEN 'bad_entities'
+  WHEN _tag_type IS NOT NULL AND _tag_type <> 'VOID' AND NOT startswith(_tag_type, 'ARRAY')
+    THEN 'bad_entities'
+END
+"""
 
 
-def _id_field(v: Column) -> Column:
-    """A JSON integer, or a JSON string of ASCII digits read as an integer."""
-    t = _vtype(v)
-    as_text = F.variant_get(v, "$", "string")
+def _string_field(name: str) -> str:
+    """The field when it is a JSON string, else null."""
     return (
-        F.when(t == "BIGINT", F.variant_get(v, "$", "bigint"))
-        .when(
-            (t == "STRING") & as_text.rlike(r"\A[0-9]+\z"),
-            as_text.try_cast("bigint"),
-        )
+        f"CASE WHEN {_type_of('$.' + name)} = 'STRING' "
+        f"THEN variant_get(_doc, '$.{name}', 'string') END"
     )
 
 
-def _lang_field(v: Column) -> Column:
-    """A JSON string, or the JSON text of a number or boolean."""
-    t = _vtype(v)
-    return (
-        F.when(t == "STRING", F.variant_get(v, "$", "string"))
-        .when(_is_number_type(t) | (t == "BOOLEAN"), F.to_json(v))
-    )
+# Whole-value pattern of ASCII digits, as a SQL string literal.
+_DIGITS_SQL = r"'\\A[0-9]+\\z'"
 
+# A JSON integer that fits 64 bits, or a JSON string of ASCII digits.
+_ID_SQL = f"""
+CASE {_type_of('$.id')}
+  WHEN 'BIGINT' THEN variant_get(_doc, '$.id', 'bigint')
+  WHEN 'STRING' THEN CASE WHEN variant_get(_doc, '$.id', 'string') RLIKE {_DIGITS_SQL}
+                          THEN try_cast(variant_get(_doc, '$.id', 'string') AS BIGINT) END
+END
+"""
 
-def _hashtag_texts(entities: Column) -> Column:
-    """The string ``text`` of each hashtag item, in order, skipping the rest."""
-    items = F.try_variant_get(entities, "$.hashtags", "array<variant>")
-    texts = F.transform(
-        items,
-        lambda item: F.when(
-            _vtype(F.variant_get(item, "$.text", "variant")) == "STRING",
-            F.variant_get(item, "$.text", "string"),
-        ),
-    )
-    return F.filter(texts, lambda t: t.isNotNull())
+# A JSON string, or the JSON text of a number or boolean.
+_LANG_SQL = f"""
+CASE
+  WHEN {_type_of('$.lang')} = 'STRING' THEN variant_get(_doc, '$.lang', 'string')
+  WHEN {_type_of('$.lang')} IN ('BIGINT', 'DOUBLE', 'FLOAT', 'BOOLEAN')
+    OR startswith({_type_of('$.lang')}, 'DECIMAL') THEN to_json(variant_get(_doc, '$.lang'))
+END
+"""
+
+# The string ``text`` of each hashtag item, in order, skipping the rest.
+_HASHTAGS_SQL = """
+CASE WHEN startswith(_tag_type, 'ARRAY') THEN
+  filter(
+    transform(
+      variant_get(_doc, '$.entities.hashtags', 'array<variant>'),
+      item -> CASE WHEN schema_of_variant(variant_get(item, '$.text')) = 'STRING'
+                   THEN variant_get(item, '$.text', 'string') END),
+    t -> t IS NOT NULL)
+END
+"""
+
+_FIELD_SQL = {
+    "id": _ID_SQL,
+    "text": _string_field("text"),
+    "lang": _LANG_SQL,
+    "source": _string_field("source"),
+    "created_at": _string_field("created_at"),
+    "hashtags": _HASHTAGS_SQL,
+}
+
+
+def _decoded_struct_sql() -> str:
+    """One struct per message: ``reason`` plus the post fields (null for rejects)."""
+    parts = ["'reason', _reason"]
+    for name in POST_COLUMNS:
+        parts.append(
+            f"'{name}', CAST(CASE WHEN _reason IS NULL THEN {_FIELD_SQL[name]} END AS {POST_TYPES[name]})"
+        )
+    return f"array(named_struct({', '.join(parts)}))"
+
+
+def _quoted(name: str) -> str:
+    return f"`{name}`"
 
 
 def decode_frame(df: DataFrame, value: str = "value", carry: list[str] | None = None) -> DataFrame:
@@ -109,62 +155,23 @@ def decode_frame(df: DataFrame, value: str = "value", carry: list[str] | None =
 
     ``value`` may be BINARY (topic records) or STRING (archive lines).  The
     ``carry`` columns are passed through.  ``reason`` is null for posts; the
-    post fields are null for rejects.  Each message is parsed exactly once:
-    the parse result is a separate projection that Catalyst keeps apart
-    because later expressions use it many times.
+    post fields are null for rejects.  The result keeps ``value`` unchanged.
     """
     carry = list(carry if carry is not None else [c for c in df.columns if c != value])
-    stage1 = df.select(
-        *carry,
-        F.col(value).alias("_raw"),
-        F.col(value).cast("string").alias("_text"),
-    )
-    stage2 = stage1.select(
+    keep = [_quoted(c) for c in carry]
+    parsed = df.selectExpr(
+        *keep,
+        f"{_quoted(value)} AS _raw",
+        f"CAST({_quoted(value)} AS STRING) AS _text",
+    ).selectExpr(
         "*",
-        F.from_json("_text", POST_JSON_SCHEMA, POST_JSON_OPTIONS).alias("_parsed"),
-        F.btrim("_text", F.lit(JSON_WHITESPACE)).alias("_stripped"),
-    )
-    entities = F.col("_parsed.entities")
-    stage3 = stage2.select(
+        f"btrim(_text, {JSON_WHITESPACE_SQL}) AS _stripped",
+        "try_parse_json(concat('[', _text, ',0]')) AS _wrapped",
+    ).selectExpr(*keep, "_raw", "_text", "_stripped", f"{_ONE_VALUE_SQL} AS _doc")
+    typed = parsed.selectExpr(
         "*",
-        _vtype(entities).alias("_ent_type"),
-        _vtype(F.variant_get(entities, "$.hashtags", "variant")).alias("_tag_type"),
-    )
-    ent_type, tag_type = F.col("_ent_type"), F.col("_tag_type")
-    ent_bad = ent_type.isNotNull() & (ent_type != "VOID") & ~ent_type.startswith("OBJECT")
-    tags_bad = tag_type.isNotNull() & (tag_type != "VOID") & ~tag_type.startswith("ARRAY")
-    text, stripped = F.col("_text"), F.col("_stripped")
-    reason = (
-        F.when(text.isNull(), F.lit("blank"))
-        .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
-        .when(stripped == "", F.lit("blank"))
-        .when(
-            F.substring(stripped, 1, 1) != "{",
-            F.when(F.try_parse_json(text).isNull(), F.lit("malformed")).otherwise(
-                F.lit("not_object")
-            ),
-        )
-        .when(
-            F.col("_parsed._corrupt_record").isNotNull()
-            | (F.substring(stripped, -1, 1) != "}"),
-            F.lit("malformed"),
-        )
-        .when(ent_bad | tags_bad, F.lit("bad_entities"))
-    )
-    stage4 = stage3.select("*", reason.alias("reason"))
-    is_post = F.col("reason").isNull()
-
-    def keep(c: Column, name: str) -> Column:
-        return F.when(is_post, c).alias(name)
-
-    return stage4.select(
-        *carry,
-        F.col("_raw").alias(value),
-        "reason",
-        keep(_id_field(F.col("_parsed.id")), "id"),
-        keep(_string_field(F.col("_parsed.text")), "text"),
-        keep(_lang_field(F.col("_parsed.lang")), "lang"),
-        keep(_string_field(F.col("_parsed.source")), "source"),
-        keep(_string_field(F.col("_parsed.created_at")), "created_at"),
-        keep(F.when(tag_type.startswith("ARRAY"), _hashtag_texts(entities)), "hashtags"),
-    )
+        f"{_type_of('$.entities')} AS _ent_type",
+        f"{_type_of('$.entities.hashtags')} AS _tag_type",
+    ).selectExpr(*keep, "_raw", "_doc", "_tag_type", f"{_REASON_SQL} AS _reason")
+    out = [f"_raw AS {_quoted(value)}", "reason", *POST_COLUMNS]
+    return typed.selectExpr(*keep, "_raw", f"inline({_decoded_struct_sql()})").selectExpr(*keep, *out)

@@ -7,14 +7,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for all time arithmetic, adaptive query
-# execution for partition coalescing and skewed joins, and dynamic partition
-# overwrite so that a replayed micro-batch replaces only its own partition.
+# execution for partition coalescing and skewed joins, dynamic partition
+# overwrite so that a replayed micro-batch replaces only its own partition,
+# and last-wins duplicate keys when decoding JSON.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # JSON objects may repeat a key; the last occurrence wins, as in most
+    # JSON readers, instead of the message being rejected.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -57,12 +61,14 @@ def shared_dir(spark: SparkSession) -> str:
     a folder inside the session's warehouse (``spark.sql.warehouse.dir``,
     where managed tables live) is used and set as the checkpoint folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = f"{warehouse.rstrip('/')}/_chirpstream_checkpoints"
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
+    if not sc.getCheckpointDir():
+        # Dataset.checkpoint() writes under the context's folder.
+        sc.setCheckpointDir(base)
     return base.rstrip("/")
 
 

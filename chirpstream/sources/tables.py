@@ -33,12 +33,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when a scan yields fewer splits than cores.
+
+    Decoding a message costs far more than reading it, so a table stored as
+    one large row group would otherwise be decoded by a single task.  Large
+    inputs have at least one split per core already and pass through with
+    no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def post_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "post_messages")
+    """The landed posts topic, spread over all cores for decoding."""
+    return spread_small_scan(read_table(spark, tables_dir, "post_messages"))
 
 
 def archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "archive_lines")
+    """Collector archive lines, spread over all cores for decoding."""
+    return spread_small_scan(read_table(spark, tables_dir, "archive_lines"))
 
 
 def track_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
