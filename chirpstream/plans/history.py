@@ -36,6 +36,119 @@ DEFAULT_PERIOD = (
 )
 
 
+# Reference statements of the history jobs in plain SQL over the stored
+# tables (DuckDB dialect, timestamps as UTC wall-clock time).  Tests run them
+# and compare with the Spark jobs.
+
+
+def _ranking_sql(table: str, key: str, k: int) -> str:
+    return f"""
+SELECT {key}, CAST(rnk AS INTEGER) AS rank, cnt
+FROM (
+  SELECT {key}, cnt, ROW_NUMBER() OVER (ORDER BY cnt DESC, {key}) AS rnk
+  FROM (SELECT {key}, CAST(SUM(count) AS BIGINT) AS cnt FROM {table} GROUP BY {key})
+)
+WHERE rnk <= {k}
+"""
+
+
+ALL_TIME_LANG_RANKING_SQL = _ranking_sql("lang_batches", "lang", 10)
+ALL_TIME_HASHTAG_RANKING_SQL = _ranking_sql("tag_batches", "hashtags", 20)
+ALL_TIME_CLIENT_RANKING_SQL = _ranking_sql("client_batches", "source", 10)
+
+_STACKED_HISTORY_SQL = """
+SELECT 'lang' AS dimension, stream_id, batch_id, batch_time, lang AS key, count FROM lang_batches
+UNION ALL
+SELECT 'hashtags', stream_id, batch_id, batch_time, hashtags, count FROM tag_batches
+UNION ALL
+SELECT 'source', stream_id, batch_id, batch_time, source, count FROM client_batches
+"""
+
+ALL_TIME_TOTALS_SQL = f"""
+SELECT dimension, key, CAST(SUM(count) AS BIGINT) AS cnt
+FROM ({_STACKED_HISTORY_SQL})
+GROUP BY dimension, key
+"""
+
+DEFAULT_PERIOD_RANKINGS_SQL = f"""
+WITH totals AS (
+  SELECT dimension, key, CAST(SUM(count) AS BIGINT) AS cnt
+  FROM ({_STACKED_HISTORY_SQL})
+  WHERE batch_time >= TIMESTAMPTZ '2026-02-09 00:00:00+00'
+    AND batch_time < TIMESTAMPTZ '2026-02-16 00:00:00+00'
+  GROUP BY dimension, key
+),
+ranked AS (
+  SELECT dimension, key, cnt,
+         ROW_NUMBER() OVER (PARTITION BY dimension ORDER BY cnt DESC, key) AS rnk
+  FROM totals
+)
+SELECT dimension, key, CAST(rnk AS INTEGER) AS rank, cnt
+FROM ranked
+WHERE rnk <= CASE dimension WHEN 'hashtags' THEN 20 ELSE 10 END
+"""
+
+DAILY_LANG_TOTALS_REFERENCE_SQL = """
+SELECT CAST((batch_time AT TIME ZONE 'UTC') AS DATE) AS day, lang, CAST(SUM(count) AS BIGINT) AS cnt
+FROM lang_batches
+GROUP BY 1, 2
+"""
+
+STORED_AI_SERIES_SQL = """
+SELECT minutes, COUNT(*) AS cnt FROM trend_rows WHERE hashtags = 'AI' GROUP BY minutes
+"""
+
+STORED_MINUTE_HASHTAG_COUNTS_SQL = """
+SELECT minutes, hashtags, COUNT(*) AS cnt FROM trend_rows GROUP BY minutes, hashtags
+"""
+
+_STORED_TOP5_SQL = """
+SELECT hashtags, CAST(ROW_NUMBER() OVER (ORDER BY cnt DESC, hashtags) AS INTEGER) AS rank
+FROM (SELECT hashtags, SUM(count) AS cnt FROM tag_batches GROUP BY hashtags)
+QUALIFY rank <= 5
+"""
+
+STORED_TOP5_HASHTAG_TREND_SQL = f"""
+SELECT t.hashtags, t.minutes, COUNT(*) AS cnt
+FROM trend_rows t JOIN ({_STORED_TOP5_SQL}) top USING (hashtags)
+GROUP BY t.hashtags, t.minutes
+"""
+
+BATCH_AUDIT_SQL = f"""
+WITH s AS ({_STACKED_HISTORY_SQL}),
+repeated AS (
+  SELECT dimension, stream_id, COUNT(DISTINCT batch_id) AS repeated_batches
+  FROM (SELECT dimension, stream_id, batch_id, key FROM s
+        GROUP BY ALL HAVING COUNT(*) > 1)
+  GROUP BY ALL
+)
+SELECT s.dimension, s.stream_id, COUNT(DISTINCT s.batch_id) AS batches, COUNT(*) AS rows,
+       MIN(s.batch_time) AT TIME ZONE 'UTC' AS first_batch_time,
+       MAX(s.batch_time) AT TIME ZONE 'UTC' AS last_batch_time,
+       COALESCE(MAX(r.repeated_batches), 0) AS repeated_batches
+FROM s LEFT JOIN repeated r ON s.dimension = r.dimension AND s.stream_id = r.stream_id
+GROUP BY s.dimension, s.stream_id
+"""
+
+DEDUPLICATED_HISTORY_SQL = f"""
+SELECT DISTINCT dimension, stream_id, batch_id, batch_time AT TIME ZONE 'UTC' AS batch_time, key, count
+FROM ({_STACKED_HISTORY_SQL})
+"""
+
+REPORTS_SQL = f"""
+SELECT 'langs' AS report, lang AS key, CAST(NULL AS VARCHAR) AS minutes, rank, cnt
+FROM ({ALL_TIME_LANG_RANKING_SQL})
+UNION ALL
+SELECT 'hashtags', hashtags, NULL, rank, cnt FROM ({ALL_TIME_HASHTAG_RANKING_SQL})
+UNION ALL
+SELECT 'sources', source, NULL, rank, cnt FROM ({ALL_TIME_CLIENT_RANKING_SQL})
+UNION ALL
+SELECT 'trend', t.hashtags, t.minutes, MAX(top.rank), COUNT(*)
+FROM trend_rows t JOIN ({_STORED_TOP5_SQL}) top USING (hashtags)
+GROUP BY t.hashtags, t.minutes
+"""
+
+
 def _histories(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {d: tables.batch_history(spark, tables_dir, d) for d in DIMENSIONS}
 
