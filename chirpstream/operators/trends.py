@@ -52,32 +52,42 @@ def topic_tag_trend(posts: DataFrame, k: int = SUMMARY_K, by: str = "minutes", l
 
     Tags are ranked over every ``lang`` post (also those without a usable
     time); the series counts every occurrence of a ranked tag whose minute
-    is known.  The posts are aggregated once into a (tag, minute) cube; the
-    ranking and the series both read that cube, so the scan, the decode and
-    the first shuffle run once.
+    is known.  The posts are aggregated once into a (tag, minute) cube that
+    the ranking and the series both read, so the scan, the decode and the
+    first shuffle run once: the second branch reuses the cube's shuffle.
+    Reuse needs both branches to hold the same partial aggregation, so:
+
+    * the ASCII and known-minute tests are one aggregate column, ``_cell``
+      (2 for an ASCII tag, plus 1 for a known minute), filtered above the
+      cube; a filter on a grouping column would be pushed below it, and two
+      separate columns would be pruned differently in each branch;
+    * the cube states the null test that the join would otherwise infer;
+    * the top tags (unique) meet the cube in an inner join, since a
+      semi-join would be pushed below the aggregation.
     """
     minute = (
         fields.minute_label(F.col("created_at"))
         if by == "minutes"
         else fields.minute_time(F.col("created_at"))
     )
+    cell = F.when(fields.is_ascii(F.col("hashtags")), 2).otherwise(0) + F.when(
+        F.col(by).isNotNull(), 1
+    ).otherwise(0)
     cube = (
         posts.where(F.col("lang") == F.lit(lang))
         .select(minute.alias(by), F.explode("hashtags").alias("hashtags"))
+        .where(F.col("hashtags").isNotNull())
         .groupBy("hashtags", by)
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        .agg(F.count(F.lit(1)).alias("cnt"), F.max(cell).alias("_cell"))
     )
     totals = (
-        cube.where(fields.is_ascii(F.col("hashtags")))
+        cube.where(F.col("_cell") >= 2)
         .groupBy("hashtags")
         .agg(F.sum("cnt").cast("bigint").alias("cnt"))
     )
     chosen = F.broadcast(top_tags(totals, k, cnt="cnt").select("hashtags"))
-    return (
-        cube.where(F.col(by).isNotNull())
-        .join(chosen, "hashtags", "left_semi")
-        .select("hashtags", by, "cnt")
-    )
+    timed = cube.where(F.pmod(F.col("_cell"), F.lit(2)) == 1)
+    return timed.join(chosen, "hashtags", "inner").select("hashtags", by, "cnt")
 
 
 def minute_top_hashtags(events: DataFrame, k: int = SUMMARY_K, by: str = "minute_ts") -> DataFrame:
