@@ -54,9 +54,8 @@ class CollectorWriter:
             return
         messages = batch_df.select(*self.keys, "value")
         decoded = decode_frame(messages, value="value", carry=self.keys)
-        posts = post_ops.posts_of(decoded, self.keys)
-        passing = keyword.keyword_filter(posts, self.phrases, self.keys)
-        kept = messages.join(passing, self.keys, "left_semi").persist()
+        posts = decoded.where(F.col("reason").isNull())
+        kept = keyword.keyword_filter(posts, self.phrases, self.keys, carry=["value"]).persist()
         try:
             write_batch_partition(kept, self.kept_path, self.stream_id, batch_id)
             publish(kept, self.topic, servers=self.servers, landed_root=self.landed_root, batch_id=batch_id)
