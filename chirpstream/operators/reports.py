@@ -67,3 +67,47 @@ def build_reports(
 
 def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, reports.values())
+
+
+def reports_from_state(
+    totals: DataFrame,
+    cube: DataFrame,
+    ks: dict[str, int] | None = None,
+    trend_k: int = rankings.SUMMARY_K,
+) -> dict[str, DataFrame]:
+    """The four reports from running state instead of the whole history.
+
+    ``totals`` is ``(dimension, key, cnt)`` over all history; ``cube`` is
+    ``(minutes, hashtags, cnt)`` with one row per minute label and tag.  The
+    top tags (at most ``trend_k``) are taken to the driver and become an
+    ``IN`` filter, which the Parquet scan of the cube uses to skip row groups
+    (the cube is sorted by tag inside each day).
+    """
+    ks = ks or rankings.CHART_K
+    reports = {}
+    for dimension in ("lang", "hashtags", "source"):
+        name = REPORT_NAMES[dimension]
+        top = rankings.top_k(totals.where(F.col("dimension") == F.lit(dimension)).select("key", "cnt"), "key", "cnt", ks[dimension])
+        reports[name] = top.select(
+            F.lit(name).alias("report"),
+            "key",
+            F.lit(None).cast("string").alias("minutes"),
+            "rank",
+            F.col("cnt").cast("bigint").alias("cnt"),
+        )
+    leaders = rankings.top_k(
+        totals.where(F.col("dimension") == F.lit("hashtags")).select("key", "cnt"), "key", "cnt", trend_k
+    ).collect()
+    rank_of = {r["key"]: r["rank"] for r in leaders}
+    rank_col = F.lit(None).cast("int")
+    for tag, rank in rank_of.items():
+        rank_col = F.when(F.col("hashtags") == F.lit(tag), F.lit(rank)).otherwise(rank_col)
+    series = cube.where(F.col("hashtags").isin(list(rank_of))) if rank_of else cube.limit(0)
+    reports["trend"] = series.select(
+        F.lit("trend").alias("report"),
+        F.col("hashtags").alias("key"),
+        "minutes",
+        rank_col.alias("rank"),
+        F.col("cnt").cast("bigint").alias("cnt"),
+    )
+    return reports

@@ -4,9 +4,10 @@ One Structured Streaming query reads the posts topic in fixed-interval
 micro-batches.  ``foreachBatch`` decodes each batch once, appends the
 language, hashtag, trend and client history (replacing the batch's own
 partitions, so a replayed batch is not counted twice), quarantines
-undecodable messages, and then rebuilds the four reports from all stored
-history: the tables of earlier runs given as ``prior`` plus every run under
-``history_root``.  Progress is checkpointed, so a restarted job resumes
+undecodable messages, folds the batch into running totals and a trend cube
+(``streaming.report_state``), and rewrites the four reports from them.  The
+history before the run (the tables of earlier runs given as ``prior`` plus
+every run under ``history_root``) is read once, by the run's first batch.  Progress is checkpointed, so a restarted job resumes
 after the last committed batch.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chirpstream.operators import rankings
-from chirpstream.operators.reports import build_reports
+from chirpstream.operators.reports import reports_from_state
 from chirpstream.sources.topic import read_topic_stream
 from chirpstream.streaming.history import (
     COUNT_TABLES,
@@ -28,6 +29,7 @@ from chirpstream.streaming.history import (
     HistoryWriter,
     stream_id_for,
 )
+from chirpstream.streaming.report_state import ReportState
 from chirpstream.streaming.reports import ReportPublisher
 
 
@@ -52,6 +54,9 @@ class PipelineConfig:
     max_per_trigger: int | None = None
     available_now: bool = False
     catalog_prefix: str | None = "posts"
+    # Running totals and trend cube behind the reports; by default a folder
+    # per run next to the history tables.
+    state_root: str | None = None
 
 
 def _union_history(parts: list[DataFrame], columns: list[str]) -> DataFrame:
@@ -70,6 +75,11 @@ class StreamPostAnalytics:
             if config.reports_root
             else None
         )
+        self.state = ReportState(
+            root=config.state_root or f"{config.history_root.rstrip('/')}/_report_state/{self.stream_id}",
+            seed_totals=self._seed_totals,
+            seed_events=self._seed_events,
+        )
         self.writer = HistoryWriter(
             root=config.history_root,
             stream_id=self.stream_id,
@@ -78,22 +88,31 @@ class StreamPostAnalytics:
             register_prefix=config.catalog_prefix,
         )
 
-    def stored_history(self, spark: SparkSession) -> tuple[dict[str, DataFrame], DataFrame]:
-        """Prior tables plus every run written under ``history_root``."""
-        histories = {}
+    def _history_before(self, spark: SparkSession, table: str, batch_id: int) -> DataFrame:
+        """Rows of a history table before ``batch_id`` of this run (all other runs)."""
+        rows = self.writer.read(spark, table, this_run_only=False)
+        this_run_later = (F.col("stream_id") == F.lit(self.stream_id)) & (F.col("batch_id") >= F.lit(batch_id))
+        return rows.where(~this_run_later)
+
+    def _seed_totals(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        parts = []
         for dimension, (table, key) in COUNT_TABLES.items():
-            parts = [self.writer.read(spark, table, this_run_only=False).withColumnRenamed(key, "key")]
+            frames = [self._history_before(spark, table, batch_id)]
             if dimension in self.config.prior:
-                parts.append(self.config.prior[dimension].withColumnRenamed(key, "key"))
-            histories[dimension] = _union_history(parts, ["key", "count"])
-        trend_parts = [self.writer.read(spark, TREND_TABLE, this_run_only=False)]
+                frames.append(self.config.prior[dimension])
+            parts += [f.select(F.lit(dimension).alias("dimension"), F.col(key).alias("key"), "count") for f in frames]
+        return reduce(DataFrame.unionByName, parts)
+
+    def _seed_events(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        frames = [self._history_before(spark, TREND_TABLE, batch_id)]
         if "trend" in self.config.prior:
-            trend_parts.append(self.config.prior["trend"])
-        return histories, _union_history(trend_parts, ["minutes", "hashtags"])
+            frames.append(self.config.prior["trend"])
+        return _union_history(frames, ["minutes", "hashtags"])
 
-    def _refresh_reports(self, spark: SparkSession, batch_id: int) -> None:
-        histories, trend = self.stored_history(spark)
-        reports = build_reports(histories, trend, self.config.ks, self.config.trend_k)
+    def _refresh_reports(self, spark: SparkSession, batch_id: int, batch_counts: DataFrame, events: DataFrame) -> None:
+        totals = self.state.update_totals(spark, batch_counts, batch_id)
+        self.state.update_cube(spark, events, batch_id)
+        reports = reports_from_state(totals, self.state.read_cube(spark), self.config.ks, self.config.trend_k)
         self.publisher.publish(spark, reports)
 
     def start(self) -> StreamingQuery:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chirpstream.sources import catalog
 
 
-def _delete_path(spark: SparkSession, path: str) -> None:
+def delete_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process wrote, through Hadoop's FileSystem API."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -44,7 +44,7 @@ class ReportPublisher:
             versions = self._written.setdefault(name, [])
             versions.append(path)
             while len(versions) > self.keep_versions:
-                _delete_path(spark, versions.pop(0))
+                delete_path(spark, versions.pop(0))
 
     def read(self, spark: SparkSession, report: str) -> DataFrame:
         return spark.table(self.table_name(report))

@@ -163,3 +163,49 @@ def test_stream_restart_resumes_without_doubles(spark, small_dir, tmp_path):
     got = job.writer.read(spark, table).groupBy(key).sum("count")
     want = Counter(p["lang"] for p in expected.posts(expected.topic(small_dir)) if p["lang"] is not None)
     assert_same_rows(rows_of(got), list(want.items()))
+
+
+def test_reports_from_running_state_equal_full_rebuild(spark, small_dir, tmp_path):
+    """Reports kept from running state equal reports rebuilt from all history,
+    also after a restart and a batch processed twice."""
+    import shutil
+
+    from chirpstream.operators.reports import build_reports
+    from chirpstream.sources import tables
+    from chirpstream.streaming.history import COUNT_TABLES, TREND_TABLE
+    from chirpstream.streaming.pipeline import PipelineConfig, StreamPostAnalytics
+
+    prior = {d: tables.read_table(spark, small_dir, t) for d, (t, _) in tables.HISTORY_TABLES.items()}
+    prior["trend"] = tables.trend_rows(spark, small_dir)
+    src = tmp_path / "topic"
+    src.mkdir()
+    messages = spark.read.parquet(f"{small_dir}/post_messages.parquet")
+    cfg = PipelineConfig(
+        history_root=str(tmp_path / "history"),
+        checkpoint=str(tmp_path / "checkpoint"),
+        reports_root=str(tmp_path / "reports"),
+        landed_topic=str(src),
+        available_now=True,
+        prior=prior,
+        catalog_prefix="state_test",
+    )
+    for i, part in enumerate([messages.where("kafka_partition < 2"), messages.where("kafka_partition >= 2")]):
+        part.write.parquet(str(tmp_path / f"part{i}"))
+        for f in (tmp_path / f"part{i}").glob("*.parquet"):
+            shutil.copy(f, src / f"{i}-{f.name}")
+        job = StreamPostAnalytics(spark, cfg)
+        query = job.start()
+        query.awaitTermination()
+    # Process the last batch again, as a restart after a failed commit would.
+    last = job.writer.read(spark, COUNT_TABLES["lang"][0]).agg({"batch_id": "max"}).first()[0]
+    job.writer(spark.read.parquet(str(tmp_path / "part1")), last)
+
+    histories = {}
+    for dimension, (table, key) in COUNT_TABLES.items():
+        new = job.writer.read(spark, table, this_run_only=False).select(key, "count")
+        histories[dimension] = new.unionByName(prior[dimension].select(key, "count")).withColumnRenamed(key, "key")
+    trend = job.writer.read(spark, TREND_TABLE, this_run_only=False).select("minutes", "hashtags")
+    trend = trend.unionByName(prior["trend"].select("minutes", "hashtags"))
+    want = build_reports(histories, trend)
+    for name, df in want.items():
+        assert_same_rows(rows_of(job.publisher.read(spark, name)), rows_of(df), name)
