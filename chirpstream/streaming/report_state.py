@@ -121,28 +121,27 @@ class ReportState:
         )
 
     def read_cube(self, spark: SparkSession) -> DataFrame:
+        if not self._cube_exists(spark):
+            return spark.createDataFrame([], CUBE_SCHEMA)
         return spark.read.schema(CUBE_SCHEMA).parquet(self.cube_path)
 
     def update_cube(self, spark: SparkSession, events: DataFrame, batch_id: int) -> None:
         """Fold the batch's ``(minutes, hashtags)`` trend events into the cube."""
+        fresh = events.select("minutes", "hashtags", label_day(F.col("minutes")).alias("day"))
         if not self._cube_exists(spark):
-            seed = self.seed_events(spark, batch_id).select("minutes", "hashtags")
-            cells = seed.groupBy("minutes", "hashtags").agg(F.count(F.lit(1)).alias("cnt"))
-            self._write_days(
-                cells.select(
-                    "minutes", "hashtags", "cnt",
-                    F.lit(batch_id - 1).cast("bigint").alias("applied_through"),
-                    label_day(F.col("minutes")).alias("day"),
-                )
+            # The run's first batch: seed and batch are folded in one write.
+            seed = self.seed_events(spark, batch_id).select(
+                "minutes", "hashtags", label_day(F.col("minutes")).alias("day")
+            )
+            cells = (
+                seed.unionByName(fresh)
+                .groupBy("day", "minutes", "hashtags")
+                .agg(F.count(F.lit(1)).alias("cnt"))
+                .select("minutes", "hashtags", "cnt", F.lit(batch_id).cast("bigint").alias("applied_through"), "day")
             )
-            if not self._cube_exists(spark):
-                # No earlier trend rows: write the empty table so it can be read.
-                spark.createDataFrame([], CUBE_SCHEMA).write.mode("overwrite").partitionBy("day").parquet(self.cube_path)
-        fresh = (
-            events.select("minutes", "hashtags", label_day(F.col("minutes")).alias("day"))
-            .groupBy("day", "minutes", "hashtags")
-            .agg(F.count(F.lit(1)).alias("cnt"))
-        ).persist()
+            self._write_days(cells)
+            return
+        fresh = fresh.groupBy("day", "minutes", "hashtags").agg(F.count(F.lit(1)).alias("cnt")).persist()
         try:
             days = [r[0] for r in fresh.select("day").distinct().collect()]
             if not days:
