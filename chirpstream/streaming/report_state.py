@@ -105,10 +105,19 @@ class ReportState:
 
     # ---- trend cube ---------------------------------------------------
 
-    def _cube_exists(self, spark: SparkSession) -> bool:
+    def _seed_marker(self, spark: SparkSession):
+        """Hadoop path and file system of the marker of a completed cube seed.
+
+        Partition-replacing writes leave no success file at the table root,
+        so the seed marks its own completion.
+        """
         jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.cube_path, "_SUCCESS")
-        return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root.rstrip('/')}/cube_seeded")
+        return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _cube_exists(self, spark: SparkSession) -> bool:
+        path, fs = self._seed_marker(spark)
+        return fs.exists(path)
 
     def _write_days(self, cells: DataFrame) -> None:
         (
@@ -140,6 +149,8 @@ class ReportState:
                 .select("minutes", "hashtags", "cnt", F.lit(batch_id).cast("bigint").alias("applied_through"), "day")
             )
             self._write_days(cells)
+            path, fs = self._seed_marker(spark)
+            fs.create(path, True).close()
             return
         fresh = fresh.groupBy("day", "minutes", "hashtags").agg(F.count(F.lit(1)).alias("cnt")).persist()
         try:
