@@ -175,3 +175,75 @@ def decode_frame(df: DataFrame, value: str = "value", carry: list[str] | None =
     ).selectExpr(*keep, "_raw", "_doc", "_tag_type", f"{_REASON_SQL} AS _reason")
     out = [f"_raw AS {_quoted(value)}", "reason", *POST_COLUMNS]
     return typed.selectExpr(*keep, "_raw", f"inline({_decoded_struct_sql()})").selectExpr(*keep, *out)
+
+
+# Reference statement of the decoder and the derived post fields in plain
+# SQL (DuckDB dialect), as common table expressions ``raw``, ``checked``
+# (every message with its reject reason), ``posts`` (decoded posts) and
+# ``fields`` (posts with source_label, minutes and created_time).  Tests run
+# the jobs' reference SQL built on it and compare with the Spark jobs.
+# DuckDB's JSON reader accepts NaN and keeps the first of repeated keys; the
+# jobs reject NaN and keep the last key.
+def _reference_ctes(raw_select: str, keys: str) -> str:
+    return f"""
+raw AS ({raw_select}),
+checked AS (
+  SELECT *,
+    CASE
+      WHEN value IS NULL THEN 'blank'
+      WHEN txt IS NULL THEN 'invalid_utf8'
+      WHEN trim(txt, ' ' || chr(9) || chr(10) || chr(13)) = '' THEN 'blank'
+      WHEN NOT json_valid(txt) THEN 'malformed'
+      WHEN json_type(CAST(txt AS JSON)) <> 'OBJECT' THEN 'not_object'
+      WHEN coalesce(json_type(CAST(txt AS JSON), '$.entities'), 'NULL') NOT IN ('OBJECT', 'NULL')
+        THEN 'bad_entities'
+      WHEN coalesce(json_type(CAST(txt AS JSON), '$.entities.hashtags'), 'NULL') NOT IN ('ARRAY', 'NULL')
+        THEN 'bad_entities'
+    END AS reason
+  FROM raw
+),
+docs AS (SELECT *, CAST(txt AS JSON) AS doc FROM checked WHERE reason IS NULL),
+posts AS (
+  SELECT {keys}, value,
+    CASE
+      WHEN json_type(doc, '$.id') IN ('BIGINT', 'UBIGINT') THEN try_cast(json_extract_string(doc, '$.id') AS BIGINT)
+      WHEN json_type(doc, '$.id') = 'VARCHAR' AND regexp_full_match(json_extract_string(doc, '$.id'), '[0-9]+')
+        THEN try_cast(json_extract_string(doc, '$.id') AS BIGINT)
+    END AS id,
+    CASE WHEN json_type(doc, '$.text') = 'VARCHAR' THEN json_extract_string(doc, '$.text') END AS text,
+    CASE WHEN json_type(doc, '$.lang') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')
+      THEN json_extract_string(doc, '$.lang') END AS lang,
+    CASE WHEN json_type(doc, '$.source') = 'VARCHAR' THEN json_extract_string(doc, '$.source') END AS source,
+    CASE WHEN json_type(doc, '$.created_at') = 'VARCHAR' THEN json_extract_string(doc, '$.created_at') END
+      AS created_at,
+    CASE WHEN json_type(doc, '$.entities.hashtags') = 'ARRAY' THEN
+      [json_extract_string(x, '$.text') FOR x IN json_extract(doc, '$.entities.hashtags[*]')
+       IF json_type(x, '$.text') = 'VARCHAR']
+    END AS hashtags
+  FROM docs
+),
+fields AS (
+  SELECT *,
+    NULLIF(regexp_extract(source, '.+>(.+?)<.+', 1), '') AS source_label,
+    substr(created_at, 1, 16) AS minutes,
+    CASE
+      WHEN regexp_full_match(created_at,
+             '[^ ]{{3}} [A-Za-z]{{3}} [0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}} [0-9]{{4}}')
+        THEN try_strptime(substr(created_at, 5), '%b %d %H:%M:%S %z %Y') AT TIME ZONE 'UTC'
+      WHEN regexp_full_match(created_at,
+             '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)')
+        THEN date_trunc('second', try_cast(created_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC')
+    END AS created_time
+  FROM posts
+)"""
+
+
+TOPIC_POSTS_REFERENCE_CTES = _reference_ctes(
+    "SELECT kafka_partition, kafka_offset, arrived_at AT TIME ZONE 'UTC' AS arrived_at, value, "
+    "try(decode(value)) AS txt FROM post_messages",
+    "kafka_partition, kafka_offset, arrived_at",
+)
+ARCHIVE_POSTS_REFERENCE_CTES = _reference_ctes(
+    "SELECT file_name, line_no, line AS value, line AS txt FROM archive_lines",
+    "file_name, line_no",
+)

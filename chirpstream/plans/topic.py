@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirpstream.functions.decode import TOPIC_POSTS_REFERENCE_CTES
 from chirpstream.operators import counts, posts, rankings, sketches, trends
 from chirpstream.plans import job
 from chirpstream.sources import tables
@@ -184,3 +185,98 @@ def approx_distinct_hashtags_per_minute(spark: SparkSession, tables_dir: str) ->
     events = posts.trend_events(topic_posts(spark, tables_dir))
     est = sketches.approx_distinct_per_group(events, "minutes", "hashtags")
     return est.select("minutes", F.col("est").alias("est_tags"))
+
+
+# Reference statements of the topic jobs in plain SQL (DuckDB dialect) over
+# the ``post_messages`` table, built on the decoder's reference CTEs.  Tests
+# run them and compare with the Spark jobs.  Tags keep their position in the
+# post's list; ASCII means as many bytes as characters.
+_TOPIC_CTES = TOPIC_POSTS_REFERENCE_CTES + """,
+tags AS (
+  SELECT kafka_partition, kafka_offset, id, lang, created_at, minutes,
+         date_trunc('minute', created_time) AS minute_ts,
+         CAST(generate_subscripts(hashtags, 1) - 1 AS INTEGER) AS pos, unnest(hashtags) AS hashtags
+  FROM fields
+),
+events AS (SELECT * FROM tags WHERE lang = 'en' AND created_at IS NOT NULL),
+en_ascii AS (SELECT hashtags FROM tags WHERE lang = 'en' AND strlen(hashtags) = length(hashtags)),
+tag_counts AS (SELECT hashtags, COUNT(*) AS count FROM en_ascii GROUP BY hashtags),
+top5 AS (SELECT hashtags FROM tag_counts ORDER BY count DESC, hashtags LIMIT 5),
+dimension_counts AS (
+  SELECT 'lang' AS dimension, lang AS key, COUNT(*) AS cnt FROM posts WHERE lang IS NOT NULL GROUP BY lang
+  UNION ALL SELECT 'hashtags', hashtags, count FROM tag_counts
+  UNION ALL SELECT 'source', source_label, COUNT(*) FROM fields WHERE source_label IS NOT NULL GROUP BY source_label
+)"""
+
+
+def _with(select: str) -> str:
+    return f"WITH {_TOPIC_CTES}\n{select}"
+
+
+DECODED_POSTS_SQL = _with(
+    "SELECT kafka_partition, kafka_offset, id, text, lang, source, created_at, hashtags FROM posts"
+)
+REJECTED_MESSAGES_SQL = _with(
+    "SELECT kafka_partition, kafka_offset, reason, value FROM checked WHERE reason IS NOT NULL"
+)
+POSTS_WITH_LANG_SQL = _with(
+    "SELECT kafka_partition, kafka_offset, lang, id, source FROM posts WHERE lang IS NOT NULL"
+)
+ENGLISH_POSTS_SQL = _with("SELECT kafka_partition, kafka_offset, id, lang FROM posts WHERE lang = 'en'")
+TAG_OCCURRENCES_SQL = _with("SELECT kafka_partition, kafka_offset, pos, id, hashtags FROM tags")
+ASCII_TAG_OCCURRENCES_SQL = _with(
+    "SELECT kafka_partition, kafka_offset, pos, id, hashtags FROM tags WHERE strlen(hashtags) = length(hashtags)"
+)
+CLIENT_LABELS_SQL = _with("SELECT kafka_partition, kafka_offset, id, source_label FROM fields")
+MINUTE_BUCKETS_SQL = _with(
+    "SELECT kafka_partition, kafka_offset, id, minutes, date_trunc('minute', created_time) AS minute_ts FROM fields"
+)
+TREND_EVENTS_SQL = _with("SELECT kafka_partition, kafka_offset, pos, minutes, minute_ts, hashtags FROM events")
+LANG_COUNTS_SQL = _with("SELECT lang, COUNT(*) AS count FROM posts WHERE lang IS NOT NULL GROUP BY lang")
+ENGLISH_ASCII_TAG_COUNTS_SQL = _with("SELECT hashtags, count FROM tag_counts")
+ENGLISH_LETTER_TAG_COUNTS_SQL = _with(
+    "SELECT hashtags, COUNT(*) AS count FROM tags WHERE lang = 'en' AND regexp_full_match(hashtags, '[A-Za-z]+') "
+    "GROUP BY hashtags"
+)
+ENGLISH_NON_ASCII_TAG_COUNTS_SQL = _with(
+    "SELECT hashtags, COUNT(*) AS count FROM tags WHERE lang = 'en' AND strlen(hashtags) <> length(hashtags) "
+    "GROUP BY hashtags"
+)
+CLIENT_COUNTS_SQL = _with(
+    "SELECT source_label AS source, COUNT(*) AS count FROM fields WHERE source_label IS NOT NULL GROUP BY 1"
+)
+UNLABELED_SOURCES_SQL = _with(
+    "SELECT source, COUNT(*) AS count FROM fields WHERE source IS NOT NULL AND source_label IS NULL GROUP BY source"
+)
+AI_SERIES_SQL = _with("SELECT minutes, COUNT(*) AS cnt FROM events WHERE hashtags = 'AI' GROUP BY minutes")
+AI_SERIES_BY_TIME_SQL = _with(
+    "SELECT minute_ts, COUNT(*) AS cnt FROM events WHERE hashtags = 'AI' AND minute_ts IS NOT NULL GROUP BY minute_ts"
+)
+TOP5_TAG_TREND_SQL = _with(
+    "SELECT hashtags, minutes, COUNT(*) AS cnt FROM events JOIN top5 USING (hashtags) GROUP BY hashtags, minutes"
+)
+TOP5_TAG_TREND_BY_TIME_SQL = _with(
+    "SELECT hashtags, minute_ts, COUNT(*) AS cnt FROM events JOIN top5 USING (hashtags) "
+    "WHERE minute_ts IS NOT NULL GROUP BY hashtags, minute_ts"
+)
+MINUTE_TAG_COUNTS_SQL = _with("SELECT minutes, hashtags, COUNT(*) AS cnt FROM events GROUP BY minutes, hashtags")
+MINUTE_TOP5_TAGS_SQL = _with(
+    """SELECT minute_ts, CAST(rnk AS INTEGER) AS rank, hashtags, cnt FROM (
+  SELECT minute_ts, hashtags, cnt,
+         ROW_NUMBER() OVER (PARTITION BY minute_ts ORDER BY cnt DESC, hashtags) AS rnk
+  FROM (SELECT minute_ts, hashtags, COUNT(*) AS cnt FROM events WHERE minute_ts IS NOT NULL GROUP BY ALL)
+) WHERE rnk <= 5"""
+)
+TOPIC_RANKINGS_SQL = _with(
+    """SELECT dimension, key, CAST(rnk AS INTEGER) AS rank, cnt FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY dimension ORDER BY cnt DESC, key) AS rnk FROM dimension_counts
+) WHERE rnk <= CASE dimension WHEN 'hashtags' THEN 20 ELSE 10 END"""
+)
+REDELIVERED_POSTS_SQL = _with(
+    """SELECT id, COUNT(*) AS deliveries, MIN(arrived_at) AS first_arrived_at, MAX(arrived_at) AS last_arrived_at
+FROM posts WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) >= 2"""
+)
+DISTINCT_POSTS_PER_LANG_SQL = _with(
+    """SELECT lang, COUNT(DISTINCT id) + COUNT(*) FILTER (WHERE id IS NULL) AS posts
+FROM posts WHERE lang IS NOT NULL GROUP BY lang"""
+)
