@@ -184,10 +184,11 @@ def decode_frame(df: DataFrame, value: str = "value", carry: list[str] | None =
 # the jobs' reference SQL built on it and compare with the Spark jobs.
 # DuckDB's JSON reader accepts NaN and keeps the first of repeated keys; the
 # jobs reject NaN and keep the last key.
-def _reference_ctes(raw_select: str, keys: str) -> str:
+def _reference_ctes(raw_select: str, keys: str, prefix: str = "") -> str:
+    raw, checked, docs, posts, fields = (f"{prefix}{n}" for n in ["raw", "checked", "docs", "posts", "fields"])
     return f"""
-raw AS ({raw_select}),
-checked AS (
+{raw} AS ({raw_select}),
+{checked} AS (
   SELECT *,
     CASE
       WHEN value IS NULL THEN 'blank'
@@ -200,10 +201,10 @@ checked AS (
       WHEN coalesce(json_type(CAST(txt AS JSON), '$.entities.hashtags'), 'NULL') NOT IN ('ARRAY', 'NULL')
         THEN 'bad_entities'
     END AS reason
-  FROM raw
+  FROM {raw}
 ),
-docs AS (SELECT *, CAST(txt AS JSON) AS doc FROM checked WHERE reason IS NULL),
-posts AS (
+{docs} AS (SELECT *, CAST(txt AS JSON) AS doc FROM {checked} WHERE reason IS NULL),
+{posts} AS (
   SELECT {keys}, value,
     CASE
       WHEN json_type(doc, '$.id') IN ('BIGINT', 'UBIGINT') THEN try_cast(json_extract_string(doc, '$.id') AS BIGINT)
@@ -220,9 +221,9 @@ posts AS (
       [json_extract_string(x, '$.text') FOR x IN json_extract(doc, '$.entities.hashtags[*]')
        IF json_type(x, '$.text') = 'VARCHAR']
     END AS hashtags
-  FROM docs
+  FROM {docs}
 ),
-fields AS (
+{fields} AS (
   SELECT *,
     NULLIF(regexp_extract(source, '.+>(.+?)<.+', 1), '') AS source_label,
     substr(created_at, 1, 16) AS minutes,
@@ -234,7 +235,7 @@ fields AS (
              '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)')
         THEN date_trunc('second', try_cast(created_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC')
     END AS created_time
-  FROM posts
+  FROM {posts}
 )"""
 
 
@@ -243,7 +244,10 @@ TOPIC_POSTS_REFERENCE_CTES = _reference_ctes(
     "try(decode(value)) AS txt FROM post_messages",
     "kafka_partition, kafka_offset, arrived_at",
 )
+# The archive's lines decoded by the same rules, as ``archive_raw``,
+# ``archive_checked``, ``archive_posts`` and ``archive_fields``.
 ARCHIVE_POSTS_REFERENCE_CTES = _reference_ctes(
     "SELECT file_name, line_no, line AS value, line AS txt FROM archive_lines",
     "file_name, line_no",
+    prefix="archive_",
 )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chirpstream.operators import counts, rankings, trends
 from chirpstream.operators.history import batch_audit, dedupe_identical_rows
 from chirpstream.plans import job
-from chirpstream.plans.topic import topic_posts
+from chirpstream.plans.topic import TOPIC_REFERENCE_CTES, topic_posts
 from chirpstream.session import new_run_dir
 from chirpstream.sources import catalog, tables
 from chirpstream.sources.tables import DIMENSIONS, HISTORY_TABLES
@@ -297,3 +297,14 @@ def all_time_rankings(spark: SparkSession, tables_dir: str, ks: dict[str, int] |
         .agg(F.sum("cnt").cast("bigint").alias("cnt"))
     )
     return rankings.top_k_per_dimension(combined, ks or rankings.CHART_K)
+
+TOPIC_PLUS_HISTORY_RANKINGS_SQL = f"""WITH {TOPIC_REFERENCE_CTES},
+combined AS (
+  SELECT dimension, key, CAST(SUM(cnt) AS BIGINT) AS cnt FROM (
+    SELECT dimension, key, cnt FROM dimension_counts
+    UNION ALL SELECT dimension, key, count FROM ({_STACKED_HISTORY_SQL})
+  ) GROUP BY dimension, key
+)
+SELECT dimension, key, CAST(rnk AS INTEGER) AS rank, cnt FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY dimension ORDER BY cnt DESC, key) AS rnk FROM combined
+) WHERE rnk <= CASE dimension WHEN 'hashtags' THEN 20 ELSE 10 END"""

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from chirpstream.operators import rankings
 from chirpstream.operators.reports import build_reports, stack_reports
 from chirpstream.plans import job
+from chirpstream.plans.keywords import PHRASE_MATCH_CTES
+from chirpstream.plans.topic import TOPIC_REFERENCE_CTES
 from chirpstream.session import new_run_dir
 from chirpstream.sources import tables
 from chirpstream.sources.topic import (
@@ -234,3 +236,39 @@ def report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     publisher = ReportPublisher(new_run_dir(spark, "reports"), prefix="history")
     publisher.publish(spark, reports)
     return stack_reports({name: publisher.read(spark, name) for name in reports})
+
+
+# Reference statements in plain SQL (DuckDB dialect) of what each streaming
+# job leaves behind once the whole topic is consumed; tests compare them
+# with the jobs.  Batches are 10-second windows of arrival time.
+_BATCH_TIME_SQL = "make_timestamp((epoch_us(arrived_at) // 10000000) * 10000000)"
+
+LANG_HISTORY_SQL = f"""WITH {TOPIC_REFERENCE_CTES}
+SELECT {_BATCH_TIME_SQL} AS batch_time, lang, COUNT(*) AS count FROM posts WHERE lang IS NOT NULL GROUP BY ALL"""
+
+HASHTAG_HISTORY_SQL = f"""WITH {TOPIC_REFERENCE_CTES}
+SELECT {_BATCH_TIME_SQL} AS batch_time, hashtags, COUNT(*) AS count
+FROM tags WHERE lang = 'en' AND strlen(hashtags) = length(hashtags) GROUP BY ALL"""
+
+SOURCE_HISTORY_SQL = f"""WITH {TOPIC_REFERENCE_CTES}
+SELECT {_BATCH_TIME_SQL} AS batch_time, source_label AS source, COUNT(*) AS count
+FROM fields WHERE source_label IS NOT NULL GROUP BY ALL"""
+
+TREND_HISTORY_SQL = f"""WITH {TOPIC_REFERENCE_CTES}
+SELECT {_BATCH_TIME_SQL} AS batch_time, minutes, minute_ts, hashtags FROM events"""
+
+NEW_TOPIC_COUNTS_SQL = f"WITH {TOPIC_REFERENCE_CTES}\nSELECT dimension, key, cnt FROM dimension_counts"
+
+LANDED_POSTS_SQL = f"""WITH {TOPIC_REFERENCE_CTES}
+SELECT kafka_partition, kafka_offset, arrived_at, id, text, lang, source, created_at, hashtags FROM posts"""
+
+MAINTAINED_MINUTE_TAG_COUNTS_SQL = f"""WITH {TOPIC_REFERENCE_CTES}
+SELECT minutes, hashtags, COUNT(*) AS cnt FROM events GROUP BY minutes, hashtags"""
+
+PUBLISHED_VALUES_SQL = "SELECT value FROM post_messages"
+
+ARCHIVED_MESSAGES_SQL = f"""WITH {TOPIC_REFERENCE_CTES}
+SELECT rtrim(txt, chr(13) || chr(10)) AS value FROM checked
+WHERE reason IS NULL OR reason NOT IN ('invalid_utf8', 'blank')"""
+
+COLLECTED_MESSAGES_SQL = f"WITH {PHRASE_MATCH_CTES}\nSELECT kafka_partition, kafka_offset, value FROM kept"

@@ -191,9 +191,9 @@ def approx_distinct_hashtags_per_minute(spark: SparkSession, tables_dir: str) ->
 # the ``post_messages`` table, built on the decoder's reference CTEs.  Tests
 # run them and compare with the Spark jobs.  Tags keep their position in the
 # post's list; ASCII means as many bytes as characters.
-_TOPIC_CTES = TOPIC_POSTS_REFERENCE_CTES + """,
+TOPIC_REFERENCE_CTES = TOPIC_POSTS_REFERENCE_CTES + """,
 tags AS (
-  SELECT kafka_partition, kafka_offset, id, lang, created_at, minutes,
+  SELECT kafka_partition, kafka_offset, arrived_at, id, lang, created_at, minutes,
          date_trunc('minute', created_time) AS minute_ts,
          CAST(generate_subscripts(hashtags, 1) - 1 AS INTEGER) AS pos, unnest(hashtags) AS hashtags
   FROM fields
@@ -210,7 +210,7 @@ dimension_counts AS (
 
 
 def _with(select: str) -> str:
-    return f"WITH {_TOPIC_CTES}\n{select}"
+    return f"WITH {TOPIC_REFERENCE_CTES}\n{select}"
 
 
 DECODED_POSTS_SQL = _with(
