@@ -30,16 +30,21 @@ def top_k(counts: DataFrame, key: str, cnt: str, k: int) -> DataFrame:
 def top_k_per_dimension(counts: DataFrame, ks: dict[str, int] | None = None) -> DataFrame:
     """Rank ``(dimension, key, cnt)`` rows separately in each dimension.
 
-    Each dimension is its own bounded top-k, then the few survivors are
-    stacked; no window ever spans all keys of a dimension.
+    One window ranks every dimension, so the counts are computed once.  The
+    filter ``rank <= k`` lets Spark insert a per-task group limit ahead of
+    the window's shuffle: each task sends at most k rows per dimension, and
+    no task ever holds all keys of a dimension.  Dimensions missing from
+    ``ks`` are dropped.
     """
     ks = ks or CHART_K
-    parts = [
-        top_k(counts.where(F.col("dimension") == F.lit(d)).select("key", "cnt"), "key", "cnt", k)
-        .select(F.lit(d).alias("dimension"), "key", "rank", "cnt")
-        for d, k in ks.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    limit = F.lit(None).cast("int")
+    for dimension, k in ks.items():
+        limit = F.when(F.col("dimension") == F.lit(dimension), F.lit(k)).otherwise(limit)
+    order = Window.partitionBy("dimension").orderBy(F.col("cnt").desc(), F.col("key").asc())
+    ranked = counts.where(F.col("dimension").isin(list(ks))).select(
+        "dimension", "key", F.row_number().over(order).cast("int").alias("rank"), "cnt"
+    )
+    return ranked.where(F.col("rank") <= F.lit(max(ks.values()))).where(F.col("rank") <= limit)
 
 
 def history_totals(history: DataFrame, key: str = "key") -> DataFrame:

@@ -57,3 +57,11 @@ def test_period_filter_reaches_the_scan(spark, small_dir):
 def test_history_scans_read_only_needed_columns(spark, small_dir):
     plan = history.top_langs(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<lang:string,count:bigint>" in plan
+
+
+@pytest.mark.parametrize("job", [topic.topic_rankings, history.all_time_rankings, keywords.keyword_filtered_counts])
+def test_three_dimension_jobs_decode_once(spark, small_dir, job):
+    """All three leaderboards come from one counting pass and one ranking window."""
+    plan = final_plan(job(spark, small_dir))
+    assert plan.count("parseJson") == 1, plan
+    assert "WindowGroupLimit" in plan or job is keywords.keyword_filtered_counts
