@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirpstream.functions.decode import JSON_WHITESPACE, decode_frame
+from chirpstream.sources.tables import spread_small_scan
 from chirpstream.operators import keyword
 from chirpstream.operators import posts as post_ops
 from chirpstream.sources.topic import publish
@@ -52,7 +53,7 @@ class CollectorWriter:
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         if batch_df.isEmpty():
             return
-        messages = batch_df.select(*self.keys, "value")
+        messages = spread_small_scan(batch_df.select(*self.keys, "value"))
         decoded = decode_frame(messages, value="value", carry=self.keys)
         posts = decoded.where(F.col("reason").isNull())
         kept = keyword.keyword_filter(posts, self.phrases, self.keys, carry=["value"]).persist()

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirpstream.functions.decode import decode_frame
+from chirpstream.sources.tables import spread_small_scan
 from chirpstream.operators import posts as post_ops
 from chirpstream.streaming.history import write_batch_partition
 
@@ -38,7 +39,9 @@ class LandingWriter:
         if batch_df.isEmpty():
             return
         carry = [*self.keys, "arrived_at"]
-        decoded = decode_frame(batch_df.select(*carry, "value"), value="value", carry=carry).persist()
+        decoded = decode_frame(
+            spread_small_scan(batch_df.select(*carry, "value")), value="value", carry=carry
+        ).persist()
         try:
             posts = post_ops.posts_of(decoded, carry).withColumn(
                 "arrival_date", F.to_date("arrived_at")

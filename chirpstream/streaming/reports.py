@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chirpstream.sources import catalog
 
@@ -19,32 +21,48 @@ def delete_path(spark: SparkSession, path: str) -> None:
 
 @dataclass
 class ReportPublisher:
-    """Writes each report as a new version and repoints its catalog table.
+    """Writes the reports as one new version and repoints their catalog tables.
 
-    Readers query the reports by name (``<prefix>_report_<name>``) and see
-    either the previous or the new version, never a partial write.  Of the
-    versions this publisher wrote itself, the newest two are kept (a reader
-    may still be scanning the previous one) and older ones are removed.
+    All reports of a refresh are written by one job into one version folder,
+    one subfolder per report; each report's table is then repointed at its
+    subfolder.  Readers query the reports by name
+    (``<prefix>_report_<name>``) and see either the previous or the new
+    version, never a partial write.  Of the versions this publisher wrote
+    itself, the newest two are kept (a reader may still be scanning the
+    previous one) and older ones are removed.
     """
 
     root: str
     prefix: str = "posts"
     keep_versions: int = 2
-    _written: dict[str, list[str]] = field(default_factory=dict)
+    _written: list[str] = field(default_factory=list)
 
     def table_name(self, report: str) -> str:
         return f"{self.prefix}_report_{report}"
 
     def publish(self, spark: SparkSession, reports: dict[str, DataFrame]) -> None:
-        for name, df in reports.items():
-            # Reports are bounded (k rows, or k tags x minutes): one file each.
-            path = catalog.replace_table(
-                spark, self.table_name(name), df.coalesce(1), f"{self.root.rstrip('/')}/{name}"
-            )
-            versions = self._written.setdefault(name, [])
-            versions.append(path)
-            while len(versions) > self.keep_versions:
-                delete_path(spark, versions.pop(0))
+        version = catalog.version_path(self.root)
+        stacked = reduce(
+            DataFrame.unionByName,
+            [df.withColumn("_report", F.lit(name)) for name, df in reports.items()],
+        )
+        # Reports are bounded (k rows, or k tags x minutes): one file each.
+        stacked.repartition("_report").write.mode("errorifexists").partitionBy("_report").parquet(version)
+        schema = next(iter(reports.values())).schema
+        for name in reports:
+            path = f"{version}/_report={name}"
+            _make_dirs(spark, path)
+            catalog.register_table(spark, self.table_name(name), path, schema=schema)
+        self._written.append(version)
+        while len(self._written) > self.keep_versions:
+            delete_path(spark, self._written.pop(0))
 
     def read(self, spark: SparkSession, report: str) -> DataFrame:
         return spark.table(self.table_name(report))
+
+
+def _make_dirs(spark: SparkSession, path: str) -> None:
+    """Create ``path`` if missing: an empty report has no files of its own."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
