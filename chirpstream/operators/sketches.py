@@ -2,7 +2,10 @@
 
 * Top tags come from ``approx_top_k``, a frequent-items sketch with a fixed
   number of tracked items per task that merges across tasks; its count
-  error is a small fraction of the total number of occurrences.
+  error is a small fraction of the total number of occurrences.  The tag
+  space is split by hash into groups, each with its own sketch: a tag's
+  occurrences all fall in one group, so the overall leaders are among the
+  groups' leaders, and the sketches are merged by many tasks instead of one.
 * Distinct tags per minute come from ``approx_count_distinct`` (HyperLogLog++)
   with a 1% relative standard deviation; small minutes are counted exactly
   by its sparse representation.
@@ -19,14 +22,26 @@ TOP_K_TRACKED_ITEMS = 10_000
 DISTINCT_RSD = 0.01
 
 
-def approx_top_items(values: DataFrame, column: str, k: int, tracked: int = TOP_K_TRACKED_ITEMS) -> DataFrame:
+# Hash groups of the value space, each summarised by its own sketch.
+TOP_K_GROUPS = 64
+
+
+def approx_top_items(
+    values: DataFrame,
+    column: str,
+    k: int,
+    tracked: int = TOP_K_TRACKED_ITEMS,
+    groups: int = TOP_K_GROUPS,
+) -> DataFrame:
     """``(column, est_cnt)`` for the k most frequent values, estimated."""
-    sketch = values.agg(
+    group = F.pmod(F.xxhash64(F.col(column)), F.lit(groups)).alias("_group")
+    sketches = values.groupBy(group).agg(
         F.expr(f"approx_top_k(`{column}`, {int(k)}, {int(tracked)})").alias("top")
     )
-    return sketch.select(F.inline("top")).select(
+    leaders = sketches.select(F.inline("top")).select(
         F.col("item").alias(column), F.col("count").cast("bigint").alias("est_cnt")
     )
+    return leaders.orderBy(F.col("est_cnt").desc(), F.col(column).asc()).limit(k)
 
 
 def approx_distinct_per_group(values: DataFrame, group: str, column: str, rsd: float = DISTINCT_RSD) -> DataFrame:
