@@ -209,3 +209,29 @@ def test_reports_from_running_state_equal_full_rebuild(spark, small_dir, tmp_pat
     want = build_reports(histories, trend)
     for name, df in want.items():
         assert_same_rows(rows_of(job.publisher.read(spark, name)), rows_of(df), name)
+
+
+def test_merge_into_existing_table_is_idempotent(spark, small_dir, tmp_path):
+    """Merging the same copies into the post table again changes nothing;
+    merging the archive first and the topic later gives the all-at-once table."""
+    from chirpstream.operators import merge
+    from chirpstream.operators import posts as post_ops
+    from chirpstream.sources import tables
+
+    topic_copies = merge.candidates(
+        post_ops.decode_posts(tables.post_messages(spark, small_dir), extra=["arrived_at"]),
+        archive.archive_posts(spark, small_dir).limit(0),
+    )
+    archive_copies = merge.candidates(
+        post_ops.decode_posts(tables.post_messages(spark, small_dir), extra=["arrived_at"]).limit(0),
+        archive.archive_posts(spark, small_dir),
+    )
+    base, table = str(tmp_path / "posts"), "merge_test_posts"
+    merge.merge_into(spark, base, archive_copies, table=table)
+    merge.merge_into(spark, base, topic_copies, table=table)
+    first = rows_of(spark.table(table).select(*merge.POST_TABLE_COLUMNS))
+    merge.merge_into(spark, base, topic_copies, table=table)
+    merge.merge_into(spark, base, archive_copies, table=table)
+    again = rows_of(spark.table(table).select(*merge.POST_TABLE_COLUMNS))
+    assert_same_rows(again, first, "rerun")
+    assert_same_rows(first, rows_of(archive.merge_archive_posts(spark, small_dir)), "incremental")
