@@ -18,8 +18,8 @@ SOURCE_LABEL_PATTERN = r"(?d).+>(.+?)<.+"
 MINUTE_LABEL_LENGTH = 16
 
 # 'Mon Mar 02 00:00:44 +0000 2026': the weekday is skipped, not checked.
-_TWITTER_TIME = r"\A[^ ]{3} [A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}\z"
-_TWITTER_PATTERN = "MMM dd HH:mm:ss Z yyyy"
+_POST_TIME_FORM = r"\A[^ ]{3} [A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}\z"
+_POST_TIME_PATTERN = "MMM dd HH:mm:ss Z yyyy"
 # ISO-8601 date-time with a Z or numeric offset and an optional fraction.
 _ISO_TIME = (
     r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
@@ -44,10 +44,10 @@ def minute_label(created_at: Column) -> Column:
 
 def created_time(created_at: Column) -> Column:
     """Creation time in UTC to the second, or null when it does not parse."""
-    twitter = F.try_to_timestamp(F.substring(created_at, 5, 1 << 20), F.lit(_TWITTER_PATTERN))
+    post_form = F.try_to_timestamp(F.substring(created_at, 5, 1 << 20), F.lit(_POST_TIME_PATTERN))
     iso = created_at.try_cast("timestamp")
     parsed = (
-        F.when(created_at.rlike(_TWITTER_TIME), twitter)
+        F.when(created_at.rlike(_POST_TIME_FORM), post_form)
         .when(created_at.rlike(_ISO_TIME), iso)
     )
     return F.date_trunc("second", parsed)

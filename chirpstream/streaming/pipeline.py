@@ -35,7 +35,7 @@ from chirpstream.streaming.reports import ReportPublisher
 
 @dataclass
 class PipelineConfig:
-    """Parameters of the stream job; defaults follow the original job."""
+    """Parameters of the stream job: 10-second batches, English tags, top 10/20/10 and five trend lines by default."""
 
     history_root: str
     checkpoint: str

@@ -95,7 +95,7 @@ def source_label(source: str | None) -> str | None:
 
 
 _MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
-_TWITTER = re.compile(
+_POST_TIME = re.compile(
     r"[^ ]{3} ([A-Za-z]{3}) ([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) ([+-])([0-9]{2})([0-9]{2}) ([0-9]{4})"
 )
 _ISO = re.compile(
@@ -108,7 +108,7 @@ def created_time(created_at: str | None) -> datetime | None:
     """Creation time in UTC to the second (naive), or None when it does not parse."""
     if created_at is None:
         return None
-    m = _TWITTER.fullmatch(created_at)
+    m = _POST_TIME.fullmatch(created_at)
     try:
         if m:
             mon = next((i + 1 for i, name in enumerate(_MONTHS) if name.lower() == m.group(1).lower()), None)
