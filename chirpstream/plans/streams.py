@@ -19,29 +19,17 @@ from chirpstream.plans.keywords import PHRASE_MATCH_CTES
 from chirpstream.plans.topic import TOPIC_REFERENCE_CTES
 from chirpstream.session import new_run_dir
 from chirpstream.sources import tables
-from chirpstream.sources.topic import (
-    read_published,
-    read_topic_stream,
-    topic_values_as_text,
-    publish,
-)
+from chirpstream.sources.topic import publish, read_published, read_topic_stream, topic_values_as_text
 from chirpstream.streaming.collector import CollectorWriter, archivable, archive_line
-from chirpstream.streaming.history import (
-    COUNT_TABLES,
-    TREND_TABLE,
-    HistoryWriter,
-    stream_id_for,
-)
+from chirpstream.streaming.history import COUNT_TABLES, TREND_TABLE, stream_id_for
 from chirpstream.streaming.landing import POST_TABLE_SCHEMA, LandingWriter
 from chirpstream.streaming.minute_counts import (
-    MinuteCountUpserter,
-    create_table,
+    minute_count_writer,
     read_table,
     use_rocksdb_state,
 )
 from chirpstream.streaming.pipeline import PipelineConfig, StreamPostAnalytics
 from chirpstream.streaming.reports import ReportPublisher
-from chirpstream.operators import posts as post_ops
 
 # Files of the landed topic taken per micro-batch when replaying it.
 LANDED_FILES_PER_TRIGGER = 1
@@ -147,15 +135,7 @@ def streaming_minute_hashtag_counts(spark: SparkSession, tables_dir: str) -> Dat
     run = new_run_dir(spark, "minute-counts")
     use_rocksdb_state(spark)
     table = f"{run}/table"
-    create_table(spark, table)
-    records = _topic_stream(spark, tables_dir)
-    events = post_ops.trend_events(post_ops.decode_posts(records))
-    counts = events.groupBy("minutes", "hashtags").agg(F.count(F.lit(1)).alias("cnt"))
-    _run(
-        counts.writeStream.outputMode("update")
-        .foreachBatch(MinuteCountUpserter(table))
-        .option("checkpointLocation", f"{run}/checkpoint")
-    )
+    _run(minute_count_writer(_topic_stream(spark, tables_dir), table, f"{run}/checkpoint"))
     return read_table(spark, table).select("minutes", "hashtags", "cnt")
 
 

@@ -38,7 +38,7 @@ def day_label(minutes) -> F.Column:
 
 
 def create_table(spark: SparkSession, path: str) -> None:
-    """Create the empty table folder so the first merge can read it."""
+    """Create the empty table folder, if missing, so the first merge can read it."""
     spark.createDataFrame([], TABLE_SCHEMA).write.mode("append").partitionBy("day_label").parquet(path)
 
 
@@ -74,3 +74,22 @@ class MinuteCountUpserter:
             .partitionBy("day_label")
             .parquet(self.path)
         )
+
+
+def minute_count_writer(records: DataFrame, table: str, checkpoint: str, lang: str = "en"):
+    """The stream keeping ``table`` current from topic ``records``.
+
+    Returns the ``DataStreamWriter``; the caller picks the trigger and
+    starts it.  Restarting on the same checkpoint resumes after the last
+    committed batch, with the per-(minute, tag) totals restored from state.
+    """
+    from chirpstream.operators import posts as post_ops
+
+    create_table(records.sparkSession, table)
+    events = post_ops.trend_events(post_ops.decode_posts(records), lang)
+    counts = events.groupBy("minutes", "hashtags").agg(F.count(F.lit(1)).alias("cnt"))
+    return (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(MinuteCountUpserter(table))
+        .option("checkpointLocation", checkpoint)
+    )

@@ -235,3 +235,28 @@ def test_merge_into_existing_table_is_idempotent(spark, small_dir, tmp_path):
     again = rows_of(spark.table(table).select(*merge.POST_TABLE_COLUMNS))
     assert_same_rows(again, first, "rerun")
     assert_same_rows(first, rows_of(archive.merge_archive_posts(spark, small_dir)), "incremental")
+
+
+def test_minute_counts_resume_after_stop(spark, small_dir, tmp_path):
+    """Stopped after the first file and restarted on its checkpoint, the
+    maintained table equals the counts over both files; nothing doubles."""
+    import shutil
+
+    from chirpstream.sources.topic import read_topic_stream
+    from chirpstream.streaming.minute_counts import minute_count_writer, read_table, use_rocksdb_state
+
+    use_rocksdb_state(spark)
+    src = tmp_path / "topic"
+    src.mkdir()
+    messages = spark.read.parquet(f"{small_dir}/post_messages.parquet")
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "checkpoint")
+    for i, part in enumerate([messages.where("kafka_partition < 2"), messages.where("kafka_partition >= 2")]):
+        part.write.parquet(str(tmp_path / f"part{i}"))
+        for f in (tmp_path / f"part{i}").glob("*.parquet"):
+            shutil.copy(f, src / f"{i}-{f.name}")
+        records = read_topic_stream(spark, landed_path=str(src))
+        query = minute_count_writer(records, table, checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+    cube = Counter((e["minutes"], e["hashtags"]) for e in expected.trend_events(expected.posts(expected.topic(small_dir))))
+    got = rows_of(read_table(spark, table).select("minutes", "hashtags", "cnt"))
+    assert_same_rows(got, [(*k, n) for k, n in cube.items()])
