@@ -4,8 +4,8 @@ A stateful streaming aggregation counts trend events per (minute label,
 tag) with no watermark: no post is ever too late, and a post days late
 still adds to its creation minute.  In update mode each micro-batch emits
 only the (minute, tag) rows whose totals changed; ``MinuteCountUpserter``
-merges them into a Parquet table partitioned by the day part of the label,
-rewriting only the days those rows touch.
+merges them into a Parquet table partitioned by the hour part of the label,
+rewriting only the hours those rows touch.
 
 The state holds one row per (minute, tag) ever seen, so its size follows
 the time span times the tag vocabulary, not the number of posts.  For large
@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TABLE_SCHEMA = "minutes STRING, hashtags STRING, cnt BIGINT, day_label STRING"
+TABLE_SCHEMA = "minutes STRING, hashtags STRING, cnt BIGINT, hour_label STRING"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -32,14 +32,14 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def day_label(minutes) -> F.Column:
-    """The day part of a minute label (its first 10 characters)."""
-    return F.substring(minutes, 1, 10)
+def hour_label(minutes) -> F.Column:
+    """The hour part of a minute label (its first 13 characters)."""
+    return F.substring(minutes, 1, 13)
 
 
 def create_table(spark: SparkSession, path: str) -> None:
     """Create the empty table folder, if missing, so the first merge can read it."""
-    spark.createDataFrame([], TABLE_SCHEMA).write.mode("append").partitionBy("day_label").parquet(path)
+    spark.createDataFrame([], TABLE_SCHEMA).write.mode("append").partitionBy("hour_label").parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -50,10 +50,10 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 class MinuteCountUpserter:
     """``foreachBatch`` function merging changed (minute, tag) totals.
 
-    For every day a batch touches, the day's rows are rebuilt as the stored
+    For every hour a batch touches, the hour's rows are rebuilt as the stored
     rows minus the changed keys plus the new totals, materialised once with
     ``checkpoint()`` (cutting the lineage that still reads the old files),
-    and written over that day's partition only.  Rerunning a batch writes the
+    and written over that hour's partition only.  Rerunning a batch writes the
     same totals again, so the table is unaffected.
     """
 
@@ -63,15 +63,15 @@ class MinuteCountUpserter:
         if updates.isEmpty():
             return
         spark = updates.sparkSession
-        changed = updates.select("minutes", "hashtags", "cnt", day_label(F.col("minutes")).alias("day_label"))
-        days = [r[0] for r in changed.select("day_label").distinct().collect()]
-        stored = read_table(spark, self.path).where(F.col("day_label").isin(days))
+        changed = updates.select("minutes", "hashtags", "cnt", hour_label(F.col("minutes")).alias("hour_label"))
+        hours = [r[0] for r in changed.select("hour_label").distinct().collect()]
+        stored = read_table(spark, self.path).where(F.col("hour_label").isin(hours))
         kept = stored.join(changed.select("minutes", "hashtags"), ["minutes", "hashtags"], "left_anti")
         merged = kept.unionByName(changed).checkpoint(eager=True)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day_label")
+            .partitionBy("hour_label")
             .parquet(self.path)
         )
 

@@ -11,10 +11,10 @@ them, so a refresh costs the batch plus the set of keys:
   snapshot instead of adding its counts twice.  The table has one row per
   key, never one per post.
 * ``cube`` - ``(minutes, hashtags, cnt)`` trend counts, partitioned by the
-  label's day (its first 10 characters).  A batch rewrites only the days its
-  posts fall in; every row carries ``applied_through``, the last batch
-  folded into its day, and a day already at or past the batch is skipped on
-  replay.
+  label's hour (its first 13 characters).  A batch rewrites only the hours
+  its posts fall in, usually the current one plus a few late ones; every row
+  carries ``applied_through``, the last batch folded into its hour, and an
+  hour already at or past the batch is skipped on replay.
 
 A run's first batch seeds the state from the history before it: the stored
 tables of earlier runs plus this run's own rows of earlier batches.
@@ -31,12 +31,12 @@ from pyspark.sql import functions as F
 from chirpstream.streaming.reports import delete_path
 
 TOTALS_SCHEMA = "dimension STRING, key STRING, cnt BIGINT"
-CUBE_SCHEMA = "minutes STRING, hashtags STRING, cnt BIGINT, applied_through BIGINT, day STRING"
+CUBE_SCHEMA = "minutes STRING, hashtags STRING, cnt BIGINT, applied_through BIGINT, hour STRING"
 
 
-def label_day(minutes) -> F.Column:
-    """The day part of a minute label: its first 10 characters."""
-    return F.substring(minutes, 1, 10)
+def label_hour(minutes) -> F.Column:
+    """The hour part of a minute label: its first 13 characters."""
+    return F.substring(minutes, 1, 13)
 
 
 def _complete_batches(spark: SparkSession, root: str) -> list[int]:
@@ -119,13 +119,13 @@ class ReportState:
         path, fs = self._seed_marker(spark)
         return fs.exists(path)
 
-    def _write_days(self, cells: DataFrame) -> None:
+    def _write_hours(self, cells: DataFrame) -> None:
         (
-            cells.repartition("day")
-            .sortWithinPartitions("day", "hashtags", "minutes")
+            cells.repartition("hour")
+            .sortWithinPartitions("hour", "hashtags", "minutes")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
+            .partitionBy("hour")
             .parquet(self.cube_path)
         )
 
@@ -136,50 +136,50 @@ class ReportState:
 
     def update_cube(self, spark: SparkSession, events: DataFrame, batch_id: int) -> None:
         """Fold the batch's ``(minutes, hashtags)`` trend events into the cube."""
-        fresh = events.select("minutes", "hashtags", label_day(F.col("minutes")).alias("day"))
+        fresh = events.select("minutes", "hashtags", label_hour(F.col("minutes")).alias("hour"))
         if not self._cube_exists(spark):
             # The run's first batch: seed and batch are folded in one write.
             seed = self.seed_events(spark, batch_id).select(
-                "minutes", "hashtags", label_day(F.col("minutes")).alias("day")
+                "minutes", "hashtags", label_hour(F.col("minutes")).alias("hour")
             )
             cells = (
                 seed.unionByName(fresh)
-                .groupBy("day", "minutes", "hashtags")
+                .groupBy("hour", "minutes", "hashtags")
                 .agg(F.count(F.lit(1)).alias("cnt"))
-                .select("minutes", "hashtags", "cnt", F.lit(batch_id).cast("bigint").alias("applied_through"), "day")
+                .select("minutes", "hashtags", "cnt", F.lit(batch_id).cast("bigint").alias("applied_through"), "hour")
             )
-            self._write_days(cells)
+            self._write_hours(cells)
             path, fs = self._seed_marker(spark)
             fs.create(path, True).close()
             return
-        fresh = fresh.groupBy("day", "minutes", "hashtags").agg(F.count(F.lit(1)).alias("cnt")).persist()
+        fresh = fresh.groupBy("hour", "minutes", "hashtags").agg(F.count(F.lit(1)).alias("cnt")).persist()
         try:
-            days = [r[0] for r in fresh.select("day").distinct().collect()]
-            if not days:
+            hours = [r[0] for r in fresh.select("hour").distinct().collect()]
+            if not hours:
                 return
-            stored = self.read_cube(spark).where(F.col("day").isin(days))
+            stored = self.read_cube(spark).where(F.col("hour").isin(hours))
             done = {
                 r[0]
-                for r in stored.groupBy("day").agg(F.max("applied_through").alias("a")).collect()
+                for r in stored.groupBy("hour").agg(F.max("applied_through").alias("a")).collect()
                 if r[1] is not None and r[1] >= batch_id
             }
-            todo = [d for d in days if d not in done]
+            todo = [h for h in hours if h not in done]
             if not todo:
                 return
             merged = (
-                stored.where(F.col("day").isin(todo))
-                .select("day", "minutes", "hashtags", "cnt")
-                .unionByName(fresh.where(F.col("day").isin(todo)))
-                .groupBy("day", "minutes", "hashtags")
+                stored.where(F.col("hour").isin(todo))
+                .select("hour", "minutes", "hashtags", "cnt")
+                .unionByName(fresh.where(F.col("hour").isin(todo)))
+                .groupBy("hour", "minutes", "hashtags")
                 .agg(F.sum("cnt").cast("bigint").alias("cnt"))
                 .select(
                     "minutes", "hashtags", "cnt",
                     F.lit(batch_id).cast("bigint").alias("applied_through"),
-                    "day",
+                    "hour",
                 )
                 # The merge reads the partitions it replaces: materialise it first.
                 .checkpoint(eager=True)
             )
-            self._write_days(merged)
+            self._write_hours(merged)
         finally:
             fresh.unpersist()
