@@ -4,7 +4,9 @@ A ranking orders by count descending and breaks ties by key ascending in
 binary (code-point) order.  ``orderBy(...).limit(k)`` plans as
 ``TakeOrderedAndProject``: each task keeps its own k best rows and only those
 reach the final merge, so the ranking never gathers all keys in one place.
-The rank itself is numbered over the k survivors.
+The rank itself is numbered over the k survivors.  Rankings of several
+dimensions at once use one window with ``row_number() <= k``, which Spark
+plans with a per-task group limit before the shuffle.
 """
 
 from __future__ import annotations

@@ -1,10 +1,11 @@
 """Per-minute hashtag series and the trend of the top tags.
 
-The trend joins a tag's minute-level counts with the top-k tag list.  The
-list holds at most k rows (k is a small parameter), so it is broadcast and
-the join runs as a left-semi ``BroadcastHashJoin`` with no shuffle of the
-event side.  Events are filtered to the top tags before they are
-aggregated, so only their rows reach the shuffle.
+The top-k tag list holds at most k rows (k is a small parameter), so it is
+always broadcast and its join never shuffles the event side.  Over stored
+trend rows (``series_of_tags``) the list is a left-semi join that Catalyst
+places below the aggregation, so only the top tags' rows reach the shuffle.
+Over the topic (``topic_tag_trend``) the posts are aggregated once into a
+(tag, minute) cube that serves both the ranking and the series.
 """
 
 from __future__ import annotations
