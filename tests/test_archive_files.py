@@ -27,3 +27,26 @@ def test_lines_are_numbered_per_file_across_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     want = [(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
     assert_same_rows(got, want)
+
+
+def test_replay_stream_picks_up_new_files(spark, tmp_path):
+    """A running replay takes a file added after it started; every line once."""
+    from chirpstream.streaming.replay import read_replayed, replay_archive_files
+
+    root = tmp_path / "archive"
+    (root / "collector-00").mkdir(parents=True)
+    # Made-up archive lines.
+    first = ['{"id":1}', "", '{"id":2}\r']
+    second = ['{"limit":{"track":1}}', '{"id":3}', '{"id":4,"te']
+    (root / "collector-00" / "posts-2026-02-23.jsonl").write_bytes("\n".join(first).encode() + b"\n")
+    out, checkpoint = str(tmp_path / "lines"), str(tmp_path / "checkpoint")
+    query = replay_archive_files(spark, str(root), out, checkpoint).trigger(processingTime="1 second").start()
+    try:
+        query.processAllAvailable()
+        (root / "collector-00" / "posts-2026-02-24.jsonl").write_bytes("\n".join(second).encode() + b"\n")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    want = [("collector-00/posts-2026-02-23.jsonl", i + 1, v) for i, v in enumerate(first)]
+    want += [("collector-00/posts-2026-02-24.jsonl", i + 1, v) for i, v in enumerate(second)]
+    assert_same_rows(rows_of(read_replayed(spark, out)), want)
