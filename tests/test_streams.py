@@ -260,3 +260,43 @@ def test_minute_counts_resume_after_stop(spark, small_dir, tmp_path):
     cube = Counter((e["minutes"], e["hashtags"]) for e in expected.trend_events(expected.posts(expected.topic(small_dir))))
     got = rows_of(read_table(spark, table).select("minutes", "hashtags", "cnt"))
     assert_same_rows(got, [(*k, n) for k, n in cube.items()])
+
+
+def test_new_run_over_existing_history_counts_earlier_runs(spark, small_dir, tmp_path):
+    """A second run with its own checkpoint over the same history folder
+    reports totals over both runs' batches and the earlier tables."""
+    import shutil
+
+    from chirpstream.operators.reports import build_reports
+    from chirpstream.sources import tables
+    from chirpstream.streaming.history import COUNT_TABLES, TREND_TABLE
+    from chirpstream.streaming.pipeline import PipelineConfig, StreamPostAnalytics
+
+    prior = {d: tables.read_table(spark, small_dir, t) for d, (t, _) in tables.HISTORY_TABLES.items()}
+    prior["trend"] = tables.trend_rows(spark, small_dir)
+    messages = spark.read.parquet(f"{small_dir}/post_messages.parquet")
+    for i, part in enumerate([messages.where("kafka_partition < 2"), messages.where("kafka_partition >= 2")]):
+        src = tmp_path / f"topic{i}"
+        part.write.parquet(str(tmp_path / f"part{i}"))
+        src.mkdir()
+        for f in (tmp_path / f"part{i}").glob("*.parquet"):
+            shutil.copy(f, src / f.name)
+        cfg = PipelineConfig(
+            history_root=str(tmp_path / "history"),
+            checkpoint=str(tmp_path / f"checkpoint{i}"),
+            reports_root=str(tmp_path / "reports"),
+            landed_topic=str(src),
+            available_now=True,
+            prior=prior,
+            catalog_prefix=f"run{i}",
+        )
+        job = StreamPostAnalytics(spark, cfg)
+        job.start().awaitTermination()
+    histories = {}
+    for dimension, (table, key) in COUNT_TABLES.items():
+        both_runs = job.writer.read(spark, table, this_run_only=False).select(key, "count")
+        histories[dimension] = both_runs.unionByName(prior[dimension].select(key, "count")).withColumnRenamed(key, "key")
+    trend = job.writer.read(spark, TREND_TABLE, this_run_only=False).select("minutes", "hashtags")
+    trend = trend.unionByName(prior["trend"].select("minutes", "hashtags"))
+    for name, df in build_reports(histories, trend).items():
+        assert_same_rows(rows_of(job.publisher.read(spark, name)), rows_of(df), name)
