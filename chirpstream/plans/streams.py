@@ -52,6 +52,12 @@ def _run(writer) -> None:
 
 
 def _history_run(spark: SparkSession, tables_dir: str, with_reports: bool = False, prior: bool = False) -> StreamPostAnalytics:
+    """Run the main stream job over the landed topic until it is consumed.
+
+    ``prior`` passes the stored tables of earlier runs as the history before
+    the first batch; ``with_reports`` refreshes the report datasets after
+    every batch.  Returns the finished job, whose writer reads its tables.
+    """
     run = new_run_dir(spark, "post-analytics")
     prior_frames = {}
     if prior:
@@ -78,6 +84,11 @@ def _history_run(spark: SparkSession, tables_dir: str, with_reports: bool = Fals
 
 
 def _batch_counts(job_: StreamPostAnalytics, spark: SparkSession, dimension: str) -> DataFrame:
+    """One row per 10-second window and key of a count table.
+
+    A window that a trigger cut in two has a row in each micro-batch's
+    partition; they are added up here.
+    """
     table, key = COUNT_TABLES[dimension]
     rows = job_.writer.read(spark, table)
     return rows.groupBy("batch_time", key).agg(F.sum("count").cast("bigint").alias("count"))
