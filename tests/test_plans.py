@@ -65,3 +65,8 @@ def test_three_dimension_jobs_decode_once(spark, small_dir, job):
     plan = final_plan(job(spark, small_dir))
     assert plan.count("parseJson") == 1, plan
     assert "WindowGroupLimit" in plan or job is keywords.keyword_filtered_counts
+
+
+def test_topic_counts_read_only_the_message_bytes(spark, small_dir):
+    plan = topic.lang_counts(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<value:binary>" in plan
