@@ -10,11 +10,15 @@ them, so a refresh costs the batch plus the set of keys:
   its own id and writes its own, so a replayed batch rewrites the same
   snapshot instead of adding its counts twice.  The table has one row per
   key, never one per post.
-* ``cube`` - ``(minutes, hashtags, cnt)`` trend counts, partitioned by the
-  label's hour (its first 13 characters).  A batch rewrites only the hours
-  its posts fall in, usually the current one plus a few late ones; every row
-  carries ``applied_through``, the last batch folded into its hour, and an
-  hour already at or past the batch is skipped on replay.
+* ``cube`` - ``(minutes, hashtags, cnt)`` trend counts of this run,
+  partitioned by the label's hour (its first 13 characters).  A batch
+  rewrites only the hours its posts fall in, usually the current one plus a
+  few late ones; every row carries ``applied_through``, the last batch
+  folded into its hour, and an hour already at or past the batch is skipped
+  on replay.
+* ``cube_seed`` - the same counts over the history before the run and the
+  run's first batch, written once, unpartitioned, so seeding costs a few
+  files however long the history; reading the cube adds the two.
 
 A run's first batch seeds the state from the history before it: the stored
 tables of earlier runs plus this run's own rows of earlier batches.
@@ -105,19 +109,33 @@ class ReportState:
 
     # ---- trend cube ---------------------------------------------------
 
-    def _seed_marker(self, spark: SparkSession):
-        """Hadoop path and file system of the marker of a completed cube seed.
-
-        Partition-replacing writes leave no success file at the table root,
-        so the seed marks its own completion.
-        """
+    def _fs(self, spark: SparkSession):
         jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root.rstrip('/')}/cube_seeded")
-        return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        return jvm, root, root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _seeded_through(self, spark: SparkSession) -> int | None:
+        """The batch the cube seed includes, from its marker; None before seeding."""
+        _, root, fs = self._fs(spark)
+        if not fs.exists(root):
+            return None
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("cube_seeded_through="):
+                return int(name.split("=", 1)[1])
+        return None
 
     def _cube_exists(self, spark: SparkSession) -> bool:
-        path, fs = self._seed_marker(spark)
-        return fs.exists(path)
+        return self._seeded_through(spark) is not None
+
+    @property
+    def seed_path(self) -> str:
+        return f"{self.root.rstrip('/')}/cube_seed"
+
+    def _hours_written(self, spark: SparkSession) -> bool:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.cube_path)
+        return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
     def _write_hours(self, cells: DataFrame) -> None:
         (
@@ -129,35 +147,58 @@ class ReportState:
             .parquet(self.cube_path)
         )
 
-    def read_cube(self, spark: SparkSession) -> DataFrame:
-        if not self._cube_exists(spark):
+    def _run_cells(self, spark: SparkSession) -> DataFrame:
+        """This run's hour partitions (empty before its first write)."""
+        if not self._hours_written(spark):
             return spark.createDataFrame([], CUBE_SCHEMA)
         return spark.read.schema(CUBE_SCHEMA).parquet(self.cube_path)
 
+    def read_cube(self, spark: SparkSession) -> DataFrame:
+        """All-time ``(minutes, hashtags, cnt)``: the seed plus this run's counts."""
+        if not self._cube_exists(spark):
+            return spark.createDataFrame([], "minutes STRING, hashtags STRING, cnt BIGINT")
+        seed = spark.read.schema("minutes STRING, hashtags STRING, cnt BIGINT").parquet(self.seed_path)
+        cells = seed.unionByName(self._run_cells(spark).select("minutes", "hashtags", "cnt"))
+        return cells.groupBy("minutes", "hashtags").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+
+    def _seed(self, spark: SparkSession, events: DataFrame, batch_id: int) -> None:
+        """Write the counts of the history before the run plus its first batch, once.
+
+        The run's first batch is often its largest (a catch-up after a start
+        from the earliest offset) and spans many hours; folding it into the
+        unpartitioned seed writes a few files instead of a folder per hour.
+        The marker's name records the batch the seed includes.
+        """
+        before = self.seed_events(spark, batch_id).select("minutes", "hashtags")
+        cells = before.unionByName(events.select("minutes", "hashtags")).groupBy("minutes", "hashtags").agg(
+            F.count(F.lit(1)).alias("cnt")
+        )
+        cells.repartition(max(1, spark.sparkContext.defaultParallelism // 4), "hashtags").sortWithinPartitions(
+            "hashtags", "minutes"
+        ).write.mode("overwrite").parquet(self.seed_path)
+        jvm, root, fs = self._fs(spark)
+        fs.create(jvm.org.apache.hadoop.fs.Path(root, f"cube_seeded_through={batch_id}"), True).close()
+
     def update_cube(self, spark: SparkSession, events: DataFrame, batch_id: int) -> None:
         """Fold the batch's ``(minutes, hashtags)`` trend events into the cube."""
-        fresh = events.select("minutes", "hashtags", label_hour(F.col("minutes")).alias("hour"))
-        if not self._cube_exists(spark):
-            # The run's first batch: seed and batch are folded in one write.
-            seed = self.seed_events(spark, batch_id).select(
-                "minutes", "hashtags", label_hour(F.col("minutes")).alias("hour")
-            )
-            cells = (
-                seed.unionByName(fresh)
-                .groupBy("hour", "minutes", "hashtags")
-                .agg(F.count(F.lit(1)).alias("cnt"))
-                .select("minutes", "hashtags", "cnt", F.lit(batch_id).cast("bigint").alias("applied_through"), "hour")
-            )
-            self._write_hours(cells)
-            path, fs = self._seed_marker(spark)
-            fs.create(path, True).close()
+        seeded = self._seeded_through(spark)
+        if seeded is None:
+            self._seed(spark, events, batch_id)
             return
-        fresh = fresh.groupBy("hour", "minutes", "hashtags").agg(F.count(F.lit(1)).alias("cnt")).persist()
+        if batch_id <= seeded:
+            # A replay of the batch the seed already includes.
+            return
+        fresh = (
+            events.select("minutes", "hashtags", label_hour(F.col("minutes")).alias("hour"))
+            .groupBy("hour", "minutes", "hashtags")
+            .agg(F.count(F.lit(1)).alias("cnt"))
+            .persist()
+        )
         try:
             hours = [r[0] for r in fresh.select("hour").distinct().collect()]
             if not hours:
                 return
-            stored = self.read_cube(spark).where(F.col("hour").isin(hours))
+            stored = self._run_cells(spark).where(F.col("hour").isin(hours))
             done = {
                 r[0]
                 for r in stored.groupBy("hour").agg(F.max("applied_through").alias("a")).collect()
