@@ -60,20 +60,30 @@ class MinuteCountUpserter:
     path: str
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        if updates.isEmpty():
-            return
         spark = updates.sparkSession
-        changed = updates.select("minutes", "hashtags", "cnt", hour_label(F.col("minutes")).alias("hour_label"))
-        hours = [r[0] for r in changed.select("hour_label").distinct().collect()]
-        stored = read_table(spark, self.path).where(F.col("hour_label").isin(hours))
-        kept = stored.join(changed.select("minutes", "hashtags"), ["minutes", "hashtags"], "left_anti")
-        merged = kept.unionByName(changed).checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("hour_label")
-            .parquet(self.path)
-        )
+        # Every action on ``updates`` would run the stateful aggregation
+        # again; the batch is persisted and counted once, so the state store
+        # of each partition is loaded and committed exactly once.
+        changed = updates.select(
+            "minutes", "hashtags", "cnt", hour_label(F.col("minutes")).alias("hour_label")
+        ).persist()
+        try:
+            if changed.count() == 0:
+                return
+            hours = [r[0] for r in changed.select("hour_label").distinct().collect()]
+            stored = read_table(spark, self.path).where(F.col("hour_label").isin(hours))
+            kept = stored.join(changed.select("minutes", "hashtags"), ["minutes", "hashtags"], "left_anti")
+            merged = kept.unionByName(changed).checkpoint(eager=True)
+            (
+                # One task, and so one file, per touched hour.
+                merged.repartition("hour_label")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("hour_label")
+                .parquet(self.path)
+            )
+        finally:
+            changed.unpersist()
 
 
 def minute_count_writer(records: DataFrame, table: str, checkpoint: str, lang: str = "en"):
