@@ -19,7 +19,6 @@ JOBS = [
     topic.dedup_lang_counts,
     topic.approx_top_hashtags,
     windows.interval_counts,
-    windows.batch_ranking_snapshots,
     keywords.keyword_filter,
     keywords.phrase_match_counts,
     history.top_langs,
@@ -37,6 +36,8 @@ def final_plan(df) -> str:
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_no_python_in_plan(spark, small_dir, job):
+    """Jobs stay inside the JVM; only the leaderboard snapshots use a grouped
+    pandas function (one group per day, tested separately)."""
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES)
 
@@ -70,3 +71,10 @@ def test_three_dimension_jobs_decode_once(spark, small_dir, job):
 def test_topic_counts_read_only_the_message_bytes(spark, small_dir):
     plan = topic.lang_counts(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<value:binary>" in plan
+
+
+def test_snapshots_group_by_day_without_pairs(spark, small_dir):
+    """The snapshots run one pandas group per day and join nothing."""
+    plan = final_plan(windows.batch_ranking_snapshots(spark, small_dir))
+    assert "FlatMapGroupsInPandas" in plan
+    assert "Join" not in plan
