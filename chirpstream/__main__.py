@@ -30,6 +30,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write or print its result."""
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="chirpstream", description="Run a chirpstream job.")
     parser.add_argument("job", choices=sorted(jobs))

@@ -27,6 +27,7 @@ def lang_counts(posts: DataFrame) -> DataFrame:
 
 
 def english_tags(posts: DataFrame, lang: str = "en") -> DataFrame:
+    """Every hashtag occurrence of ``lang`` posts, one row each."""
     return explode_hashtags(language_filter(posts, lang), keys=[], carry=[])
 
 

@@ -53,6 +53,7 @@ def decode_posts(messages: DataFrame, keys: list[str] | None = None, extra: list
 
 
 def decode_rejects(messages: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Messages of a topic frame that are not posts, with the reason and the raw value."""
     keys = keys if keys is not None else TOPIC_KEYS
     decoded = decode_frame(messages.select(*keys, "value"), value="value", carry=keys)
     return rejects_of(decoded, keys)
@@ -102,11 +103,13 @@ def ascii_filter(tags: DataFrame, letters_only: bool = False) -> DataFrame:
 
 
 def source_labels(posts: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """``(*keys, id, source_label)``: the client name of each post."""
     keys = keys if keys is not None else TOPIC_KEYS
     return posts.select(*keys, "id", fields.source_label(F.col("source")).alias("source_label"))
 
 
 def minute_buckets(posts: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """``(*keys, id, minutes, minute_ts)``: each post's minute label and UTC minute."""
     keys = keys if keys is not None else TOPIC_KEYS
     return posts.select(
         *keys,

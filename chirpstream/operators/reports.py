@@ -66,6 +66,7 @@ def build_reports(
 
 
 def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
+    """The reports stacked into one frame of the common report shape."""
     return reduce(DataFrame.unionByName, reports.values())
 
 

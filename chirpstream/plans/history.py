@@ -167,16 +167,19 @@ def _top_from_history(spark: SparkSession, tables_dir: str, dimension: str, k: i
 
 @job
 def top_langs(spark: SparkSession, tables_dir: str, k: int = rankings.CHART_K["lang"]) -> DataFrame:
+    """Languages ranked by all-time count in the stored batch history (k=10, 5 for the summary)."""
     return _top_from_history(spark, tables_dir, "lang", k)
 
 
 @job
 def top_hashtags(spark: SparkSession, tables_dir: str, k: int = rankings.CHART_K["hashtags"]) -> DataFrame:
+    """Hashtags ranked by all-time count in the stored batch history (k=20, 5 for the summary)."""
     return _top_from_history(spark, tables_dir, "hashtags", k)
 
 
 @job
 def top_sources(spark: SparkSession, tables_dir: str, k: int = rankings.CHART_K["source"]) -> DataFrame:
+    """Client applications ranked by all-time count in the stored history (k=10, 5 for the summary)."""
     return _top_from_history(spark, tables_dir, "source", k)
 
 
@@ -213,6 +216,7 @@ def history_hashtag_series(spark: SparkSession, tables_dir: str, tag: str = "AI"
 
 @job
 def history_minute_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored trend rows per minute label and tag, every stored row counted."""
     return trends.minute_hashtag_counts(tables.trend_rows(spark, tables_dir), by="minutes")
 
 
@@ -227,6 +231,7 @@ def stored_tag_trend(tag_history: DataFrame, trend_history: DataFrame, k: int =
 
 @job
 def history_top_hashtag_trend(spark: SparkSession, tables_dir: str, k: int = rankings.SUMMARY_K) -> DataFrame:
+    """Per-minute series, from stored trend rows, of the k top tags of the stored counts."""
     return stored_tag_trend(
         tables.batch_history(spark, tables_dir, "hashtags"), tables.trend_rows(spark, tables_dir), k
     ).select("hashtags", "minutes", "cnt")

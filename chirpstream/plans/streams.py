@@ -102,16 +102,19 @@ def lang_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def hashtag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """English ASCII hashtag history after the topic is streamed in 10-second batches."""
     return _batch_counts(_history_run(spark, tables_dir), spark, "hashtags")
 
 
 @job
 def source_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client history after the topic is streamed in 10-second batches."""
     return _batch_counts(_history_run(spark, tables_dir), spark, "source")
 
 
 @job
 def trend_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend rows (tag occurrences with their minute) after the topic is streamed."""
     run = _history_run(spark, tables_dir)
     return run.writer.read(spark, TREND_TABLE).select("batch_time", "minutes", "minute_ts", "hashtags")
 

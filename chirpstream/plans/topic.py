@@ -35,11 +35,13 @@ def decode_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def project_fields(spark: SparkSession, tables_dir: str, required: str = "lang", others: tuple[str, ...] = ("id", "source")) -> DataFrame:
+    """A required field and companions of every post; posts whose required field is null are dropped."""
     return posts.project_fields(topic_posts(spark, tables_dir), required, others)
 
 
 @job
 def language_filter(spark: SparkSession, tables_dir: str, lang: str = "en") -> DataFrame:
+    """Post messages whose language code equals ``lang`` exactly (English by default)."""
     return posts.language_filter(topic_posts(spark, tables_dir), lang).select(
         *posts.TOPIC_KEYS, "id", "lang"
     )
@@ -47,67 +49,80 @@ def language_filter(spark: SparkSession, tables_dir: str, lang: str = "en") -> D
 
 @job
 def explode_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per hashtag occurrence of every post, all languages, with its position."""
     return posts.explode_hashtags(topic_posts(spark, tables_dir))
 
 
 @job
 def ascii_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtag occurrences whose tag is all ASCII; other tags are dropped whole."""
     return posts.ascii_filter(posts.explode_hashtags(topic_posts(spark, tables_dir)))
 
 
 @job
 def source_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The client application's name extracted from each post's source markup."""
     return posts.source_labels(topic_posts(spark, tables_dir))
 
 
 @job
 def minute_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each post's minute label and, where its creation time parses, its UTC minute."""
     return posts.minute_buckets(topic_posts(spark, tables_dir))
 
 
 @job
 def trend_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hashtag of an English post paired with the post's minute, no ASCII filter."""
     return posts.trend_events(topic_posts(spark, tables_dir))
 
 
 @job
 def lang_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post messages per language over the whole topic; redeliveries count again."""
     return counts.lang_counts(topic_posts(spark, tables_dir))
 
 
 @job
 def hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of ASCII hashtags in English posts over the whole topic."""
     return counts.hashtag_counts(topic_posts(spark, tables_dir))
 
 
 @job
 def hashtag_counts_letters_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of English hashtags made only of ASCII letters."""
     return counts.hashtag_counts(topic_posts(spark, tables_dir), letters_only=True)
 
 
 @job
 def non_ascii_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """English hashtags that the ASCII rule keeps out of the rankings, with counts."""
     return counts.non_ascii_hashtags(topic_posts(spark, tables_dir))
 
 
 @job
 def source_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post messages per client application over the whole topic, all languages."""
     return counts.source_counts(topic_posts(spark, tables_dir))
 
 
 @job
 def unlabeled_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source values from which no client name can be extracted, with counts."""
     return counts.unlabeled_sources(topic_posts(spark, tables_dir))
 
 
 @job
 def hashtag_series(spark: SparkSession, tables_dir: str, tag: str = "AI") -> DataFrame:
+    """One tag's English occurrences per minute label (sparse, labels sort as text)."""
     events = posts.trend_events(topic_posts(spark, tables_dir))
     return trends.hashtag_series(events, tag, by="minutes")
 
 
 @job
 def hashtag_series_by_time(spark: SparkSession, tables_dir: str, tag: str = "AI") -> DataFrame:
+    """One tag's English occurrences per UTC minute, both label forms merged."""
     events = posts.trend_events(topic_posts(spark, tables_dir))
     return trends.hashtag_series(events, tag, by="minute_ts")
 
@@ -120,17 +135,20 @@ def top_hashtag_trend(spark: SparkSession, tables_dir: str, k: int = rankings.SU
 
 @job
 def top_hashtag_trend_by_time(spark: SparkSession, tables_dir: str, k: int = rankings.SUMMARY_K) -> DataFrame:
+    """Per-UTC-minute series of the k most used hashtags of the whole topic."""
     return trends.topic_tag_trend(topic_posts(spark, tables_dir), k=k, by="minute_ts")
 
 
 @job
 def minute_hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every English hashtag per minute label: the trend cube."""
     events = posts.trend_events(topic_posts(spark, tables_dir))
     return trends.minute_hashtag_counts(events, by="minutes")
 
 
 @job
 def minute_top_hashtags(spark: SparkSession, tables_dir: str, k: int = rankings.SUMMARY_K) -> DataFrame:
+    """The k most used English hashtags of each UTC minute, ranked."""
     events = posts.trend_events(topic_posts(spark, tables_dir))
     return trends.minute_top_hashtags(events, k=k, by="minute_ts")
 

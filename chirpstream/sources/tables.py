@@ -26,10 +26,12 @@ DIMENSIONS = ["lang", "hashtags", "source"]
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of a tables folder."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -58,6 +60,7 @@ def archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def track_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tracked phrases of the collector, with when tracking began and stopped."""
     return read_table(spark, tables_dir, "track_phrases")
 
 
@@ -68,4 +71,5 @@ def batch_history(spark: SparkSession, tables_dir: str, dimension: str) -> DataF
 
 
 def trend_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend rows of earlier runs: one row per hashtag occurrence with its minute label."""
     return read_table(spark, tables_dir, "trend_rows")

@@ -43,6 +43,7 @@ def create_table(spark: SparkSession, path: str) -> None:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The maintained per-minute counts table."""
     return spark.read.schema(TABLE_SCHEMA).parquet(path)
 
 
