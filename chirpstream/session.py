@@ -7,15 +7,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for all time arithmetic, adaptive query
-# execution for partition coalescing and skewed joins, dynamic partition
-# overwrite so that a replayed micro-batch replaces only its own partition,
-# and last-wins duplicate keys when decoding JSON.
+# execution for partition coalescing and skewed joins, and last-wins
+# duplicate keys when decoding JSON.  Writes that replace a micro-batch's
+# partitions ask for dynamic partition overwrite themselves, so the
+# session's own overwrite behaviour is left as it is.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # JSON objects may repeat a key; the last occurrence wins, as in most
     # JSON readers, instead of the message being rejected.
     "spark.sql.variant.allowDuplicateKeys": "true",
