@@ -33,9 +33,16 @@ class ArchiveReplayWriter:
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         if batch_df.isEmpty():
             return
-        raw = batch_df.select("value", "_path", "_split", F.monotonically_increasing_id().alias("_seq"))
-        lines = number_lines(raw, self.root).select("file_name", "line_no", F.col("value").alias("line"))
-        write_batch_partition(lines, self.path, self.stream_id, batch_id)
+        # Numbering reads the lines twice (counts per split, then rows); the
+        # batch's files are read once.
+        raw = batch_df.select(
+            "value", "_path", "_split", F.monotonically_increasing_id().alias("_seq")
+        ).persist()
+        try:
+            lines = number_lines(raw, self.root).select("file_name", "line_no", F.col("value").alias("line"))
+            write_batch_partition(lines, self.path, self.stream_id, batch_id)
+        finally:
+            raw.unpersist()
 
 
 def replay_archive_files(
