@@ -56,3 +56,26 @@ def test_batch_split_invariance(spark, msgs, batches):
     ps = [p for _, p in (brute.decode(m) for m in msgs) if p is not None]
     want = {(d, k): n for d, k, n in expected.stacked(expected.dimension_counts(ps))}
     assert dict(total) == want
+
+
+JSONISH = st.lists(
+    st.sampled_from(
+        ['{', '}', '[', ']', '"', ':', ',', ' ', '\n', '\r', 'null', 'true', '1', '-2', '1e5', '"id"', '"lang"',
+         '"en"', '"entities"', '"hashtags"', '"text"', '"AI"', '"\\u00e9"', '\\', 'é', 'x', '{}', '[]']
+    ),
+    max_size=14,
+).map(lambda parts: "".join(parts).encode("utf-8"))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.one_of(st.binary(max_size=12), JSONISH, message()), min_size=1, max_size=200))
+def test_decoder_follows_the_rules_on_any_bytes(spark, values):
+    """Made-up byte strings: every one decodes exactly as the rules say, none fails the job."""
+    from chirpstream.functions.decode import decode_frame
+
+    df = spark.createDataFrame(list(enumerate(values)), "k INT, value BINARY")
+    rows = decode_frame(df, carry=["k"]).collect()
+    assert len(rows) == len(values)
+    for r in rows:
+        got = (r["reason"], None if r["reason"] else {c: r[c] for c in ["id", "text", "lang", "source", "created_at", "hashtags"]})
+        assert got == brute.decode(values[r["k"]]), values[r["k"]]
