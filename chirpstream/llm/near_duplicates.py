@@ -30,15 +30,15 @@ from chirpstream.llm.text import as_array, as_bytes, in_slices, mix, shingles, w
 class Similarity:
     """What counts as nearly the same, and how candidates are found.
 
-    With 24 bands of 4 hashes, a pair at the threshold of 0.75 shares no band with a probability of
-    0.0001.  ``miss`` bounds the posterior probability with which a candidate is given up early.
+    With 34 bands of 5 hashes, a pair at the threshold of 0.75 shares no band with a probability of
+    0.0001; shorter bands would fill buckets with texts that merely share a common line.  ``miss`` bounds the posterior probability with which a candidate is given up early.
     """
 
     threshold_percent: int = 75
     words: int = 5
-    bands: int = 24
-    rows: int = 4
-    batch: int = 16
+    bands: int = 34
+    rows: int = 5
+    batch: int = 17
     miss: float = 1e-4
 
     @property
@@ -213,10 +213,11 @@ def _groups(corpus: _Corpus) -> DataFrame:
     links = corpus.links(members.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct())
     groups = connected(links, work)
     # Buckets of two are done.  In the others, documents outside each other's group meet new pivots.
-    open_rows, pivots = members.where("size > 2").select("bucket", "node"), 8
+    open_rows, pivots = members.where("size > 2").select("bucket", "node"), 2
     while True:
-        placed = open_rows.join(groups, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-        placed = work.keep(placed)
+        placed = work.keep(
+            open_rows.join(groups, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+        )
         mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         placed = work.keep(placed.join(mixed.select("bucket"), "bucket"))
         if placed.isEmpty():
@@ -233,7 +234,7 @@ def _groups(corpus: _Corpus) -> DataFrame:
         links = work.keep(links.union(corpus.links(pairs)))
         groups = connected(links, work)
         open_rows = placed.join(leaders.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
-        open_rows, pivots = open_rows.select("bucket", "node"), pivots * 4
+        open_rows, pivots = open_rows.select("bucket", "node"), pivots * 8
 
 
 def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
