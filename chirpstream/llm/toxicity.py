@@ -81,7 +81,7 @@ GRAMMAR = (
     # "you idiot"
     _within(TARGET, 4, {INSULT: 1.25}, {}),
     # "is not an idiot"
-    _within(NEGATION, 3, {INSULT: 0.1, VIOLENT: 0.1}, {}),
+    _within(NEGATION, 3, {INSULT: 0.08, VIOLENT: 0.08}, {}),
     # "he said that she is an idiot": holds to the end of the clause
     Transducer({(0, REPORT): 1}, {(1, INSULT): 0.15, (1, VIOLENT): 0.15}),
 )
