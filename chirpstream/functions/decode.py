@@ -8,9 +8,9 @@ text where the post schema expects a string, and an ``id`` sent as a digit
 string still becomes a number.  The parser is strict JSON (no comments,
 single quotes or NaN) and never raises: it returns null for text that does
 not parse.  It stops after the first complete value, so the text is parsed
-as the array ``[<text>,0]``: exactly two elements mean the text held one
-JSON value and nothing after it, which rejects glued or cut-and-appended
-messages with no second pass over the text.  Duplicate object keys are
+as the array ``[<text>,<hash of the text>]``: two elements of which the
+second is that hash mean the text held one JSON value and nothing after it.
+That rejects glued messages and texts that close the array themselves.  Duplicate object keys are
 allowed (the last wins) through the session setting in
 ``chirpstream.session``.
 
@@ -63,9 +63,9 @@ def _type_of(path: str) -> str:
     return f"schema_of_variant(variant_get(_doc, '{path}'))"
 
 
-# The document of ``[<text>,0]`` when the text held exactly one JSON value.
+# The document of ``[<text>,<hash>]`` when the text held exactly one JSON value.
 _ONE_VALUE_SQL = """
-CASE WHEN variant_get(_wrapped, '$[1]') IS NOT NULL AND variant_get(_wrapped, '$[2]') IS NULL
+CASE WHEN try_variant_get(_wrapped, '$[1]', 'bigint') = xxhash64(_text) AND variant_get(_wrapped, '$[2]') IS NULL
      THEN variant_get(_wrapped, '$[0]') END
 """
 
@@ -96,21 +96,23 @@ def _string_field(name: str) -> str:
 # Whole-value pattern of ASCII digits, as a SQL string literal.
 _DIGITS_SQL = r"'\\A[0-9]+\\z'"
 
-# A JSON integer that fits 64 bits, or a JSON string of ASCII digits.
-_ID_SQL = f"""
-CASE {_type_of('$.id')}
-  WHEN 'BIGINT' THEN variant_get(_doc, '$.id', 'bigint')
-  WHEN 'STRING' THEN CASE WHEN variant_get(_doc, '$.id', 'string') RLIKE {_DIGITS_SQL}
-                          THEN try_cast(variant_get(_doc, '$.id', 'string') AS BIGINT) END
+def _id_sql(path: str) -> str:
+    """A JSON integer that fits 64 bits, or a JSON string of ASCII digits."""
+    text = f"variant_get(_doc, '{path}', 'string')"
+    return f"""
+CASE {_type_of(path)}
+  WHEN 'BIGINT' THEN variant_get(_doc, '{path}', 'bigint')
+  WHEN 'STRING' THEN CASE WHEN {text} RLIKE {_DIGITS_SQL} THEN try_cast({text} AS BIGINT) END
 END
 """
 
+
 # A JSON string, or the JSON text of a number or boolean.
 _LANG_SQL = f"""
 CASE
   WHEN {_type_of('$.lang')} = 'STRING' THEN variant_get(_doc, '$.lang', 'string')
   WHEN {_type_of('$.lang')} IN ('BIGINT', 'DOUBLE', 'FLOAT', 'BOOLEAN')
-    OR startswith({_type_of('$.lang')}, 'DECIMAL') THEN to_json(variant_get(_doc, '$.lang'))
+    OR startswith({_type_of('$.lang')}, 'DECIMAL') THEN from_json(_text, 'lang STRING').lang
 END
 """
 
@@ -127,21 +129,23 @@ END
 """
 
 _FIELD_SQL = {
-    "id": _ID_SQL,
+    "id": _id_sql("$.id"),
     "text": _string_field("text"),
     "lang": _LANG_SQL,
     "source": _string_field("source"),
     "created_at": _string_field("created_at"),
     "hashtags": _HASHTAGS_SQL,
+    # The posting account, decoded only on request.
+    "user_id": _id_sql("$.user.id"),
 }
 
 
-def _decoded_struct_sql() -> str:
+def _decoded_struct_sql(columns: list[str]) -> str:
     """One struct per message: ``reason`` plus the post fields (null for rejects)."""
     parts = ["'reason', _reason"]
-    for name in POST_COLUMNS:
+    for name in columns:
         parts.append(
-            f"'{name}', CAST(CASE WHEN _reason IS NULL THEN {_FIELD_SQL[name]} END AS {POST_TYPES[name]})"
+            f"'{name}', CAST(CASE WHEN _reason IS NULL THEN {_FIELD_SQL[name]} END AS {POST_TYPES.get(name, 'BIGINT')})"
         )
     return f"array(named_struct({', '.join(parts)}))"
 
@@ -150,12 +154,15 @@ def _quoted(name: str) -> str:
     return f"`{name}`"
 
 
-def decode_frame(df: DataFrame, value: str = "value", carry: list[str] | None = None) -> DataFrame:
+def decode_frame(
+    df: DataFrame, value: str = "value", carry: list[str] | None = None, with_account: bool = False
+) -> DataFrame:
     """Decode the ``value`` column of ``df`` into ``reason`` plus post fields.
 
     ``value`` may be BINARY (topic records) or STRING (archive lines).  The
     ``carry`` columns are passed through.  ``reason`` is null for posts; the
     post fields are null for rejects.  The result keeps ``value`` unchanged.
+    ``with_account`` adds ``user_id``, the id of the posting account.
     """
     carry = list(carry if carry is not None else [c for c in df.columns if c != value])
     keep = [_quoted(c) for c in carry]
@@ -166,15 +173,16 @@ def decode_frame(df: DataFrame, value: str = "value", carry: list[str] | None =
     ).selectExpr(
         "*",
         f"btrim(_text, {JSON_WHITESPACE_SQL}) AS _stripped",
-        "try_parse_json(concat('[', _text, ',0]')) AS _wrapped",
+        "try_parse_json(concat('[', _text, ',', xxhash64(_text), ']')) AS _wrapped",
     ).selectExpr(*keep, "_raw", "_text", "_stripped", f"{_ONE_VALUE_SQL} AS _doc")
     typed = parsed.selectExpr(
         "*",
         f"{_type_of('$.entities')} AS _ent_type",
         f"{_type_of('$.entities.hashtags')} AS _tag_type",
-    ).selectExpr(*keep, "_raw", "_doc", "_tag_type", f"{_REASON_SQL} AS _reason")
-    out = [f"_raw AS {_quoted(value)}", "reason", *POST_COLUMNS]
-    return typed.selectExpr(*keep, "_raw", f"inline({_decoded_struct_sql()})").selectExpr(*keep, *out)
+    ).selectExpr(*keep, "_raw", "_text", "_doc", "_tag_type", f"{_REASON_SQL} AS _reason")
+    columns = [*POST_COLUMNS, "user_id"] if with_account else POST_COLUMNS
+    out = [f"_raw AS {_quoted(value)}", "reason", *columns]
+    return typed.selectExpr(*keep, "_raw", f"inline({_decoded_struct_sql(columns)})").selectExpr(*keep, *out)
 
 
 # Reference statement of the decoder and the derived post fields in plain

@@ -31,8 +31,8 @@ from chirpstream.streaming.minute_counts import (
 from chirpstream.streaming.pipeline import PipelineConfig, StreamPostAnalytics
 from chirpstream.streaming.reports import ReportPublisher
 
-# Files of the landed topic taken per micro-batch when replaying it.
-LANDED_FILES_PER_TRIGGER = 1
+# Bytes of the landed topic taken per micro-batch when replaying it.
+LANDED_BYTES_PER_TRIGGER = 16 << 30
 
 
 def _topic_stream(spark: SparkSession, tables_dir: str, topic: str = "posts") -> DataFrame:
@@ -40,7 +40,7 @@ def _topic_stream(spark: SparkSession, tables_dir: str, topic: str = "posts") ->
         spark,
         topic=topic,
         landed_path=tables.table_path(tables_dir, "post_messages"),
-        max_per_trigger=LANDED_FILES_PER_TRIGGER,
+        max_bytes_per_trigger=LANDED_BYTES_PER_TRIGGER,
     )
 
 
@@ -70,7 +70,7 @@ def _history_run(spark: SparkSession, tables_dir: str, with_reports: bool = Fals
         checkpoint=f"{run}/checkpoint",
         reports_root=f"{run}/reports" if with_reports else None,
         landed_topic=tables.table_path(tables_dir, "post_messages"),
-        max_per_trigger=LANDED_FILES_PER_TRIGGER,
+        max_bytes_per_trigger=LANDED_BYTES_PER_TRIGGER,
         available_now=True,
         prior=prior_frames,
         catalog_prefix=None,
@@ -199,7 +199,7 @@ def raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
         .option("path", out)
         .option("checkpointLocation", f"{run}/checkpoint")
     )
-    return spark.read.text(out)
+    return spark.read.option("lineSep", "\n").text(out)
 
 
 @job

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpstream.functions.decode import TOPIC_POSTS_REFERENCE_CTES
-from chirpstream.operators import counts, posts, rankings, sketches, trends
+from chirpstream.functions.decode import TOPIC_POSTS_REFERENCE_CTES, decode_frame
+from chirpstream.operators import accounts, counts, posts, rankings, sketches, trends
 from chirpstream.plans import job
 from chirpstream.sources import tables
 
@@ -39,6 +39,23 @@ def project_fields(spark: SparkSession, tables_dir: str, required: str = "lang",
     return posts.project_fields(topic_posts(spark, tables_dir), required, others)
 
 
+def _posts_with_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    decoded = decode_frame(tables.post_messages(spark, tables_dir).select("value"), carry=[], with_account=True)
+    return decoded.where("reason IS NULL")
+
+
+@job
+def client_lang_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and accounts per client application and language, to spot automation."""
+    return accounts.client_lang_mix(_posts_with_account(spark, tables_dir))
+
+
+@job
+def hot_account_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of posts, counted hashtags and minutes of each account."""
+    return accounts.account_shares(_posts_with_account(spark, tables_dir))
+
+
 @job
 def language_filter(spark: SparkSession, tables_dir: str, lang: str = "en") -> DataFrame:
     """Post messages whose language code equals ``lang`` exactly (English by default)."""

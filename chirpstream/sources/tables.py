@@ -36,16 +36,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when a scan yields fewer splits than cores.
+    """Spread the rows of a scan that is a single split over all cores.
 
-    Decoding a message costs far more than reading it, so a table stored as
-    one large row group would otherwise be decoded by a single task.  Large
-    inputs have at least one split per core already and pass through with
-    no extra shuffle.
+    Decoding a message costs far more than reading it, and one large row
+    group is read by one task.  A split holds at most
+    ``spark.sql.files.maxPartitionBytes``, so that much is shuffled at most;
+    any larger input is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() == 1:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 

@@ -32,9 +32,17 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
+# Minute labels as collectors write them: "Mon Mar 02 13:07" or "2026-03-02T13:07".
+_KNOWN_LABEL = r"^([A-Z][a-z]{2} [A-Z][a-z]{2} \d\d|\d{4}-\d\d-\d\dT?) ?\d\d:"
+
+
 def hour_label(minutes) -> F.Column:
-    """The hour part of a minute label (its first 13 characters)."""
-    return F.substring(minutes, 1, 13)
+    """The hour part of a minute label, which names its partition.
+
+    Labels come from free text; all that are not a time share the partition
+    ``other``, so no partition value is blank and their number is bounded.
+    """
+    return F.when(minutes.rlike(_KNOWN_LABEL), F.substring(minutes, 1, 13)).otherwise(F.lit("other"))
 
 
 def create_table(spark: SparkSession, path: str) -> None:
@@ -76,8 +84,8 @@ class MinuteCountUpserter:
             kept = stored.join(changed.select("minutes", "hashtags"), ["minutes", "hashtags"], "left_anti")
             merged = kept.unionByName(changed).checkpoint(eager=True)
             (
-                # One task, and so one file, per touched hour.
-                merged.repartition("hour_label")
+                # A file per touched hour; a busy hour is split over several tasks.
+                merged.hint("rebalance", "hour_label")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("hour_label")

@@ -43,7 +43,8 @@ class PipelineConfig:
     topic: str = "posts"
     servers: str | None = None
     landed_topic: str | None = None
-    interval: str = "10 seconds"
+    # Seconds between triggers and length of the batch windows.
+    interval_seconds: int = 10
     lang: str = "en"
     ks: dict[str, int] = field(default_factory=lambda: dict(rankings.CHART_K))
     trend_k: int = rankings.SUMMARY_K
@@ -52,6 +53,7 @@ class PipelineConfig:
     # "trend" (stream_id, batch_id, minutes, hashtags).
     prior: dict[str, DataFrame] = field(default_factory=dict)
     max_per_trigger: int | None = None
+    max_bytes_per_trigger: int | None = None
     available_now: bool = False
     catalog_prefix: str | None = "posts"
     # Running totals and trend cube behind the reports; by default a folder
@@ -84,6 +86,7 @@ class StreamPostAnalytics:
             root=config.history_root,
             stream_id=self.stream_id,
             lang=config.lang,
+            batch_seconds=config.interval_seconds,
             after_batch=self._refresh_reports if self.publisher else None,
             register_prefix=config.catalog_prefix,
         )
@@ -123,6 +126,7 @@ class StreamPostAnalytics:
             servers=cfg.servers,
             landed_path=cfg.landed_topic,
             max_per_trigger=cfg.max_per_trigger,
+            max_bytes_per_trigger=cfg.max_bytes_per_trigger,
         )
         writer = (
             records.writeStream.foreachBatch(self.writer)
@@ -132,7 +136,7 @@ class StreamPostAnalytics:
         writer = (
             writer.trigger(availableNow=True)
             if cfg.available_now
-            else writer.trigger(processingTime=cfg.interval)
+            else writer.trigger(processingTime=f"{cfg.interval_seconds} seconds")
         )
         return writer.start()
 

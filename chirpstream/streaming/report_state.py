@@ -11,7 +11,7 @@ them, so a refresh costs the batch plus the set of keys:
   snapshot instead of adding its counts twice.  The table has one row per
   key, never one per post.
 * ``cube`` - ``(minutes, hashtags, cnt)`` trend counts of this run,
-  partitioned by the label's hour (its first 13 characters).  A batch
+  partitioned by the label's hour (see ``minute_counts.hour_label``).  A batch
   rewrites only the hours its posts fall in, usually the current one plus a
   few late ones; every row carries ``applied_through``, the last batch
   folded into its hour, and an hour already at or past the batch is skipped
@@ -32,17 +32,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirpstream.streaming.minute_counts import hour_label
 from chirpstream.streaming.reports import delete_path
 
 TOTALS_SCHEMA = "dimension STRING, key STRING, cnt BIGINT"
 CUBE_SCHEMA = "minutes STRING, hashtags STRING, cnt BIGINT, applied_through BIGINT, hour STRING"
 
 
-def label_hour(minutes) -> F.Column:
-    """The hour part of a minute label: its first 13 characters."""
-    return F.substring(minutes, 1, 13)
-
-
 def _complete_batches(spark: SparkSession, root: str) -> list[int]:
     """Batch ids of the complete snapshots under ``root`` (with a success marker)."""
     jvm = spark.sparkContext._jvm
@@ -189,7 +185,7 @@ class ReportState:
             # A replay of the batch the seed already includes.
             return
         fresh = (
-            events.select("minutes", "hashtags", label_hour(F.col("minutes")).alias("hour"))
+            events.select("minutes", "hashtags", hour_label(F.col("minutes")).alias("hour"))
             .groupBy("hour", "minutes", "hashtags")
             .agg(F.count(F.lit(1)).alias("cnt"))
             .persist()

@@ -36,8 +36,7 @@ def final_plan(df) -> str:
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_no_python_in_plan(spark, small_dir, job):
-    """Jobs stay inside the JVM; only the leaderboard snapshots use a grouped
-    pandas function (one group per day, tested separately)."""
+    """Jobs stay inside the JVM."""
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES)
 
@@ -73,8 +72,7 @@ def test_topic_counts_read_only_the_message_bytes(spark, small_dir):
     assert "ReadSchema: struct<value:binary>" in plan
 
 
-def test_snapshots_group_by_day_without_pairs(spark, small_dir):
-    """The snapshots run one pandas group per day and join nothing."""
+def test_snapshots_stay_in_the_jvm(spark, small_dir):
     plan = final_plan(windows.batch_ranking_snapshots(spark, small_dir))
-    assert "FlatMapGroupsInPandas" in plan
-    assert "Join" not in plan
+    assert not any(node in plan for node in PYTHON_NODES)
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
