@@ -108,8 +108,11 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     work = Workspace(docs, "passages")
     keyed = docs.select(F.struct("*").alias("original"), "doc_id", F.xxhash64("text").alias("text_key"), "text")
-    spans = keyed.select("doc_id", "text_key", "text").mapInArrow(
-        _window_rows, f"passage long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, line int"
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    spans = work.keep(
+        keyed.select("doc_id", "text_key", "text").mapInArrow(
+            _window_rows, f"passage long, doc_id {id_type}, text_key long, line int"
+        )
     )
     # Only hashes travel to find the repeated windows, and only occurrences of those go further.
     # The sides are written so that each join sees their sizes and can split a frequent window.
