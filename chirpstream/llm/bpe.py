@@ -35,15 +35,18 @@ class BytePairEncoder:
             self._automaton.add_word(token.decode("latin-1"), (len(token), i))
         self._automaton.make_automaton()
         self._shorter: dict[int, int | None] = {}
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._fits: dict[int, bool] = {}
         self._split = regex.compile(BYTE_LEVEL_SPLIT)
         self._special_split = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens gives these two tokens again."""
-        known = self._fits.get((left, right))
+        pair = left << 32 | right
+        known = self._fits.get(pair)
         if known is None:
-            known = self._fits[left, right] = self._stay_apart(left, right)
+            if len(self._fits) > 1_000_000:
+                self._fits.clear()
+            known = self._fits[pair] = self._stay_apart(left, right)
         return known
 
     def _stay_apart(self, left: int, right: int) -> bool:

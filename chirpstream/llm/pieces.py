@@ -152,13 +152,19 @@ class PieceEncoder:
 
 def library_encoder(path: str) -> PieceEncoder:
     """An encoder for a ``tokenizers`` file, without added special tokens."""
+    # Spark runs as many tasks as there are cores; threads of the library would compete with them.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_padding()
     tokenizer.no_truncation()
     specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    return PieceEncoder(lambda texts: [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)], specials)
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    return PieceEncoder(encode, specials, capacity=500_000)
 
 
 def byte_alphabet() -> dict[str, int]:
