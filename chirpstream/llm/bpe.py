@@ -11,6 +11,7 @@ positions from which nothing fits are remembered, so the time is linear in the t
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -116,6 +117,13 @@ class BytePairEncoder:
         return PieceEncoder(lambda texts: list(map(self.encode_text, texts)), list(self.specials))
 
 
+@lru_cache(maxsize=1)
+def byte_pair_encoder(path: str) -> tuple[BytePairEncoder, PieceEncoder]:
+    """The encoder of a vocabulary for single pieces and for whole texts, kept between tasks."""
+    single = BytePairEncoder(path)
+    return single, single.whole_texts()
+
+
 class OffsetTable:
     """A byte string for each id, kept end to end, so that many are joined by one array lookup."""
 

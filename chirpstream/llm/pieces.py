@@ -11,6 +11,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -150,8 +151,13 @@ class PieceEncoder:
             out[i] = ids[bounds[k] : bounds[k + 1]]
 
 
+@lru_cache(maxsize=1)
 def library_encoder(path: str) -> PieceEncoder:
-    """An encoder for a ``tokenizers`` file, without added special tokens."""
+    """An encoder for a ``tokenizers`` file, without added special tokens.
+
+    Like the other encoders it is kept for the next task of the same Python worker, with the
+    pieces it knows.
+    """
     # Spark runs as many tasks as there are cores; threads of the library would compete with them.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -191,6 +197,7 @@ def byte_level_vocabulary(path: str) -> tuple[dict[bytes, int], list[tuple[bytes
     return vocabulary, [(read(a), read(b)) for a, b in spec["model"]["merges"]], specials
 
 
+@lru_cache(maxsize=1)
 def byte_level_encoder(path: str) -> PieceEncoder:
     """As :func:`library_encoder` for byte-level files, with a faster library for the pieces."""
     import tiktoken

@@ -81,8 +81,8 @@ def token_round_trip(spark: SparkSession, tables_dir: str, tokenizer: str | None
     path = tokenizer or tokenizer_file("byte_bpe_50k.json")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        single = bpe.BytePairEncoder(path)
-        encode, text_of = single.whole_texts(), bpe.decoder(single)
+        single, encode = bpe.byte_pair_encoder(path)
+        text_of = bpe.decoder(single)
         digits = bpe.OffsetTable([b"%d," % i for i in range(max(single.tokens | dict.fromkeys(single.specials.values())) + 1)])
         for batch in in_slices(batches):
             ids = encode(as_bytes(batch.column("text")))
