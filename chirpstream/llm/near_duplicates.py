@@ -6,9 +6,10 @@ signatures are compared one batch of hashes after another, and a pair is given u
 posterior probability that it reaches the threshold falls below a chosen miss probability.  The
 pairs that remain are confirmed on their full shingle sets.
 
-Copies are collapsed before any comparison.  Within a bucket of candidates every document meets a
-few pivots instead of every other document; pivots change from round to round until all documents
-that share a bucket are either in one group or have been compared.
+Copies are collapsed before any comparison.  Then every document first meets the best connected one
+of those it shares a bucket with, usually the original of its copies, which joins most of a large
+group at once.  What remains are pairs that share a bucket but no group.  Tasks compare them in
+blocks of bounded size and write links only, so the rows grow with the documents, not the pairs.
 """
 
 from __future__ import annotations
@@ -41,6 +42,10 @@ class Similarity:
     batch: int = 17
     miss: float = 1e-4
 
+    #: Documents, and shingles of these, on each side of a block of comparisons.
+    block_rows: int = 512
+    block_shingles: int = 1_000_000
+
     @property
     def hashes(self) -> int:
         return self.bands * self.rows
@@ -91,19 +96,123 @@ def _sets(rule: Similarity):
     return describe
 
 
+def _likely(signatures: tuple[np.ndarray, np.ndarray], i: np.ndarray, j: np.ndarray, bounds: list[tuple[int, int]]) -> np.ndarray:
+    """Which of the pairs (i, j) of two signature tables stay candidates after every batch of hashes."""
+    left, right = signatures
+    alive, matches, done = np.arange(len(i)), np.zeros(len(i), dtype=np.int64), 0
+    for n, least in bounds:
+        matches[alive] += (left[i[alive], done:n] == right[j[alive], done:n]).sum(axis=1)
+        alive, done = alive[matches[alive] >= least], n
+    return alive
+
+
+def _matrix(column: pa.Array, width: int) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
 def _promising(rule: Similarity):
     bounds = rule.least_matches()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (
-                batch.column(name).flatten().to_numpy(zero_copy_only=False).reshape(-1, rule.hashes) for name in ("sig_a", "sig_b")
-            )
-            alive, matches, done = np.arange(batch.num_rows), np.zeros(batch.num_rows, dtype=np.int64), 0
-            for n, least in bounds:
-                matches[alive] += (left[alive, done:n] == right[alive, done:n]).sum(axis=1)
-                alive, done = alive[matches[alive] >= least], n
-            yield batch.select(["a", "b"]).take(pa.array(alive))
+            rows = np.arange(batch.num_rows)
+            signatures = _matrix(batch.column("sig_a"), rule.hashes), _matrix(batch.column("sig_b"), rule.hashes)
+            yield batch.select(["a", "b"]).take(pa.array(_likely(signatures, rows, rows, bounds)))
+
+    return compare
+
+
+def _items(rule: Similarity):
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            sets = [shingles(word_hashes(as_array(text), fold_case=True), rule.words).view(np.int64) for text in as_bytes(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], names=["node", "items"])
+
+    return describe
+
+
+#: The sides of a block: documents outside the bucket's main group meet those inside and each other.
+_OUTSIDE, _MAIN, _OTHER = 0, 1, 2
+_BLOCK = ["bucket", "l", "r"]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of one block at a time, from batches sorted by block."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch.column(name).to_numpy() for name in _BLOCK], axis=1)
+        starts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        if rest and any(rest[-1].column(name)[-1] != batch.column(name)[0] for name in _BLOCK):
+            yield pa.concat_batches(rest)
+            rest = []
+        for a, b in zip([0, *starts], [*starts, batch.num_rows], strict=True):
+            rest.append(batch.slice(a, b - a))
+            if b < batch.num_rows:
+                yield pa.concat_batches(rest) if len(rest) > 1 else rest[0]
+                rest = []
+    if rest:
+        yield pa.concat_batches(rest)
+
+
+def _candidates(block: pa.RecordBatch, rule: Similarity, bounds: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of a block that may be linked, in different groups; each pair occurs in one bucket only."""
+    side, node, root, size = (block.column(name).to_numpy() for name in ("side", "node", "root", "n_shingles"))
+    signatures, band = _matrix(block.column("signature"), rule.hashes), block.column("band")[0].as_py()
+    left, right = np.flatnonzero(side == _OUTSIDE), np.flatnonzero(side != _OUTSIDE)
+    found = [np.empty((2, 0), dtype=np.int64)]
+    step = max(1, (1 << 18) // max(len(right), 1))
+    for at in range(0, len(left), step):
+        i, j = (x.ravel() for x in np.meshgrid(left[at : at + step], right, indexing="ij"))
+        open_pairs = (root[i] != root[j]) & ((side[j] == _MAIN) | (node[i] < node[j]))
+        open_pairs &= 100 * np.minimum(size[i], size[j]) >= rule.threshold_percent * np.maximum(size[i], size[j])
+        i, j = i[open_pairs], j[open_pairs]
+        alive = _likely((signatures, signatures), i, j, bounds)
+        i, j = i[alive], j[alive]
+        if len(i):
+            equal = (signatures[i] == signatures[j]).reshape(len(i), rule.bands, rule.rows).all(axis=2)
+            here = equal.argmax(axis=1) == band
+            found.append(np.stack([i[here], j[here]]))
+    i, j = np.concatenate(found, axis=1)
+    return i, j
+
+
+def _open_rows(rule: Similarity):
+    """The rows of each block that have a candidate."""
+    bounds = rule.least_matches()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            rows = np.unique(np.concatenate(_candidates(block, rule, bounds)))
+            if len(rows):
+                yield block.take(pa.array(rows)).drop_columns(["signature"])
+
+    return compare
+
+
+def _links_across(rule: Similarity):
+    """A link of each document to each other group in its block that it is linked with."""
+    bounds = rule.least_matches()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            node, root, links = block.column("node").to_numpy(), block.column("root").to_numpy(), []
+            sets = block.column("items")
+            left, right = _candidates(block, rule, bounds)
+            for i in np.unique(left):
+                ours, partners = sets[i].values.to_numpy(), right[left == i]
+                mine = np.sort(ours)
+                theirs = [sets[j].values.to_numpy() for j in partners]
+                lengths = np.array([len(items) for items in theirs])
+                every = np.concatenate(theirs)
+                hits = mine[np.minimum(np.searchsorted(mine, every), len(mine) - 1)] == every
+                shared = np.add.reduceat(hits.astype(np.int64), np.cumsum(lengths) - lengths)
+                linked = partners[100 * shared >= rule.threshold_percent * (len(mine) + lengths - shared)]
+                links += [(node[i], node[linked[k]]) for k in np.unique(root[linked], return_index=True)[1]]
+            if links:
+                a, b = np.array(links).T
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
     return compare
 
@@ -143,7 +252,19 @@ class _Corpus:
     def bands(self) -> DataFrame:
         rows = self.rule.rows
         keys = F.expr(f"transform(sequence(0, {self.rule.bands - 1}), b -> xxhash64(b, slice(signature, b * {rows} + 1, {rows})))")
-        return self.nodes.select("node", F.explode(keys).alias("bucket"))
+        return self.nodes.select("node", "n_shingles", F.posexplode(keys).alias("band", "bucket"))
+
+    def texts_of(self, nodes: DataFrame) -> DataFrame:
+        """The text that stands for each of the sets; repeated rows of one document count once."""
+        where = nodes.distinct().join(self.nodes.select("node", "doc_id", "text_key"), "node").toDF("node", "id", "key")
+        return self.work.keep(
+            self.texts.join(
+                self.work.keep(where).hint("shuffle_hash"),
+                F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")),
+            )
+            .select("node", "text")
+            .dropDuplicates(["node"])
+        )
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """Those of the pairs ``(a, b)`` whose sets are similar enough."""
@@ -153,17 +274,7 @@ class _Corpus:
             .join(signatures.toDF("b", "sig_b"), "b")
             .mapInArrow(_promising(self.rule), "a long, b long")
         )
-        needed = promising.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        where = needed.join(self.nodes.select("node", "doc_id", "text_key"), "node").toDF("node", "id", "key")
-        # The text that stands for each set; repeated rows of one document count once.
-        found = self.work.keep(
-            self.texts.join(
-                self.work.keep(where).hint("shuffle_hash"),
-                F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")),
-            )
-            .select("node", "text")
-            .dropDuplicates(["node"])
-        )
+        found = self.texts_of(promising.select(F.explode(F.array("a", "b")).alias("node")))
         return self.work.keep(
             promising.join(found.toDF("b", "text_b"), "b")
             .join(found.toDF("a", "text_a"), "a")
@@ -171,6 +282,40 @@ class _Corpus:
             .mapInArrow(_confirmed(self.rule), "a long, b long")
         )
 
+    def links_across(self, placed: DataFrame) -> DataFrame:
+        """Links between the groups in each bucket of ``placed(bucket, band, node, n_shingles, root, main)``.
+
+        ``main`` is the group that most of the bucket belongs to.  Its documents are not compared
+        with each other, and a bucket of any size is cut into blocks.
+        """
+        rule = self.rule
+        blocks = "int(greatest(ceil(count_if({0}) / {1}), ceil(sum(if({0}, n_shingles, 0)) / {2})))"
+        extent = placed.groupBy("bucket").agg(
+            F.expr(blocks.format("root != main", rule.block_rows, rule.block_shingles)).alias("lefts"),
+            F.expr(blocks.format("true", rule.block_rows, rule.block_shingles)).alias("rights"),
+        )
+        rows = placed.join(extent.where("lefts > 0"), "bucket").selectExpr(
+            "bucket", "band", "node", "n_shingles", "root",
+            f"""inline(concat(
+                if(root = main, array(), transform(sequence(0, rights - 1),
+                    r -> named_struct('l', int(pmod(xxhash64(node), lefts)), 'r', r, 'side', {_OUTSIDE}))),
+                transform(sequence(0, lefts - 1),
+                    l -> named_struct('l', l, 'r', int(pmod(xxhash64(node), rights)), 'side', if(root = main, {_MAIN}, {_OTHER})))))""",
+        )
+        columns = "bucket long, band int, node long, n_shingles long, root long, l int, r int, side int"
+        signatures = self.nodes.select("node", "signature")
+
+        def in_blocks(rows: DataFrame) -> DataFrame:
+            return rows.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK)
+
+        remaining = self.work.keep(
+            in_blocks(rows.join(signatures, "node").select(*rows.columns, "signature")).mapInArrow(_open_rows(rule), columns)
+        )
+        items = self.work.keep(self.texts_of(remaining.select("node")).mapInArrow(_items(rule), "node long, items array<long>"))
+        return self.work.keep(
+            in_blocks(remaining.join(signatures, "node").join(items, "node")).mapInArrow(_links_across(rule), "a long, b long")
+        )
+
 
 def connected(links: DataFrame, work: Workspace) -> DataFrame:
     """``(node, root)`` for every node that occurs in ``links(a, b)``; roots are smallest nodes.
@@ -204,37 +349,19 @@ def connected(links: DataFrame, work: Workspace) -> DataFrame:
 
 def _groups(corpus: _Corpus) -> DataFrame:
     """``(node, root)`` for every set that has a link."""
-    work = corpus.work
-    shared = work.keep(
-        corpus.bands().groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"), F.count("*").alias("size"))
-        .where("pivot < last").drop("last")
-    )
-    members = work.keep(corpus.bands().join(shared, "bucket").where("node != pivot"))
-    links = corpus.links(members.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct())
+    work, bands = corpus.work, corpus.bands()
+    shared = bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = work.keep(bands.join(shared, "bucket"))
+    # Originals share more buckets with their copies than the copies with each other.
+    weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
+    pivots = work.keep(members.join(weights, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("pivot")))
+    nearest = members.join(pivots, "bucket").where("node != pivot.node").groupBy("node").agg(F.max("pivot").alias("pivot"))
+    links = corpus.links(nearest.selectExpr("pivot.node AS a", "node AS b"))
     groups = connected(links, work)
-    # Buckets of two are done.  In the others, documents outside each other's group meet new pivots.
-    open_rows, pivots = members.where("size > 2").select("bucket", "node"), 2
-    while True:
-        placed = work.keep(
-            open_rows.join(groups, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-        )
-        mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        placed = work.keep(placed.join(mixed.select("bucket"), "bucket"))
-        if placed.isEmpty():
-            return groups
-        share = F.pmod(F.xxhash64("node"), F.lit(pivots))
-        leaders = placed.groupBy("bucket", share).agg(F.min("node").alias("pivot"))
-        leaders = work.keep(leaders.select("bucket", "pivot").join(placed.toDF("bucket", "pivot", "pivot_root"), ["bucket", "pivot"]))
-        pairs = (
-            placed.join(leaders, "bucket")
-            .where("root != pivot_root")
-            .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
-            .distinct()
-        )
-        links = work.keep(links.union(corpus.links(pairs)))
-        groups = connected(links, work)
-        open_rows = placed.join(leaders.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
-        open_rows, pivots = open_rows.select("bucket", "node"), pivots * 8
+    root = F.coalesce("root", "node")
+    main = pivots.selectExpr("bucket", "pivot.node AS node").join(groups, "node", "left").select("bucket", root.alias("main"))
+    placed = work.keep(members.join(groups, "node", "left").withColumn("root", root).join(main, "bucket"))
+    return connected(links.union(corpus.links_across(placed)), work)
 
 
 def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:

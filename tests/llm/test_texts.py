@@ -95,6 +95,19 @@ def test_near_duplicate_groups(documents):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(jaccard_groups(texts).values()))
 
 
+def test_many_copies_on_both_sides_of_the_threshold(documents):
+    rng = random.Random(11)
+    original, texts = prose(rng, 100).split(), {}
+    for copy in range(80):
+        changes = rng.choice((2, 3, 5, 8))
+        places = set(rng.sample(range(100), changes))
+        texts[copy] = " ".join(f"new{rng.random()}" if at in places else word for at, word in enumerate(original))
+    docs, groups = documents(*texts.items()), jaccard_groups(texts)
+    assert 1 < len(set(groups.values())) < 80
+    for rule in near_duplicates.Similarity(), near_duplicates.Similarity(block_rows=7):
+        assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs, rule).collect()} == groups
+
+
 def test_toxic_words_are_learned_and_read_in_context(spark, documents):
     rng = random.Random(7)
     rows = [(i, prose(rng, 40) + (" you grumblefoot." if i % 5 == 0 else ".")) for i in range(200)]
