@@ -186,7 +186,7 @@ def _open_rows(rule: Similarity):
         for block in _blocks(batches):
             rows = np.unique(np.concatenate(_candidates(block, rule, bounds)))
             if len(rows):
-                yield block.take(pa.array(rows)).drop_columns(["signature"])
+                yield block.take(pa.array(rows))
 
     return compare
 
@@ -302,7 +302,7 @@ class _Corpus:
                 transform(sequence(0, lefts - 1),
                     l -> named_struct('l', l, 'r', int(pmod(xxhash64(node), rights)), 'side', if(root = main, {_MAIN}, {_OTHER})))))""",
         )
-        columns = "bucket long, band int, node long, n_shingles long, root long, l int, r int, side int"
+        columns = "bucket long, band int, node long, n_shingles long, root long, l int, r int, side int, signature array<int>"
         signatures = self.nodes.select("node", "signature")
 
         def in_blocks(rows: DataFrame) -> DataFrame:
@@ -313,7 +313,7 @@ class _Corpus:
         )
         items = self.work.keep(self.texts_of(remaining.select("node")).mapInArrow(_items(rule), "node long, items array<long>"))
         return self.work.keep(
-            in_blocks(remaining.join(signatures, "node").join(items, "node")).mapInArrow(_links_across(rule), "a long, b long")
+            in_blocks(remaining.join(items, "node")).mapInArrow(_links_across(rule), "a long, b long")
         )
 
 
