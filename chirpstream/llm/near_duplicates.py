@@ -266,15 +266,16 @@ class _Corpus:
             .dropDuplicates(["node"])
         )
 
-    def links(self, pairs: DataFrame) -> DataFrame:
-        """Those of the pairs ``(a, b)`` whose sets are similar enough."""
+    def links(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        """Those of the pairs ``(a, b)`` whose sets are similar enough; ``texts`` holds those of all sets in them."""
         signatures = self.nodes.select("node", "signature")
         promising = self.work.keep(
             pairs.join(signatures.toDF("a", "sig_a"), "a")
             .join(signatures.toDF("b", "sig_b"), "b")
             .mapInArrow(_promising(self.rule), "a long, b long")
         )
-        found = self.texts_of(promising.select(F.explode(F.array("a", "b")).alias("node")))
+        needed = promising.select(F.explode(F.array("a", "b")).alias("node"))
+        found = self.work.keep(texts.join(needed.distinct(), "node", "left_semi"))
         return self.work.keep(
             promising.join(found.toDF("b", "text_b"), "b")
             .join(found.toDF("a", "text_a"), "a")
@@ -282,7 +283,7 @@ class _Corpus:
             .mapInArrow(_confirmed(self.rule), "a long, b long")
         )
 
-    def links_across(self, placed: DataFrame) -> DataFrame:
+    def links_across(self, placed: DataFrame, texts: DataFrame) -> DataFrame:
         """Links between the groups in each bucket of ``placed(bucket, band, node, n_shingles, root, main)``.
 
         ``main`` is the group that most of the bucket belongs to.  Its documents are not compared
@@ -311,7 +312,7 @@ class _Corpus:
         remaining = self.work.keep(
             in_blocks(rows.join(signatures, "node").select(*rows.columns, "signature")).mapInArrow(_open_rows(rule), columns)
         )
-        items = self.work.keep(self.texts_of(remaining.select("node")).mapInArrow(_items(rule), "node long, items array<long>"))
+        items = self.work.keep(texts.join(remaining.select("node").distinct(), "node", "left_semi").mapInArrow(_items(rule), "node long, items array<long>"))
         return self.work.keep(
             in_blocks(remaining.join(items, "node")).mapInArrow(_links_across(rule), "a long, b long")
         )
@@ -356,12 +357,13 @@ def _groups(corpus: _Corpus) -> DataFrame:
     weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
     pivots = work.keep(members.join(weights, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("pivot")))
     nearest = members.join(pivots, "bucket").where("node != pivot.node").groupBy("node").agg(F.max("pivot").alias("pivot"))
-    links = corpus.links(nearest.selectExpr("pivot.node AS a", "node AS b"))
+    texts = corpus.texts_of(members.select("node"))
+    links = corpus.links(nearest.selectExpr("pivot.node AS a", "node AS b"), texts)
     groups = connected(links, work)
     root = F.coalesce("root", "node")
     main = pivots.selectExpr("bucket", "pivot.node AS node").join(groups, "node", "left").select("bucket", root.alias("main"))
     placed = work.keep(members.join(groups, "node", "left").withColumn("root", root).join(main, "bucket"))
-    return connected(links.union(corpus.links_across(placed)), work)
+    return connected(links.union(corpus.links_across(placed, texts)), work)
 
 
 def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
