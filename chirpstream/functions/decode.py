@@ -137,6 +137,8 @@ _FIELD_SQL = {
     "hashtags": _HASHTAGS_SQL,
     # The posting account, decoded only on request.
     "user_id": _id_sql("$.user.id"),
+    # The post that a deletion notice names, decoded only on request.
+    "deleted_id": _id_sql("$.delete.status.id"),
 }
 
 
@@ -144,8 +146,10 @@ def _decoded_struct_sql(columns: list[str]) -> str:
     """One struct per message: ``reason`` plus the post fields (null for rejects)."""
     parts = ["'reason', _reason"]
     for name in columns:
+        # Any object can be a deletion notice, also one that is no post for its entities.
+        readable = "coalesce(_reason, 'bad_entities') = 'bad_entities'" if name == "deleted_id" else "_reason IS NULL"
         parts.append(
-            f"'{name}', CAST(CASE WHEN _reason IS NULL THEN {_FIELD_SQL[name]} END AS {POST_TYPES.get(name, 'BIGINT')})"
+            f"'{name}', CAST(CASE WHEN {readable} THEN {_FIELD_SQL[name]} END AS {POST_TYPES.get(name, 'BIGINT')})"
         )
     return f"array(named_struct({', '.join(parts)}))"
 
@@ -155,14 +159,19 @@ def _quoted(name: str) -> str:
 
 
 def decode_frame(
-    df: DataFrame, value: str = "value", carry: list[str] | None = None, with_account: bool = False
+    df: DataFrame,
+    value: str = "value",
+    carry: list[str] | None = None,
+    with_account: bool = False,
+    with_deletions: bool = False,
 ) -> DataFrame:
     """Decode the ``value`` column of ``df`` into ``reason`` plus post fields.
 
     ``value`` may be BINARY (topic records) or STRING (archive lines).  The
     ``carry`` columns are passed through.  ``reason`` is null for posts; the
     post fields are null for rejects.  The result keeps ``value`` unchanged.
-    ``with_account`` adds ``user_id``, the id of the posting account.
+    ``with_account`` adds ``user_id``, the id of the posting account, and
+    ``with_deletions`` adds ``deleted_id``, the post that a notice deletes.
     """
     carry = list(carry if carry is not None else [c for c in df.columns if c != value])
     keep = [_quoted(c) for c in carry]
@@ -180,7 +189,7 @@ def decode_frame(
         f"{_type_of('$.entities')} AS _ent_type",
         f"{_type_of('$.entities.hashtags')} AS _tag_type",
     ).selectExpr(*keep, "_raw", "_text", "_doc", "_tag_type", f"{_REASON_SQL} AS _reason")
-    columns = [*POST_COLUMNS, "user_id"] if with_account else POST_COLUMNS
+    columns = [*POST_COLUMNS, *["user_id"] * with_account, *["deleted_id"] * with_deletions]
     out = [f"_raw AS {_quoted(value)}", "reason", *columns]
     return typed.selectExpr(*keep, "_raw", f"inline({_decoded_struct_sql(columns)})").selectExpr(*keep, *out)
 

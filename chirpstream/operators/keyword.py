@@ -6,137 +6,51 @@ drop empty tokens.  A phrase matches a post when all of its tokens occur
 among the post's tokens, in any order; a phrase without tokens matches
 nothing.  A post passes when any tracked phrase matches.
 
-Two plans, chosen by the size of the phrase table, which is counted first:
-
-* Up to ``INLINE_PHRASES`` phrases (a collector's subscription holds a few
-  hundred at most): the phrases' token lists, tokenised by Spark with the
-  same expression as the posts, are taken to the driver and become literals
-  of the filter.  Each task looks every post token up in a hash set of all
-  phrase tokens, keeps the few hits, and tests each phrase against them.
-  Posts are filtered where they are read: no join and no shuffle.
-* Larger phrase tables: an equi-join on the token.  Each post's distinct
-  tokens meet the phrase tokens (broadcast when their count is within
-  ``BROADCAST_PHRASE_TOKENS``, else a shuffle join that adaptive execution
-  splits on hot tokens), matched tokens are counted per (post, phrase), and
-  a phrase matches when the count reaches its token count.  No post is
-  paired with a phrase that shares none of its tokens.
+Each phrase is looked up by its longest token.  Posts join the phrases on
+that token and test the other tokens of those phrases only, so a post never
+meets a phrase it shares nothing with, and a matching pair comes out once.
+Spark broadcasts the phrases where their size allows it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirpstream.functions import fields
 
-# Most phrases matched inside each task as literals of the filter.
-INLINE_PHRASES = 2_000
-# Largest phrase-token table that is broadcast to every task.
-BROADCAST_PHRASE_TOKENS = 100_000
-
 
 def tracked_phrases(phrases: DataFrame) -> DataFrame:
     """Phrases still tracked: those with no ``removed_at``."""
     return phrases.where(F.col("removed_at").isNull())
 
 
-def phrase_tokens(phrases: DataFrame) -> DataFrame:
-    """``(phrase_id, token, n_tokens)``, one row per distinct phrase token."""
-    toks = phrases.select("phrase_id", F.array_distinct(fields.tokens(F.col("phrase"))).alias("toks"))
-    return toks.select(
-        "phrase_id",
-        F.size("toks").alias("n_tokens"),
-        F.explode("toks").alias("token"),
+def phrases_by_token(phrases: DataFrame) -> DataFrame:
+    """``(phrase_id, phrase_tokens, token)``: ``token`` is the longest of the phrase."""
+    by_length = F.transform("phrase_tokens", lambda t: F.struct(F.length(t), t.alias("token")))
+    return (
+        phrases.select("phrase_id", F.array_distinct(fields.tokens(F.col("phrase"))).alias("phrase_tokens"))
+        .where(F.size("phrase_tokens") > 0)
+        .withColumn("token", F.array_max(by_length)["token"])
     )
 
 
-class InlinePhrases:
-    """A small phrase table as literal token lists, matched inside each task."""
-
-    def __init__(self, rows: list[tuple[int, list[str]]]):
-        # Phrases without tokens match nothing, so they are left out.
-        self.rows = [(pid, toks) for pid, toks in rows if toks]
-        self.vocabulary = sorted({t for _, toks in self.rows for t in toks})
-
-    @classmethod
-    def load(cls, phrases: DataFrame, limit: int = INLINE_PHRASES) -> "InlinePhrases | None":
-        """Token lists of ``phrases`` when it holds at most ``limit`` rows."""
-        if phrases.count() > limit:
-            return None
-        toks = phrases.select("phrase_id", F.array_distinct(fields.tokens(F.col("phrase"))).alias("toks"))
-        return cls([(r["phrase_id"], list(r["toks"])) for r in toks.collect()])
-
-    def hits(self, text: Column) -> Column:
-        """Distinct tokens of ``text`` that occur in some phrase (hash-set lookups)."""
-        if not self.vocabulary:
-            return F.array().cast("array<string>")
-        return F.filter(F.array_distinct(fields.tokens(text)), lambda t: t.isin(self.vocabulary))
-
-    def _matches(self, hits: Column, toks: list[str]) -> Column:
-        return F.forall(F.array(*[F.lit(t) for t in toks]), lambda t: F.array_contains(hits, t))
-
-    def any_match(self, hits: Column) -> Column:
-        """True when some phrase has all its tokens among ``hits``."""
-        if not self.rows:
-            return F.lit(False)
-        tests = [self._matches(hits, toks) for _, toks in self.rows]
-        result = tests[0]
-        for t in tests[1:]:
-            result = result | t
-        return result
-
-    def matched_ids(self, hits: Column) -> Column:
-        """Ids of the phrases that have all their tokens among ``hits``."""
-        if not self.rows:
-            return F.array().cast("array<bigint>")
-        return F.filter(
-            F.array(*[F.when(self._matches(hits, toks), F.lit(pid).cast("bigint")) for pid, toks in self.rows]),
-            lambda x: x.isNotNull(),
-        )
-
-
-def _sized_side(df: DataFrame, limit: int) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``limit`` rows."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def phrase_matches(posts: DataFrame, phrases: DataFrame, keys: list[str], carry: list[str] | None = None) -> DataFrame:
     """``(*keys, *carry, phrase_id)`` for every post and phrase that matches."""
-    carry = carry or []
-    inline = InlinePhrases.load(phrases)
-    if inline is not None:
-        with_hits = posts.where(F.col("text").isNotNull()).select(
-            *keys, *carry, inline.hits(F.col("text")).alias("_hits")
-        )
-        return with_hits.select(*keys, *carry, F.explode(inline.matched_ids(F.col("_hits"))).alias("phrase_id"))
-    ptoks = _sized_side(phrase_tokens(phrases), BROADCAST_PHRASE_TOKENS)
-    post_toks = posts.where(F.col("text").isNotNull()).select(
-        *keys,
-        F.explode(F.array_distinct(fields.tokens(F.col("text")))).alias("token"),
-    )
-    hits = post_toks.join(ptoks, "token")
-    per_pair = hits.groupBy(*keys, "phrase_id").agg(
-        F.count(F.lit(1)).alias("matched"),
-        F.first("n_tokens").alias("n_tokens"),
+    columns = [*keys, *(carry or [])]
+    return (
+        posts.where(F.col("text").isNotNull())
+        .select(*columns, F.array_distinct(fields.tokens(F.col("text"))).alias("post_tokens"))
+        .select("*", F.explode("post_tokens").alias("token"))
+        .join(phrases_by_token(phrases), "token")
+        .where(F.size(F.array_except("phrase_tokens", "post_tokens")) == 0)
+        .select(*columns, "phrase_id")
     )
-    matched = per_pair.where(F.col("matched") == F.col("n_tokens")).select(*keys, "phrase_id")
-    if not carry:
-        return matched
-    return posts.select(*keys, *carry).join(matched, keys)
 
 
 def keyword_filter(posts: DataFrame, phrases: DataFrame, keys: list[str], carry: list[str] | None = None) -> DataFrame:
     """Posts whose text matches any tracked phrase, one row per post message."""
-    carry = carry or []
-    live = tracked_phrases(phrases)
-    inline = InlinePhrases.load(live)
-    if inline is not None:
-        # The hits are bound to a lambda variable so every phrase test reads
-        # them without tokenising the text again.
-        passes = F.exists(F.array(inline.hits(F.col("text"))), inline.any_match)
-        return posts.where(F.col("text").isNotNull() & passes).select(*keys, *carry)
-    matched = phrase_matches(posts, live, keys).select(*keys).distinct()
-    return posts.select(*keys, *carry).join(matched, keys, "left_semi")
+    return phrase_matches(posts, tracked_phrases(phrases), keys, carry).drop("phrase_id").dropDuplicates(keys)
 
 
 def phrase_match_counts(posts: DataFrame, phrases: DataFrame, keys: list[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirpstream.operators.deletions import without_deleted
 from chirpstream.sources import catalog
 
 POST_TABLE_COLUMNS = ["id", "origin", "text", "lang", "source", "created_at", "hashtags"]
@@ -62,16 +63,21 @@ def resolve(copies: DataFrame) -> DataFrame:
     return best.select("id", *[F.col(f"p.{c}").alias(c) for c in ["origin", *_FIELDS, *PROVENANCE]])
 
 
-def merge_into(spark: SparkSession, base: str, new_copies: DataFrame, table: str | None = None) -> str:
+def merge_into(
+    spark: SparkSession, base: str, new_copies: DataFrame, table: str | None = None, deleted: DataFrame | None = None
+) -> str:
     """Merge ``new_copies`` into the post table versions under ``base``.
 
     The current version (if the catalog table ``table`` exists) is combined
     with the new copies, resolved per id and written as a new version; the
-    table is then repointed at it.  Returns the new version's folder.
+    table is then repointed at it.  Posts whose ``id`` is in ``deleted`` are
+    left out, stored ones as well.  Returns the new version's folder.
     """
     current = spark.table(table) if table and spark.catalog.tableExists(table) else None
     copies = new_copies if current is None else current.select(*new_copies.columns).unionByName(new_copies)
     merged = resolve(copies)
+    if deleted is not None:
+        merged = without_deleted(merged, deleted)
     path = catalog.version_path(base)
     merged.write.mode("errorifexists").parquet(path)
     if table:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpstream.functions.decode import TOPIC_POSTS_REFERENCE_CTES, decode_frame
-from chirpstream.operators import accounts, counts, posts, rankings, sketches, trends
+from chirpstream.operators import accounts, counts, discovery, posts, rankings, sketches, trends
 from chirpstream.plans import job
 from chirpstream.sources import tables
 
@@ -170,6 +170,18 @@ def minute_top_hashtags(spark: SparkSession, tables_dir: str, k: int = rankings.
     return trends.minute_top_hashtags(events, k=k, by="minute_ts")
 
 
+@job
+def related_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags that English posts use together, to find topics and phrases worth tracking."""
+    return discovery.related_hashtags(topic_posts(spark, tables_dir))
+
+
+@job
+def rising_hashtags(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The hashtags that grew most each day against the week before."""
+    return discovery.rising_hashtags(posts.trend_events(topic_posts(spark, tables_dir)), k)
+
+
 @job
 def topic_rankings(spark: SparkSession, tables_dir: str, ks: dict[str, int] | None = None) -> DataFrame:
     """The three leaderboards over the topic alone, from one counting pass."""
@@ -302,6 +314,26 @@ MINUTE_TOP5_TAGS_SQL = _with(
   FROM (SELECT minute_ts, hashtags, COUNT(*) AS cnt FROM events WHERE minute_ts IS NOT NULL GROUP BY ALL)
 ) WHERE rnk <= 5"""
 )
+TAGS_USED_TOGETHER_SQL = f"""WITH {TOPIC_REFERENCE_CTES},
+used AS (SELECT DISTINCT kafka_partition, kafka_offset, hashtags AS tag FROM tags WHERE lang = 'en'),
+counted AS (SELECT *, COUNT(*) OVER (PARTITION BY tag) AS posts FROM used)
+SELECT a.tag AS tag_a, b.tag AS tag_b, COUNT(*) AS posts, COUNT(*) / (MAX(a.posts) + MAX(b.posts) - COUNT(*)) AS similarity
+FROM counted a JOIN counted b USING (kafka_partition, kafka_offset) WHERE a.tag < b.tag
+GROUP BY a.tag, b.tag"""
+TOP20_RISING_TAGS_SQL = f"""WITH {TOPIC_REFERENCE_CTES},
+daily AS (
+  SELECT CAST(minute_ts AS DATE) AS day, hashtags, COUNT(*) AS cnt FROM events WHERE minute_ts IS NOT NULL GROUP BY ALL
+),
+compared AS (
+  SELECT d.day, d.hashtags, d.cnt, CAST(COALESCE(SUM(p.cnt), 0) AS BIGINT) AS prior_cnt
+  FROM daily d LEFT JOIN daily p ON p.hashtags = d.hashtags AND p.day BETWEEN d.day - 7 AND d.day - 1
+  GROUP BY ALL
+)
+SELECT day, hashtags,
+       CAST(ROW_NUMBER() OVER (PARTITION BY day ORDER BY growth DESC, cnt DESC, hashtags) AS INTEGER) AS rank,
+       cnt, prior_cnt, growth
+FROM (SELECT *, 7 * (cnt + 1) / (prior_cnt + 7) AS growth FROM compared)
+QUALIFY rank <= 20"""
 TOPIC_RANKINGS_SQL = _with(
     """SELECT dimension, key, CAST(rnk AS INTEGER) AS rank, cnt FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY dimension ORDER BY cnt DESC, key) AS rnk FROM dimension_counts

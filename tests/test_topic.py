@@ -241,20 +241,3 @@ def test_counts_do_not_depend_on_batch_split(spark, small_dir):
             for d, k, n in rows_of(df):
                 total[(d, k)] += n
         assert_same_rows([(d, k, n) for (d, k), n in total.items()], whole, f"{parts} parts")
-
-
-def test_keyword_jobs_with_token_join(spark, odd_dir, ps, monkeypatch):
-    """Large phrase tables are matched by a token join; same results."""
-    from chirpstream.operators import keyword
-
-    monkeypatch.setattr(keyword.InlinePhrases, "load", classmethod(lambda cls, phrases, limit=0: None))
-    phrases = expected.read_rows(odd_dir, "track_phrases")
-    kept = expected.keyword_kept(ps, phrases)
-    assert_same_rows(rows_of(keywords.keyword_filter(spark, odd_dir)), [(*key(p), p["id"], p["text"]) for p in kept])
-    want = [
-        (ph["phrase_id"], ph["phrase"], sum(1 for p in ps if expected.tokens_match(p["text"], ph["phrase"])))
-        for ph in phrases
-    ]
-    assert_same_rows(rows_of(keywords.phrase_match_counts(spark, odd_dir)), want, "per phrase")
-    plan = keywords.keyword_filter(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "Join" in plan
