@@ -1,9 +1,10 @@
 """Remove passages that occur more than once in a corpus.
 
 Texts are read as lines: stretches up to a line feed or the end of a sentence, so that a long
-paragraph is several lines.  Every three consecutive lines form a window.  Windows that occur more
-than once anywhere are found by hash; the first occurrence stays and the lines covered by later
-ones go, overlapping windows being merged.
+paragraph is several lines.  Three consecutive lines form a window, or as many more as it takes to
+hold twelve words, so that lists and verse are compared by passages too and not by single words.
+Windows that occur more than once anywhere are found by hash; the first occurrence stays and the
+lines covered by later ones go, overlapping windows being merged.
 """
 
 from __future__ import annotations
@@ -17,12 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from chirpstream.llm.storage import Workspace
-from chirpstream.llm.text import BYTE_CODES, IS_SPACE, as_array, as_bytes, in_slices, run_hashes, span_hashes
+from chirpstream.llm.text import BYTE_CODES, IS_SPACE, as_array, as_bytes, in_slices, mix, powers, span_hashes
 
 WINDOW = 3
-#: Windows of fewer words are too common to be a passage: lists, headings, "Yes. No. Yes."
+#: Fewer words are too common to be a passage ("Yes. No. Yes."); windows grow until they hold so many.
 MIN_WORDS = 12
 
+_MULTIPLIER = 0x9E3779B97F4A7C15
+_INVERSE = np.uint64(pow(_MULTIPLIER, -1, 1 << 64))
+
 _SENTENCE_END = np.zeros(256, dtype=bool)
 _SENTENCE_END[[ord(c) for c in ".!?"]] = True
 
@@ -40,12 +44,49 @@ def line_starts(data: np.ndarray) -> np.ndarray:
     return starts[solid]
 
 
-def windows(data: np.ndarray, window: int = WINDOW, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first line number of each window; white space does not count."""
+def word_starts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word, and its size in half words.
+
+    In scripts without spaces between words every character stands for half a word.
+    """
+    solid = ~IS_SPACE[data]
+    first = solid.copy()
+    first[1:] &= ~solid[:-1]
+    if not len(data) or data.max() < 0xE0:
+        at = np.flatnonzero(first)
+        return at, np.full(len(at), 2)
+    pairs = data.astype(np.uint16) << 8
+    pairs[:-1] |= data[1:]
+    single = _UNSPACED[pairs]
+    # What follows such a character begins anew.
+    begins = (data & 0xC0) != 0x80
+    at = np.flatnonzero(begins & solid)
+    after = np.concatenate(([False], single[at][:-1]))
+    at = at[first[at] | single[at] | after]
+    return at, np.where(single[at], 1, 2)
+
+
+def _unspaced() -> np.ndarray:
+    """By their first two bytes: Thai, Lao, Burmese, Khmer, kana and Chinese characters."""
+    table = np.zeros(1 << 16, dtype=bool)
+    for low, high in (0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE9BF), (0xEFA4, 0xEFAB), (0xF0A0, 0xF0B3):
+        table[low : high + 1] = True
+    return table
+
+
+_UNSPACED = _unspaced()
+
+
+def windows(data: np.ndarray, window: int = WINDOW, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first line and end line (exclusive) of each window; white space does not count.
+
+    There is a shortest window from each line on and one up to each line, so the windows inside a
+    passage cover all its lines.
+    """
     starts = line_starts(data)
     solid = ~IS_SPACE[data]
     if len(starts) < window or not solid.any():
-        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
+        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
     counted = np.cumsum(solid)
     at = counted[starts] - solid[starts]
     if len(at) > 1 and at[1] == 0:  # leading white space only
@@ -53,30 +94,39 @@ def windows(data: np.ndarray, window: int = WINDOW, min_words: int = MIN_WORDS)
         offset = 1
     else:
         offset = 0
-    first_of_word = solid.copy()
-    first_of_word[1:] &= IS_SPACE[data[:-1]]
-    words = np.add.reduceat(first_of_word, starts, dtype=np.int64)
-    hashes = run_hashes(span_hashes(BYTE_CODES[data[solid]], at), window)
-    total = np.concatenate(([0], np.cumsum(words)))
-    long_enough = total[window:] - total[:-window] >= min_words
-    return hashes[long_enough], np.flatnonzero(long_enough) + offset
+    n = len(starts)
+    words, sizes = word_starts(data)
+    total = np.concatenate(([0], np.cumsum(sizes)))[np.searchsorted(words, np.append(starts, len(data)))]
+    line = np.arange(n)
+    until = np.maximum(line + window, np.searchsorted(total, total[:-1] + 2 * min_words))
+    end = line + 1
+    since = np.minimum(end - window, np.searchsorted(total, total[1:] - 2 * min_words, side="right") - 1)
+    more = (since >= 0) & (until[since] != end)
+    whole = until <= n
+    first, last = np.concatenate((line[whole], since[more])), np.concatenate((until[whole], end[more]))
+    # Sums of lines times powers of a number; dividing by the power of the first line makes them
+    # independent of where the window stands.
+    items = span_hashes(BYTE_CODES[data[solid]], at)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(items * powers(n))))
+    shift = np.full(n, _INVERSE)
+    shift[0] = 1
+    return mix((sums[last] - sums[first]) * np.multiply.accumulate(shift)[first]), first + offset, last + offset
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
         found = [windows(as_array(text)) for text in as_bytes(batch.column("text"))]
-        row = np.repeat(np.arange(batch.num_rows), [len(hashes) for hashes, _ in found])
+        row = np.repeat(np.arange(batch.num_rows), [len(hashes) for hashes, _, _ in found])
         ids = batch.select(["doc_id", "text_key"]).take(pa.array(row))
-        hashes = np.concatenate([h for h, _ in found]) if found else np.empty(0, np.uint64)
-        lines = np.concatenate([n for _, n in found]) if found else np.empty(0, np.int64)
+        hashes, first, last = (np.concatenate(parts) for parts in zip(*found, strict=True)) if found else windows(as_array(b""))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes.view(np.int64)), *ids.columns, pa.array(lines.astype(np.int32))],
-            names=["passage", "doc_id", "text_key", "line"],
+            [pa.array(hashes.view(np.int64)), *ids.columns, pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
+            names=["passage", "doc_id", "text_key", "line", "until"],
         )
 
 
 def _remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts without the lines that the windows starting at ``later`` cover."""
+    """The texts without the lines that the windows in ``later`` cover."""
     for batch in in_slices(batches):
         texts, removed = [], []
         for text, later in zip(batch.column("text").to_pylist(), batch.column("later").to_pylist(), strict=True):
@@ -87,8 +137,8 @@ def _remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = as_array(text.encode())
             bounds = np.append(line_starts(data), len(data))
             gone = np.zeros(len(bounds) - 1, dtype=bool)
-            for k in range(WINDOW):
-                gone[np.asarray(later) + k] = True
+            for window in later:
+                gone[window["line"] : window["until"]] = True
             raw = data.tobytes()
             texts.append(b"".join(raw[bounds[i] : bounds[i + 1]] for i in np.flatnonzero(~gone)).decode())
             removed.append(int(gone.sum()))
@@ -111,23 +161,23 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     spans = work.keep(
         keyed.select("doc_id", "text_key", "text").mapInArrow(
-            _window_rows, f"passage long, doc_id {id_type}, text_key long, line int"
+            _window_rows, f"passage long, doc_id {id_type}, text_key long, line int, until int"
         )
     )
     # Only hashes travel to find the repeated windows, and only occurrences of those go further.
     # The sides are written so that each join sees their sizes and can split a frequent window.
     repeated = work.keep(spans.groupBy("passage").count().where("count > 1").select("passage"))
     occurrences = work.keep(spans.join(repeated, "passage"))
-    place = F.struct("doc_id", "text_key", "line")
+    place = F.struct("doc_id", "text_key", "line", "until")
     first = work.keep(occurrences.groupBy("passage").agg(F.min(place).alias("first")))
     later = work.keep(
         occurrences.join(first, "passage")
         .where(
             ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key")))
-            | (F.col("line") > F.col("first.line"))
+            | (F.col("line") >= F.col("first.until"))  # what overlaps the first occurrence is part of it
         )
         .groupBy(F.col("doc_id").alias("later_id"), F.col("text_key").alias("later_key"))
-        .agg(F.collect_set("line").alias("later"))
+        .agg(F.collect_set(F.struct("line", "until")).alias("later"))
     )
     marked = keyed.join(
         later.hint("shuffle_hash"),

@@ -66,6 +66,17 @@ def test_repeated_passages_leave_their_first_occurrence(documents):
     )
 
 
+def test_repeated_passages_of_short_lines(documents):
+    rng = random.Random(4)
+    verse = "\n".join(prose(rng, 1) for _ in range(40)) + "\n"
+    # Made-up text in a script without spaces.
+    chinese = "\n".join("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(9)) for _ in range(5)) + "\n"
+    own, other = ("\n".join(prose(rng, 1) for _ in range(40)) + "\n" for _ in range(2))
+    docs = documents((1, verse), (2, own + verse), (3, chinese), (4, chinese + other), (5, verse), (6, "Yes.\nNo.\nYes.\n"), (7, "Yes.\nNo.\nYes.\n"))
+    result = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_passages(docs).collect()}
+    assert result == {1: verse, 2: own, 3: chinese, 4: other, 6: "Yes.\nNo.\nYes.\n", 7: "Yes.\nNo.\nYes.\n"}
+
+
 def jaccard_groups(texts: dict[int, str | None]) -> dict[int, int]:
     sets = {}
     for i, text in texts.items():
