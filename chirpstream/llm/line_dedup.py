@@ -1,10 +1,13 @@
 """Remove passages that occur more than once in a corpus.
 
-Texts are read as lines: stretches up to a line feed or the end of a sentence, so that a long
-paragraph is several lines.  Three consecutive lines form a window, or as many more as it takes to
+Texts are read as lines: stretches up to a line feed or the end of a sentence, and inside long
+sentences up to words chosen by their hash.  The same words are chosen in every copy of a passage,
+so any fifty repeated words hold at least three whole lines, wherever the passage begins.  Three consecutive lines form a window, or as many more as it takes to
 hold twelve words, so that lists and verse are compared by passages too and not by single words.
 Windows that occur more than once anywhere are found by hash; the first occurrence stays and the
-lines covered by later ones go, overlapping windows being merged.
+lines covered by later ones go, overlapping windows being merged.  Merged windows without three whole
+sentences or line-feed lines go only if they are longer than a usual sentence; of fifty repeated words
+enough lies in whole lines for that.
 """
 
 from __future__ import annotations
@@ -23,27 +26,63 @@ from chirpstream.llm.text import BYTE_CODES, IS_SPACE, as_array, as_bytes, in_sl
 WINDOW = 3
 #: Fewer words are too common to be a passage ("Yes. No. Yes."); windows grow until they hold so many.
 MIN_WORDS = 12
+#: At each end of a passage up to nine words can lie outside the lines that all its copies have.
+MIN_PHRASE_WORDS = 32
+#: In a sentence, a line begins at least every so many words; the steps add up to one less.
+MAX_LINE_WORDS = 5
+_STEPS = (1, 2, 1)
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = np.uint64(pow(_MULTIPLIER, -1, 1 << 64))
 
+_ONE_TEXT = np.zeros(1, dtype=np.int64)
 _SENTENCE_END = np.zeros(256, dtype=bool)
 _SENTENCE_END[[ord(c) for c in ".!?"]] = True
 
 
-def line_starts(data: np.ndarray) -> np.ndarray:
-    """Where each line begins; blank stretches belong to the line before them."""
+def sentence_starts(data: np.ndarray, texts: np.ndarray = _ONE_TEXT) -> np.ndarray:
+    """Where each sentence or line of the text begins; blank stretches belong to the one before them.
+
+    ``data`` may hold several texts, each followed by a line feed; ``texts`` says where they begin.
+    """
     if not len(data):
         return np.empty(0, dtype=np.int64)
     before, here = data[:-1], data[1:]
-    breaks = (before == 10) | (_SENTENCE_END[before] & IS_SPACE[here])
-    starts = np.concatenate(([0], np.flatnonzero(breaks) + 1))
-    # Number of non-space bytes in each line; lines without any join the previous one.
-    solid = np.add.reduceat(~IS_SPACE[data], starts, dtype=np.int64) > 0
-    solid[0] = True
+    begins = np.append(False, (before == 10) | (_SENTENCE_END[before] & IS_SPACE[here]))
+    begins[texts] = True
+    starts = np.flatnonzero(begins)
+    # Lines without a byte other than white space join the previous one.
+    solid = np.logical_or.reduceat(~IS_SPACE[data], starts)
+    solid[np.searchsorted(starts, texts)] = True
     return starts[solid]
 
 
+def line_starts(data: np.ndarray, texts: np.ndarray = _ONE_TEXT) -> np.ndarray:
+    """Where each line begins, including those inside sentences.
+
+    Of every five consecutive words of a sentence, the one with the smallest hash begins a line.
+    """
+    starts = sentence_starts(data, texts)
+    words, _ = word_starts(data)
+    if len(words) < MAX_LINE_WORDS:
+        return starts
+    solid = ~IS_SPACE[data]
+    rank = span_hashes(BYTE_CODES[data[solid]], (np.cumsum(solid) - 1)[words])
+    sentence = np.searchsorted(starts, words, side="right")
+    joined = sentence[1:] == sentence[:-1]
+    # With the next word, as frequent words alone would often tie.
+    rank[:-1] += np.where(joined, rank[1:] * powers(2)[1], np.uint64(0))
+    rank = mix(rank)
+    least = rank
+    for step in _STEPS:
+        least = np.minimum(least[:-step], least[step:])
+    reach = MAX_LINE_WORDS - 1
+    least = np.pad(np.where(sentence[reach:] == sentence[:-reach], least, np.uint64(0)), reach)
+    for step in _STEPS:
+        least = np.maximum(least[:-step], least[step:])
+    return np.union1d(starts, words[1:][(least == rank)[1:] & joined])
+
+
 def word_starts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First byte of each word, and its size in half words.
 
@@ -77,71 +116,91 @@ def _unspaced() -> np.ndarray:
 _UNSPACED = _unspaced()
 
 
-def windows(data: np.ndarray, window: int = WINDOW, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first line and end line (exclusive) of each window; white space does not count.
+def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, number of the text, first line and end line (exclusive) of each window.
 
-    There is a shortest window from each line on and one up to each line, so the windows inside a
-    passage cover all its lines.
+    White space does not count.  There is a shortest window from each line on and one up to each
+    line, so the windows inside a passage cover all its lines.
     """
-    starts = line_starts(data)
+    data = as_array(b"".join(text + b"\n" for text in texts))
+    begins = np.cumsum([0, *(len(text) + 1 for text in texts)])[:-1]
     solid = ~IS_SPACE[data]
-    if len(starts) < window or not solid.any():
-        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-    counted = np.cumsum(solid)
-    at = counted[starts] - solid[starts]
-    if len(at) > 1 and at[1] == 0:  # leading white space only
-        starts, at = starts[1:], at[1:]
-        offset = 1
-    else:
-        offset = 0
+    if not solid.any():
+        return np.empty(0, np.uint64), *np.empty((3, 0), np.int64)
+    starts = line_starts(data, begins)
+    text = np.searchsorted(begins, starts, side="right") - 1
+    number = np.arange(len(starts)) - np.searchsorted(starts, begins)[text]
+    # A text's first line may be blank.
+    full = np.logical_or.reduceat(solid, starts)
+    starts, text, number = starts[full], text[full], number[full]
     n = len(starts)
     words, sizes = word_starts(data)
     total = np.concatenate(([0], np.cumsum(sizes)))[np.searchsorted(words, np.append(starts, len(data)))]
     line = np.arange(n)
-    until = np.maximum(line + window, np.searchsorted(total, total[:-1] + 2 * min_words))
-    end = line + 1
-    since = np.minimum(end - window, np.searchsorted(total, total[1:] - 2 * min_words, side="right") - 1)
-    more = (since >= 0) & (until[since] != end)
+    until = np.maximum(line + WINDOW, np.searchsorted(total, total[:-1] + 2 * MIN_WORDS))
+    since = np.minimum(line + 1 - WINDOW, np.searchsorted(total, total[1:] - 2 * MIN_WORDS, side="right") - 1)
+    more = (since >= 0) & (until[np.maximum(since, 0)] != line + 1)
     whole = until <= n
-    first, last = np.concatenate((line[whole], since[more])), np.concatenate((until[whole], end[more]))
+    first, last = np.concatenate((line[whole], since[more])), np.concatenate((until[whole] - 1, line[more]))
+    inside = text[first] == text[last]
+    first, last = first[inside], last[inside]
     # Sums of lines times powers of a number; dividing by the power of the first line makes them
     # independent of where the window stands.
-    items = span_hashes(BYTE_CODES[data[solid]], at)
+    items = span_hashes(BYTE_CODES[data[solid]], (np.cumsum(solid) - solid)[starts])
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(items * powers(n))))
     shift = np.full(n, _INVERSE)
     shift[0] = 1
-    return mix((sums[last] - sums[first]) * np.multiply.accumulate(shift)[first]), first + offset, last + offset
+    hashes = mix((sums[last + 1] - sums[first]) * np.multiply.accumulate(shift)[first])
+    return hashes, text[first], number[first], number[last] + 1
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches):
-        found = [windows(as_array(text)) for text in as_bytes(batch.column("text"))]
-        row = np.repeat(np.arange(batch.num_rows), [len(hashes) for hashes, _, _ in found])
+    for batch in in_slices(batches, 1 << 20):
+        hashes, row, first, until = windows(as_bytes(batch.column("text")))
         ids = batch.select(["doc_id", "text_key"]).take(pa.array(row))
-        hashes, first, last = (np.concatenate(parts) for parts in zip(*found, strict=True)) if found else windows(as_array(b""))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes.view(np.int64)), *ids.columns, pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
+            [pa.array(hashes.view(np.int64)), *ids.columns, pa.array(first.astype(np.int32)), pa.array(until.astype(np.int32))],
             names=["passage", "doc_id", "text_key", "line", "until"],
         )
 
 
+def without_lines(text: bytes, first: np.ndarray, until: np.ndarray) -> tuple[bytes, int]:
+    """The text without the passages that the windows from ``first`` to ``until`` form, and how many lines went."""
+    data = as_array(text)
+    bounds = np.append(line_starts(data), len(data))
+    order = np.argsort(first)
+    first, until = first[order], np.maximum.accumulate(until[order])
+    apart = first[1:] >= until[:-1]
+    first, until = first[np.append(True, apart)], until[np.append(apart, True)]
+    words, sizes = word_starts(data)
+    size = np.concatenate(([0], np.cumsum(sizes)))[np.searchsorted(words, bounds)]
+    edges = np.isin(bounds, np.append(sentence_starts(data), len(data)))
+    before = np.concatenate(([0], np.cumsum(edges)))
+    whole = before[until + 1] - before[first] - 1
+    passage = (whole >= WINDOW) | (size[until] - size[first] >= 2 * MIN_PHRASE_WORDS)
+    kept, at = [], 0
+    for start, end in zip(bounds[first[passage]].tolist(), bounds[until[passage]].tolist(), strict=True):
+        # A sentence begins with the space before it; without that, the words around the gap would join.
+        space = end < len(data) and IS_SPACE[data[start]] and not IS_SPACE[data[end]]
+        kept.append(text[at : start + int(space)])
+        at = end
+    return b"".join([*kept, text[at:]]), int((until - first)[passage].sum())
+
+
 def _remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts without the lines that the windows in ``later`` cover."""
+    """The texts without the passages that the windows in ``later`` form."""
     for batch in in_slices(batches):
         texts, removed = [], []
-        for text, later in zip(batch.column("text").to_pylist(), batch.column("later").to_pylist(), strict=True):
-            if not later:
-                texts.append(text)
-                removed.append(0)
-                continue
-            data = as_array(text.encode())
-            bounds = np.append(line_starts(data), len(data))
-            gone = np.zeros(len(bounds) - 1, dtype=bool)
-            for window in later:
-                gone[window["line"] : window["until"]] = True
-            raw = data.tobytes()
-            texts.append(b"".join(raw[bounds[i] : bounds[i + 1]] for i in np.flatnonzero(~gone)).decode())
-            removed.append(int(gone.sum()))
+        later = batch.column("later")
+        bounds = later.offsets.to_numpy()
+        first, until = (later.values.field(k).to_numpy() for k in range(2))
+        for text, a, b in zip(batch.column("text").to_pylist(), bounds[:-1], bounds[1:], strict=True):
+            gone = 0
+            if a < b:
+                left, gone = without_lines(text.encode(), first[a:b], until[a:b])
+                text = left.decode()
+            texts.append(text)
+            removed.append(gone)
         kept = batch.drop_columns(["text", "later"])
         yield pa.RecordBatch.from_arrays(
             [*kept.columns, pa.array(texts, pa.string()), pa.array(removed, pa.int32())],

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,32 @@ def test_repeated_passages_of_short_lines(documents):
     assert result == {1: verse, 2: own, 3: chinese, 4: other, 6: "Yes.\nNo.\nYes.\n", 7: "Yes.\nNo.\nYes.\n"}
 
 
+def test_any_fifty_repeated_words_are_found():
+    rng = random.Random(6)
+    for stops in [0, 0.05, 0.2] * 100:
+        def words(n):
+            return "".join(w + (". " if rng.random() < stops else " ") for w in prose(rng, n).split())
+
+        passage = words(50)
+        texts = [(words(30) + passage + words(30)).encode() for _ in range(2)]
+        hashes, text, first, until = line_dedup.windows(texts)
+        common = np.isin(hashes, np.intersect1d(hashes[text == 0], hashes[text == 1])) & (text == 1)
+        left, lines = line_dedup.without_lines(texts[1], first[common], until[common])
+        assert lines and len(left.split()) <= 110 - 32
+
+
+def test_repeated_passage_inside_a_long_sentence(documents):
+    rng = random.Random(8)
+    passage, phrase = prose(rng, 53), prose(rng, 15)
+    texts = {i: f"{prose(rng, 40)} {phrase} {prose(rng, 40)} {passage} {prose(rng, 40)}" for i in range(2)}
+    result = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_passages(documents(*texts.items())).collect()}
+    assert result[0] == texts[0] and phrase in result[1]
+    before, after = texts[1].split(passage)
+    assert result[1].startswith(before) and result[1].endswith(after)
+    assert len(result[1].split()) <= len(texts[1].split()) - 32
+    assert set(result[1].split()) <= set(texts[1].split())
+
+
 def jaccard_groups(texts: dict[int, str | None]) -> dict[int, int]:
     sets = {}
     for i, text in texts.items():
