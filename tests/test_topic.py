@@ -198,6 +198,17 @@ def test_late_arrivals(spark, odd_dir, ps):
     assert_same_rows(rows_of(windows.late_arrivals(spark, odd_dir)), want)
 
 
+def test_leaderboard_of_a_last_day_without_posts(spark):
+    from datetime import datetime
+
+    from chirpstream.operators.windows import leaderboard_snapshots
+
+    evening, notice = datetime(2024, 5, 1, 23, 59, 50), datetime(2024, 5, 3, 0, 0, 10)
+    messages = spark.createDataFrame([(evening,), (notice,)], "arrived_at timestamp")
+    langs = spark.createDataFrame([(evening, "en"), (notice, None)], "arrived_at timestamp, lang string")
+    assert sorted(map(tuple, leaderboard_snapshots(messages, langs).collect())) == [(evening, 1, "en", 1), (notice, 1, "en", 1)]
+
+
 def test_batch_ranking_snapshots(spark, small_dir):
     msgs = expected.topic(small_dir)
     batches = sorted({expected.window_start(m["arrived_at"]) for m in msgs})
