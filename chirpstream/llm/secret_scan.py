@@ -48,9 +48,18 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
 
+#: A key up to its END line; without one, its header lines and all lines of base64 that follow.  Line
+#: feeds may be written as \\n.  Repetitions never give back, so long texts cost neither time nor stack.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+    r"|(?:\s*+(?:Proc-Type|DEK-Info):[^\r\n]*+)*+"
+    r"(?:(?:(?:\s|\\[nr])*+[A-Za-z0-9+/]{16,}+={0,2}+)++(?:(?:\s|\\[nr])++[A-Za-z0-9+/]{1,15}+(?:={1,2}+|(?=\s*+$|\x20*+[\r\n]|\\[nr])))?+)?+)"
+)
+
 RULES = (
     *BASE_RULES,
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("personal_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
 
@@ -243,7 +252,8 @@ def mask_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
     Null texts stay null.
     """
     rows, run = _with_candidates(docs, rules)
-    for rule in rules:
+    # Private keys first: other rules match parts of them, such as the BEGIN after "secret: ".
+    for rule in sorted(rules, key=lambda rule: rule.kind != "private_key"):
         between, found, kept = _matches(F.col("text"), rule)
         masked = F.zip_with(found, kept, lambda match, secret: F.when(secret, F.lit(f"<{rule.kind}>")).otherwise(match))
         pieces = F.zip_with(

@@ -49,6 +49,23 @@ def test_masking_keeps_columns_and_clean_texts(documents):
     assert {r["doc_id"]: (r["text"], r["n_chars"]) for r in masked.collect()} == {1: ("all <assign> good", 17), 2: ("a clean text", 12), 3: (None, 0)}
 
 
+def test_private_keys_are_masked_whole(documents):
+    # Made-up keys.
+    rng = random.Random(2)
+    lines = ["".join(rng.choice("ABCxyz019+/") for _ in range(64)) for _ in range(30)] + ["Qx9+Zw=="]
+    begin, end, body = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "\n".join(lines)
+    texts = [
+        f"a {begin}\n{body}\n{end}\nb", f"secret: {begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n{body}\n{end} b",
+        f"a {begin}\n{body}\nand more text", f'"{begin}\\n{"\\n".join(lines)}\\n{end}\\n"', f"the line {begin} opens a key", f"{begin}\n" + "\n".join(lines[:-1] * 3000),
+    ]
+    masked = {r["doc_id"]: r["text"] for r in secret_scan.mask_secrets(documents(*enumerate(texts))).collect()}
+    assert masked == dict(enumerate([
+        "a <private_key>\nb", "secret: <private_key> b", "a <private_key>\nand more text", '"<private_key>\\n"', "the line <private_key> opens a key", "<private_key>",
+    ]))
+    header = r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    assert set(secret_scan.trigram_query(secret_scan.PRIVATE_KEY)) == set(secret_scan.trigram_query(header))
+
+
 def test_trigram_queries_demand_what_matches_hold():
     assert secret_scan.trigram_query("[0-9a-f]{24,}") == []
     (clause,) = secret_scan.trigram_query("(abcd|bcde)x*")
