@@ -2,7 +2,7 @@
 
 Each text is described by two histograms, the classes of its characters and its share of each of
 the language's most common words.  References are the same histograms over all documents of the
-language.  A text whose Jensen-Shannon distance from its reference is large is not ordinary prose:
+language, if there are enough of them.  A text whose Jensen-Shannon distance from its reference is large is not ordinary prose:
 tables, boilerplate, shouting, symbols between words.  Short texts are not judged this way, as
 their histograms say little.
 """
@@ -27,9 +27,8 @@ MIN_JUDGED_WORDS = 80
 #: Distances (0 to 1) beyond which a text is rejected.
 MAX_CHARACTER_DISTANCE = 0.27
 MAX_WORD_DISTANCE = 0.52
-#: A language with a smaller share of all words is compared with the corpus as a whole, so there
-#: are at most a thousand references.
-MIN_LANGUAGE_SHARE = 0.001
+#: Fewer words do not tell what is usual in a language; its texts are then judged by the counts alone.
+MIN_LANGUAGE_WORDS = 10_000
 
 CLASSES = ("lower", "upper", "digit", "space", "sentence", "symbol", "beyond_ascii")
 _CLASS = np.full(256, CLASSES.index("symbol"), dtype=np.int64)
@@ -122,21 +121,17 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
-class References:
-    """The usual histograms of each language and of all documents together (``None``)."""
+def distances(characters: np.ndarray, words: np.ndarray, usual_characters: np.ndarray, common: np.ndarray, usual: np.ndarray) -> tuple[float, float]:
+    """Jensen-Shannon distances of a text's histograms from those of its language.
 
-    def __init__(self, characters: dict[str | None, np.ndarray], words: dict[str | None, tuple[np.ndarray, np.ndarray]]):
-        self.characters, self.words = characters, words
-
-    def distances(self, lang: str | None, characters: np.ndarray, words: np.ndarray) -> tuple[float, float]:
-        """Jensen-Shannon distances of a text's histograms from those of its language."""
-        if lang not in self.characters:
-            lang = None
-        common, usual = self.words[lang]
-        place = np.minimum(np.searchsorted(common, words), len(common) - 1)
-        hits = np.bincount(place[common[place] == words], minlength=len(common))
-        mine = np.append(hits, len(words) - hits.sum())
-        return jensen_shannon(characters, self.characters[lang]), jensen_shannon(mine, usual)
+    ``common`` are the sorted hashes of the language's most common words; ``usual`` has how often
+    each occurs, and at the end all other words.
+    """
+    words = words.view(np.int64)
+    place = np.minimum(np.searchsorted(common, words), len(common) - 1)
+    hits = np.bincount(place[common[place] == words], minlength=len(common))
+    mine = np.append(hits, len(words) - hits.sum())
+    return jensen_shannon(characters, usual_characters), jensen_shannon(mine, usual)
 
 
 def jensen_shannon(a: np.ndarray, b: np.ndarray) -> float:
@@ -148,34 +143,28 @@ def jensen_shannon(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.sqrt(max(sum(parts) / 2, 0.0)))
 
 
-def language_references(docs: DataFrame) -> References:
-    """Histograms over all documents, by ``lang``."""
+def language_references(docs: DataFrame) -> DataFrame:
+    """``(lang, characters, common, usual)``: the histograms of each language with enough words."""
     work = Workspace(docs, "language-profiles")
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
     counted = docs.select(lang.alias("lang"), "text").mapInArrow(_profile, "lang string, kind int, item long, n long")
-    profile = work.keep(counted.groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")))
-    total = profile.where("kind = 2").agg(F.sum("n")).first()[0] or 0
-    own = profile.where("kind = 2 AND lang IS NOT NULL").where(F.col("n") >= MIN_LANGUAGE_SHARE * total).select("lang", F.col("n").alias("words"))
-    pooled = profile.groupBy("kind", "item").agg(F.sum("n").alias("n")).select(F.lit(None).cast("string").alias("lang"), "kind", "item", "n")
-    # At most a thousand languages, so this side is always small.
-    histograms = profile.join(F.broadcast(own.select("lang")), "lang").unionByName(pooled)
-    ranked = histograms.selectExpr("*", "row_number() OVER (PARTITION BY lang, kind ORDER BY n DESC, item) AS place")
-    characters: dict[str | None, np.ndarray] = {}
-    common: dict[str | None, list[tuple[int, int]]] = {}
-    words: dict[str | None, int] = {}
-    for row in ranked.where(F.col("place") <= COMMON_WORDS).collect():
-        if row["kind"] == 0:
-            characters.setdefault(row["lang"], np.zeros(len(CLASSES)))[row["item"]] = row["n"]
-        elif row["kind"] == 1:
-            common.setdefault(row["lang"], []).append((row["item"], row["n"]))
-        else:
-            words[row["lang"]] = row["n"]
-    histogram = {}
-    for lang_name, found in common.items():
-        hashes = np.array([item for item, _ in found], dtype=np.int64).view(np.uint64)
-        order, n = np.argsort(hashes), np.array([n for _, n in found], dtype=np.float64)
-        histogram[lang_name] = hashes[order], np.append(n[order], words[lang_name] - n.sum())
-    return References(characters, histogram)
+    profile = work.keep(counted.where("lang IS NOT NULL").groupBy("lang", "kind", "item").agg(F.sum("n").alias("n")))
+    own = profile.where("kind = 2").where(F.col("n") >= MIN_LANGUAGE_WORDS).select("lang", F.col("n").alias("words"))
+    # Ranked before the join, so that each task passes on its most common words only.
+    ranked = profile.where("kind < 2").selectExpr("*", "row_number() OVER (PARTITION BY lang, kind ORDER BY n DESC, item) AS place")
+    histograms = (
+        ranked.where(F.col("place") <= COMMON_WORDS)
+        .join(own, "lang")
+        .groupBy("lang", "words")
+        .agg(*(F.sort_array(F.collect_list(F.when(F.col("kind") == k, F.struct("item", "n")))).alias(f"kind_{k}") for k in range(2)))
+        .selectExpr(
+            "lang",
+            "kind_0.n AS characters",
+            "kind_1.item AS common",
+            "array_append(kind_1.n, words - aggregate(kind_1.n, 0L, (a, b) -> a + b)) AS usual",
+        )
+    )
+    return work.keep(histograms)
 
 
 RESULT = (
@@ -184,23 +173,27 @@ RESULT = (
 )
 
 
-def judge(docs: DataFrame, references: References) -> DataFrame:
+def judge(docs: DataFrame, references: DataFrame) -> DataFrame:
     """``doc_id``, the counts, the distances and whether the document is kept.
 
     A document fails outright with fewer than 50 words or with more than half of its words in
-    repeated windows.  Distances are null for texts too short to judge.  A null text is empty.
+    repeated windows.  Distances are null for texts too short to judge and for those whose language has
+no reference or is not known.  A null text is empty.
     """
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             rows = []
-            for name, text in zip(batch.column("lang").to_pylist(), as_bytes(batch.column("text")), strict=True):
+            usual = [batch.column(name) for name in ("characters", "common", "usual")]
+            bounds = [column.offsets.to_numpy() for column in usual]
+            values = [column.values.to_numpy() for column in usual]
+            for k, text in enumerate(as_bytes(batch.column("text"))):
                 row, words = counts(text)
                 failed = row["n_words"] < MIN_WORDS or 100 * row["n_repeat_words"] > 50 * row["n_words"]
                 near = (None, None)
-                if row["n_words"] >= MIN_JUDGED_WORDS:
-                    near = references.distances(name, _characters(as_array(text)), words)
+                if row["n_words"] >= MIN_JUDGED_WORDS and usual[0][k].is_valid:
+                    near = distances(_characters(as_array(text)), words, *(v[b[k] : b[k + 1]] for v, b in zip(values, bounds, strict=True)))
                 ordinary = near[0] is None or (near[0] <= MAX_CHARACTER_DISTANCE and near[1] <= MAX_WORD_DISTANCE)
                 rows.append((*row.values(), failed, *near, not failed and ordinary))
             names = [part.split()[0] for part in RESULT.split(", ")]
@@ -211,4 +204,5 @@ def judge(docs: DataFrame, references: References) -> DataFrame:
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", lang.alias("lang"), "text").mapInArrow(describe, f"doc_id {kind}, {RESULT}")
+    described = docs.select("doc_id", lang.alias("lang"), "text").join(references, "lang", "left")
+    return described.select("doc_id", "text", *references.drop("lang").columns).mapInArrow(describe, f"doc_id {kind}, {RESULT}")

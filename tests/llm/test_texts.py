@@ -191,6 +191,23 @@ def test_quality_counts_and_verdicts(documents):
     assert (found[101]["n_words"], found[101]["n_repeat_words"], found[103]["n_words"]) == (180, 180, 0)
 
 
+def test_rare_languages_are_not_held_against_the_others(documents):
+    rng = random.Random(10)
+
+    def russian(words):  # made-up words
+        return " ".join("".join(chr(rng.randrange(0x430, 0x450)) for _ in range(6)) for _ in range(words))
+
+    # The rare language has less than a thousandth of all words.
+    usual = [(i, ". ".join(prose(rng, 12) for _ in range(300))) for i in range(60)]
+    docs = documents(*usual, (100, russian(120)), (101, russian(120)), (102, russian(20)), (103, "%| " + "%%|| ## 12 " * 20 + prose(rng, 90)))
+    lang = F.when(F.col("doc_id") == 101, None).when(F.col("doc_id").isin(100, 102), "ru").otherwise("en")
+    docs = docs.withColumn("lang", lang)
+    found = {r["doc_id"]: r for r in quality.judge(docs, quality.language_references(docs)).collect()}
+    assert [found[i]["kept"] for i in range(100, 104)] == [True, True, False, False]
+    assert found[100]["character_distance"] is None and found[103]["character_distance"] > quality.MAX_CHARACTER_DISTANCE
+    assert all(found[i]["kept"] and found[i]["character_distance"] is not None for i, _ in usual)
+
+
 def test_empty_tables(documents, spark):
     docs = documents((1, "a")).where("doc_id > 1")
     assert line_dedup.without_repeated_passages(docs).collect() == []
