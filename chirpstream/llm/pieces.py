@@ -42,7 +42,7 @@ _STARTS[_LETTER, _MARK] = _STARTS[_MARK, _LETTER] = True
 _STARTS = _STARTS.ravel()
 
 # White space beyond ASCII; texts that hold it are encoded whole.
-_WIDE_BYTES = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 
 
 def tokenizer_file(name: str) -> str:
@@ -103,7 +103,7 @@ class PieceEncoder:
         whole = [
             i
             for i, text in enumerate(texts)
-            if (not text.isascii() and _WIDE_BYTES.search(text)) or any(special in text for special in self.specials)
+            if (not text.isascii() and WIDE_SPACE.search(text)) or any(special in text for special in self.specials)
         ]
         out: list[np.ndarray | None] = [None] * len(texts)
         for i in whole:

@@ -16,7 +16,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpstream.llm import bpe, fingerprints, line_dedup, near_duplicates, packing, quality, secret_scan, token_files, toxicity, warc
+from chirpstream.llm import (
+    alignment,
+    bpe,
+    fingerprints,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    repetition,
+    secret_scan,
+    token_files,
+    toxicity,
+    warc,
+)
 from chirpstream.llm.pieces import tokenizer_file
 from chirpstream.llm.text import as_bytes, in_slices
 from chirpstream.session import new_run_dir
@@ -180,3 +194,44 @@ def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_files.write_token_files(documents(spark, tables_dir), folder, tokenizer_file("word_bpe_49k.json"))
     stored = token_files.read_token_files(spark, folder)
     return with_checksums(stored.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), "ids"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words the mix takes of each document, next to its source's size and target."""
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("words")
+    mixed = mixing.mix_sources(documents(spark, tables_dir).select("doc_id", "source", words), F.col("words"))
+    return mixed.select("original.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer correspond in each document."""
+    return alignment.align_tokens(
+        documents(spark, tables_dir),
+        tokenizer_file("byte_bpe_50k.json"),
+        tokenizer_file("piece_bpe_32k.model"),
+        render=lambda groups: hashlib.sha256(groups).hexdigest(),
+    ).withColumnRenamed("groups", "groups_sha256")
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Periodic runs of each document: their number and hash, the one repeated most, and the hash of the collapsed text.
+
+    The run repeated most has the greatest length for its period; of equal ones the first, then the
+    one with the shortest period.  Documents without runs have nulls there.
+    """
+
+    def order(a, b):
+        more = a["length"] * b["period"] - b["length"] * a["period"]
+        later = F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"])
+        return F.signum(F.when(more != 0, -more).otherwise(later)).cast("int")
+
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    described = repetition.periodic_runs(docs).withColumn("most", F.get(F.array_sort("runs", order), F.lit(0)))
+    return described.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.*",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", F.transform(lines, lambda line: F.concat(line, F.lit("\n")))), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
