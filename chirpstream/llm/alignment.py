@@ -12,23 +12,25 @@ block sends its distinct pairs of ids to be counted over the corpus and gets the
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from chirpstream.llm.pieces import WIDE_SPACE, byte_alphabet
+from chirpstream.llm.pieces import BYTE_LEVEL_SPLIT, WIDE_SPACE, byte_level_vocabulary
 from chirpstream.llm.storage import Workspace
 from chirpstream.llm.text import BYTE_CODES, as_array, as_bytes, in_slices, span_hashes
 
 #: Bytes of text that a block holds, unless a single text is longer.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
+
+#: Bytes of text hashed at once.
+HASH_BYTES = 1 << 20
 
 #: A pair of ids as one number: the first id times this, plus the second.
 PAIR = 1 << 32
@@ -46,6 +48,12 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
+def distinct_of(values: np.ndarray) -> np.ndarray:
+    """The distinct values, sorted; for integers faster than the general way."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def coalesce(a_lengths: np.ndarray, b_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Align two sequences of tokens, given by their lengths, that cover the same bytes.
 
@@ -72,14 +80,21 @@ class Aligner:
 
     def __init__(self, byte_level: str, pieces: str, capacity: int = 200_000, max_bytes: int = 16 << 20):
         from sentencepiece import SentencePieceProcessor
-
-        self.a, self.b = Tokenizer.from_file(byte_level), SentencePieceProcessor(model_file=pieces)
-        self.a.no_padding()
-        self.a.no_truncation()
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
-        alphabet = byte_alphabet()
-        self.a_bytes = {i: bytes(alphabet.get(c, 0) for c in token) for token, i in self.a.get_vocab(with_added_tokens=False).items()}
-        self.b_bytes = [self._piece_bytes(i) for i in range(self.b.get_piece_size())]
+        from tiktoken import Encoding
+
+        vocabulary, _, _ = byte_level_vocabulary(byte_level)
+        # Without special tokens, their strings in a text are ordinary text.
+        self.a = Encoding("a", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=vocabulary, special_tokens={})
+        self.b = SentencePieceProcessor(model_file=pieces)
+        a_bytes = dict(zip(vocabulary.values(), vocabulary, strict=True))
+        #: The bytes of each token; the ids of side B follow those of side A.
+        self.tokens = [a_bytes.get(i, b"") for i in range(max(a_bytes) + 1)]
+        self.b_from = len(self.tokens)
+        self.tokens += [self._piece_bytes(i) for i in range(self.b.get_piece_size())]
+        self.sizes = np.array([len(token) for token in self.tokens], dtype=np.int64)
+        ids = [b"%d" % (i if i < self.b_from else i - self.b_from) for i in range(len(self.tokens))]
+        #: Each id followed by a comma, then each id followed by what ends its side of a group.
+        self.names = [i + b"," for i in ids] + [i + (b"|" if k < self.b_from else b";") for k, i in enumerate(ids)]
         self.capacity, self.max_bytes = capacity, max_bytes
         self._reset()
 
@@ -96,37 +111,43 @@ class Aligner:
         self.first = np.zeros(0, dtype=np.int64)
         self.pairs = np.zeros(0, dtype=np.int64)
 
+    def _exact(self, ids: np.ndarray, bounds: np.ndarray, chunks: list[bytes]) -> np.ndarray:
+        """Whether the tokens of each chunk give its bytes."""
+        tokens = list(map(self.tokens.__getitem__, ids.tolist()))
+        same = sums(self.sizes[ids], bounds) == np.fromiter(map(len, chunks), np.int64, len(chunks))
+        if same.all() and b"".join(tokens) == b"".join(chunks):
+            return same
+        edges = bounds.tolist()
+        return np.array([b"".join(tokens[i:j]) == chunk for i, j, chunk in zip(edges[:-1], edges[1:], chunks, strict=True)])
+
     def _learn(self, keys: list[int], chunks: list[bytes]) -> None:
         texts = [chunk.decode() for chunk in chunks]
-        a = [found.ids for found in self.a.encode_batch_fast(texts, add_special_tokens=False)]
-        b = self.b.encode([text[1:] for text in texts], num_threads=1)  # it adds the space
-        exact = []
-        for k, chunk in enumerate(chunks):
-            exact.append(b"".join(map(self.a_bytes.__getitem__, a[k])) == chunk == b"".join(map(self.b_bytes.__getitem__, b[k])))
-            if not exact[-1]:
-                a[k], b[k] = [], []
-        a_ids, b_ids = (np.array([i for ids in side for i in ids], dtype=np.int64) for side in (a, b))
-        a_size = np.array([len(self.a_bytes[i]) for i in a_ids.tolist()], dtype=np.int64)
-        b_size = np.array([len(self.b_bytes[i]) for i in b_ids.tolist()], dtype=np.int64)
-        a_groups, b_groups, a_linked, b_linked = coalesce(a_size, b_size)
-        n_a, n_b = (np.array([len(ids) for ids in side], dtype=np.int64) for side in (a, b))
+        # Side B adds the space with which each chunk begins.
+        encoded = [*map(self.a.encode_ordinary, texts)], self.b.encode([text[1:] for text in texts], num_threads=1)
+        counts = [np.fromiter(map(len, ids), np.int64, len(ids)) for ids in encoded]
+        flat = [np.fromiter(chain.from_iterable(ids), np.int64, int(n.sum())) for ids, n in zip(encoded, counts, strict=True)]
+        flat[1] += self.b_from
+        exact = np.ones(len(chunks), dtype=bool)
+        for ids, n in zip(flat, counts, strict=True):
+            exact &= self._exact(ids, np.concatenate(([0], np.cumsum(n))), chunks)
+        (a_ids, b_ids) = (ids[np.repeat(exact, n)] for ids, n in zip(flat, counts, strict=True))
+        n_a, n_b = (np.where(exact, n, 0) for n in counts)
+        a_groups, b_groups, a_linked, b_linked = coalesce(self.sizes[a_ids], self.sizes[b_ids])
         groups = int(a_groups[-1]) + 1 if len(a_groups) else 0
-        sides = []
-        for ids, of in ((a_ids, a_groups), (b_ids, b_groups)):
-            bounds, text = np.searchsorted(of, np.arange(groups + 1)).tolist(), list(map(str, ids.tolist()))
-            sides.append([",".join(text[i:j]) for i, j in zip(bounds[:-1], bounds[1:], strict=True)])
-        named = [f"{x}|{y}" for x, y in zip(*sides, strict=True)]
         a_bounds = np.concatenate(([0], np.cumsum(n_a)))
         group_bounds = np.append(a_groups, groups)[a_bounds]  # a chunk's first token begins a group
         link_bounds = np.searchsorted(a_linked, a_bounds)
-        edges = group_bounds.tolist()
-        self.labels += [";".join(named[i:j]).encode() for i, j in zip(edges[:-1], edges[1:], strict=True)]
+        # Ids by group, side A first; the last of each side ends it.
+        side = np.concatenate((2 * a_groups, 2 * b_groups + 1))
+        order = np.argsort(side, kind="stable")
+        closes = np.append(np.diff(side[order]) != 0, True)[: len(order)]
+        names = list(map(self.names.__getitem__, (np.concatenate((a_ids, b_ids))[order] + closes * len(self.tokens)).tolist()))
+        edges = np.concatenate(([0], np.cumsum(n_a + n_b))).tolist()
+        self.labels += [b"".join(names[i:j]) for i, j in zip(edges[:-1], edges[1:], strict=True)]
         self.known.update(zip(keys, range(len(self.known), len(self.known) + len(keys)), strict=True))
-        self.counts = np.concatenate(
-            (self.counts, np.stack((n_a, n_b, np.diff(group_bounds), np.diff(link_bounds), np.array(exact, np.int64)), axis=1))
-        )
+        self.counts = np.concatenate((self.counts, np.stack((n_a, n_b, np.diff(group_bounds), np.diff(link_bounds), exact), axis=1)))
         self.first = np.concatenate((self.first, len(self.pairs) + link_bounds[:-1]))
-        self.pairs = np.concatenate((self.pairs, a_ids[a_linked] * PAIR + b_ids[b_linked]))
+        self.pairs = np.concatenate((self.pairs, a_ids[a_linked] * PAIR + b_ids[b_linked] - self.b_from))
         self.held += sum(map(len, chunks))
 
     def chunks(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -144,23 +165,31 @@ class Aligner:
         cut[begins] = True
         cut = cut[:-1]
         starts = np.flatnonzero(cut)
-        hashes = span_hashes(BYTE_CODES[data], starts)
-        distinct, at, which = np.unique(hashes, return_index=True, return_inverse=True)
-        keys = distinct.tolist()
+        ends = np.append(starts[1:], len(data))
         if len(self.known) > self.capacity or self.held > self.max_bytes:
             self._reset()
+        numbers = np.empty(len(starts), dtype=np.int64)
+        # Hashing takes many bytes for each byte of text.
+        parts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), HASH_BYTES)), len(starts)))
+        for i, j in zip(parts[:-1].tolist(), parts[1:].tolist(), strict=True):
+            numbers[i:j] = self._numbers(joined, starts[i:j], ends[i:j])
+        return numbers, np.searchsorted(starts, begins)
+
+    def _numbers(self, joined: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The chunks between ``starts`` and ``ends`` as numbers in this memory."""
+        codes = BYTE_CODES[as_array(joined)[starts[0] : ends[-1]]]
+        distinct, at, which = np.unique(span_hashes(codes, starts - starts[0]), return_index=True, return_inverse=True)
+        keys = distinct.tolist()
         new = [k for k, key in enumerate(keys) if key not in self.known]
-        ends = np.append(starts[1:], len(data))
         if new:
             spans = zip(starts[at[new]].tolist(), ends[at[new]].tolist(), strict=True)
             self._learn([keys[k] for k in new], [joined[i:j] for i, j in spans])
-        return np.array([self.known[key] for key in keys], dtype=np.int64)[which], np.searchsorted(starts, begins)
+        return np.array([self.known[key] for key in keys], dtype=np.int64)[which]
 
 
 @lru_cache(maxsize=1)
 def aligner(byte_level: str, pieces: str) -> Aligner:
     """One aligner is kept for the next task of the same Python worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs as many tasks as there are cores
     return Aligner(byte_level, pieces)
 
 
@@ -184,16 +213,16 @@ def _describe_block(found: Aligner, texts: list[bytes], render: Callable[[bytes]
     edges = bounds.tolist()
     labels = [found.labels[k] for k in distinct.tolist()]
     order = local.tolist()
-    groups = [render(b";".join([labels[k] for k in order[i:j]])) if i < j else "" for i, j in zip(edges[:-1], edges[1:], strict=True)]
+    groups = [render(b"".join([labels[k] for k in order[i:j]])[:-1]) if i < j else "" for i, j in zip(edges[:-1], edges[1:], strict=True)]
     n_links = found.counts[distinct, 3]
     pairs, chunk_pairs = np.unique(found.pairs[expand(found.first[distinct], n_links)], return_inverse=True)
     chunk_bounds = np.concatenate(([0], np.cumsum(n_links)))
     # Documents that hold a pair: each chunk of a document once, then each pair once.
     document = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    held = np.unique(document * max(len(distinct), 1) + local)
+    held = distinct_of(document * max(len(distinct), 1) + local)
     document, chunk = np.divmod(held, max(len(distinct), 1))
     held = np.repeat(document, n_links[chunk]) * max(len(pairs), 1) + chunk_pairs[expand(chunk_bounds[chunk], n_links[chunk])]
-    holders = np.bincount(np.unique(held) % max(len(pairs), 1), minlength=len(pairs))
+    holders = np.bincount(distinct_of(held) % max(len(pairs), 1), minlength=len(pairs))
     chunk_lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(local, pa.int32()))
     documents = [*(pa.array(sums(counts[:, k], bounds)) for k in range(4)), pa.array(groups, pa.string()), chunk_lists]
     return documents, [pairs, holders, chunk_bounds, chunk_pairs]

@@ -69,7 +69,7 @@ def expected(rows, sides):
     )
 
 
-@pytest.mark.parametrize("block_bytes", [16 << 20, 1000])
+@pytest.mark.parametrize("block_bytes", [4 << 20, 1000])
 def test_alignment_equals_that_of_single_texts(documents, sides, monkeypatch, block_bytes):
     monkeypatch.setattr(alignment, "BLOCK_BYTES", block_bytes)
     rows = [*enumerate(TEXTS * 2), (3, TEXTS[3]), (500, None), (501, ""), (None, "no id")]
@@ -96,4 +96,4 @@ def test_memory_starts_afresh(sides):
     small = alignment.Aligner(tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), capacity=3)
     for text in TEXTS[:6]:
         chunks, _ = small.chunks([text.encode()])
-        assert b";".join(small.labels[k] for k in chunks).decode() == align(text, *sides)[2]
+        assert b"".join(small.labels[k] for k in chunks).decode()[:-1] == align(text, *sides)[2]
