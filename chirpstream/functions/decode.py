@@ -107,12 +107,19 @@ END
 """
 
 
+# The number as written in the message: the first field of that name, on any level, with its value.
+_LANG_NUMBER_SQL = r"""
+get(filter(regexp_extract_all(_text, '"lang"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1),
+           n -> try_cast(n AS DOUBLE) = variant_get(_doc, '$.lang', 'double')), 0)
+"""
+
 # A JSON string, or the JSON text of a number or boolean.
 _LANG_SQL = f"""
 CASE
   WHEN {_type_of('$.lang')} = 'STRING' THEN variant_get(_doc, '$.lang', 'string')
   WHEN {_type_of('$.lang')} IN ('BIGINT', 'DOUBLE', 'FLOAT', 'BOOLEAN')
-    OR startswith({_type_of('$.lang')}, 'DECIMAL') THEN from_json(_text, 'lang STRING').lang
+    OR startswith({_type_of('$.lang')}, 'DECIMAL')
+    THEN coalesce(CASE WHEN {_type_of('$.lang')} <> 'BOOLEAN' THEN {_LANG_NUMBER_SQL} END, from_json(_text, 'lang STRING').lang)
 END
 """
 

@@ -19,9 +19,10 @@ from chirpstream.plans.keywords import PHRASE_MATCH_CTES
 from chirpstream.plans.topic import TOPIC_REFERENCE_CTES
 from chirpstream.session import new_run_dir
 from chirpstream.sources import tables
+from chirpstream.sources.folders import make_folder
 from chirpstream.sources.topic import publish, read_published, read_topic_stream, topic_values_as_text
 from chirpstream.streaming.collector import CollectorWriter, archivable, archive_line
-from chirpstream.streaming.history import COUNT_TABLES, TREND_TABLE, stream_id_for
+from chirpstream.streaming.history import COUNT_TABLES, TREND_TABLE, HistoryWriter, stream_id_for
 from chirpstream.streaming.landing import POST_TABLE_SCHEMA, LandingWriter
 from chirpstream.streaming.minute_counts import (
     minute_count_writer,
@@ -35,10 +36,10 @@ from chirpstream.streaming.reports import ReportPublisher
 LANDED_BYTES_PER_TRIGGER = 16 << 30
 
 
-def _topic_stream(spark: SparkSession, tables_dir: str, topic: str = "posts") -> DataFrame:
+def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic_stream(
         spark,
-        topic=topic,
+        topic=None,
         landed_path=tables.table_path(tables_dir, "post_messages"),
         max_bytes_per_trigger=LANDED_BYTES_PER_TRIGGER,
     )
@@ -51,72 +52,48 @@ def _run(writer) -> None:
         raise query.exception()
 
 
-def _history_run(spark: SparkSession, tables_dir: str, with_reports: bool = False, prior: bool = False) -> StreamPostAnalytics:
-    """Run the main stream job over the landed topic until it is consumed.
-
-    ``prior`` passes the stored tables of earlier runs as the history before
-    the first batch; ``with_reports`` refreshes the report datasets after
-    every batch.  Returns the finished job, whose writer reads its tables.
-    """
-    run = new_run_dir(spark, "post-analytics")
-    prior_frames = {}
-    if prior:
-        prior_frames = {
-            d: tables.read_table(spark, tables_dir, t) for d, (t, _) in tables.HISTORY_TABLES.items()
-        }
-        prior_frames["trend"] = tables.trend_rows(spark, tables_dir)
-    config = PipelineConfig(
-        history_root=f"{run}/history",
-        checkpoint=f"{run}/checkpoint",
-        reports_root=f"{run}/reports" if with_reports else None,
-        landed_topic=tables.table_path(tables_dir, "post_messages"),
-        max_bytes_per_trigger=LANDED_BYTES_PER_TRIGGER,
-        available_now=True,
-        prior=prior_frames,
-        catalog_prefix=None,
-    )
-    job_ = StreamPostAnalytics(spark, config)
-    query = job_.start()
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
-    return job_
+def _stored_batches(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """One history table after the topic is streamed into it."""
+    run = new_run_dir(spark, "history")
+    checkpoint = f"{run}/checkpoint"
+    writer = HistoryWriter(root=f"{run}/history", stream_id=stream_id_for(checkpoint), tables=(table,))
+    _run(_topic_stream(spark, tables_dir).writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint))
+    return writer.read(spark, table)
 
 
-def _batch_counts(job_: StreamPostAnalytics, spark: SparkSession, dimension: str) -> DataFrame:
+def _batch_counts(spark: SparkSession, tables_dir: str, dimension: str) -> DataFrame:
     """One row per 10-second window and key of a count table.
 
     A window that a trigger cut in two has a row in each micro-batch's
     partition; they are added up here.
     """
     table, key = COUNT_TABLES[dimension]
-    rows = job_.writer.read(spark, table)
+    rows = _stored_batches(spark, tables_dir, table)
     return rows.groupBy("batch_time", key).agg(F.sum("count").cast("bigint").alias("count"))
 
 
 @job
 def lang_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language history after the topic is streamed in 10-second batches."""
-    return _batch_counts(_history_run(spark, tables_dir), spark, "lang")
+    return _batch_counts(spark, tables_dir, "lang")
 
 
 @job
 def hashtag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """English ASCII hashtag history after the topic is streamed in 10-second batches."""
-    return _batch_counts(_history_run(spark, tables_dir), spark, "hashtags")
+    return _batch_counts(spark, tables_dir, "hashtags")
 
 
 @job
 def source_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client history after the topic is streamed in 10-second batches."""
-    return _batch_counts(_history_run(spark, tables_dir), spark, "source")
+    return _batch_counts(spark, tables_dir, "source")
 
 
 @job
 def trend_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trend rows (tag occurrences with their minute) after the topic is streamed."""
-    run = _history_run(spark, tables_dir)
-    return run.writer.read(spark, TREND_TABLE).select("batch_time", "minutes", "minute_ts", "hashtags")
+    return _stored_batches(spark, tables_dir, TREND_TABLE).select("batch_time", "minutes", "minute_ts", "hashtags")
 
 
 @job
@@ -126,8 +103,22 @@ def stream_post_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns this run's totals per dimension and key; the reports it
     refreshed after every batch are catalog tables ``posts_report_*``.
     """
-    run = _history_run(spark, tables_dir, with_reports=True, prior=True)
-    return run.new_counts(spark)
+    run = new_run_dir(spark, "post-analytics")
+    prior = {d: tables.read_table(spark, tables_dir, t) for d, (t, _) in tables.HISTORY_TABLES.items()}
+    config = PipelineConfig(
+        history_root=f"{run}/history",
+        checkpoint=f"{run}/checkpoint",
+        reports_root=f"{run}/reports",
+        topic=None,
+        landed_topic=tables.table_path(tables_dir, "post_messages"),
+        max_bytes_per_trigger=LANDED_BYTES_PER_TRIGGER,
+        available_now=True,
+        prior=prior | {"trend": tables.trend_rows(spark, tables_dir)},
+        catalog_prefix=None,
+    )
+    job_ = StreamPostAnalytics(spark, config)
+    job_.start().awaitTermination()
+    return job_.new_counts(spark)
 
 
 @job
@@ -137,7 +128,7 @@ def land_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint = f"{run}/checkpoint"
     writer = LandingWriter(f"{run}/posts", f"{run}/rejects", stream_id_for(checkpoint))
     _run(_topic_stream(spark, tables_dir).writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint))
-    landed = spark.read.schema(POST_TABLE_SCHEMA).parquet(f"{run}/posts")
+    landed = spark.read.schema(POST_TABLE_SCHEMA).parquet(make_folder(spark, f"{run}/posts"))
     return landed.select(
         "kafka_partition", "kafka_offset", "arrived_at", "id", "text", "lang", "source", "created_at", "hashtags"
     )
@@ -169,12 +160,17 @@ def kafka_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def kafka_publish(spark: SparkSession, tables_dir: str, topic: str = "posts_out") -> DataFrame:
-    """Every message value sent unkeyed to ``topic``, read back."""
+    """Every message value sent unkeyed to ``topic``, read back.
+
+    Each record names the partition and offset it was read from, so that readers of a broker can
+    leave out what a restart sent again.
+    """
     run = new_run_dir(spark, "publish")
     landed = f"{run}/topics"
 
     def send(batch_df: DataFrame, batch_id: int) -> None:
-        publish(batch_df, topic, landed_root=landed, batch_id=batch_id)
+        origin = F.concat_ws(":", "topic", "kafka_partition", "kafka_offset")
+        publish(batch_df.withColumn("origin", origin), topic, batch_id, landed_root=landed)
 
     _run(
         _topic_stream(spark, tables_dir)
@@ -218,7 +214,7 @@ def collect_tracked_posts(spark: SparkSession, tables_dir: str, topic: str = "po
     _run(_topic_stream(spark, tables_dir).writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint))
     kept = spark.read.schema(
         "kafka_partition INT, kafka_offset BIGINT, value BINARY, stream_id STRING, batch_id BIGINT"
-    ).parquet(f"{run}/kept")
+    ).parquet(make_folder(spark, f"{run}/kept"))
     return kept.select("kafka_partition", "kafka_offset", "value")
 
 

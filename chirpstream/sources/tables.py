@@ -15,6 +15,7 @@ A tables folder holds one Parquet dataset per table, named ``<table>.parquet``:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Key column of each batch-count history table, by dimension name.
 HISTORY_TABLES = {
@@ -36,16 +37,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread the rows of a scan that is a single split over all cores.
+    """Spread the rows of a scan over all cores if fewer tasks than that would read them.
 
-    Decoding a message costs far more than reading it, and one large row
-    group is read by one task.  A split holds at most
-    ``spark.sql.files.maxPartitionBytes``, so that much is shuffled at most;
-    any larger input is left as it is.
+    Decoding a message costs far more than reading it.  A row group is read by one task, whatever
+    the number of splits its file is cut into, so where there are not many splits the tasks that
+    get rows are counted, which reads file footers only.  A scan with rows for every core is left as
+    it is, so at most a few splits for each core are ever shuffled.
     """
-    if df.rdd.getNumPartitions() == 1:
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    if splits >= cores and (splits > 4 * cores or df.select(F.spark_partition_id()).distinct().count() >= cores):
+        return df
+    return df.repartition(cores)
 
 
 def post_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ class CollectorWriter:
         kept = keyword.keyword_filter(posts, self.phrases, self.keys, carry=["value"]).persist()
         try:
             write_batch_partition(kept, self.kept_path, self.stream_id, batch_id)
-            publish(kept, self.topic, servers=self.servers, landed_root=self.landed_root, batch_id=batch_id)
+            sent = kept.withColumn("origin", F.concat_ws(":", F.lit(self.stream_id), *self.keys))
+            publish(sent, self.topic, batch_id, servers=self.servers, landed_root=self.landed_root)
             lines = kept.select(archive_line(F.col("value")).alias("value"))
             (
                 lines.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

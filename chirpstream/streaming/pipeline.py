@@ -4,11 +4,9 @@ One Structured Streaming query reads the posts topic in fixed-interval
 micro-batches.  ``foreachBatch`` decodes each batch once, appends the
 language, hashtag, trend and client history (replacing the batch's own
 partitions, so a replayed batch is not counted twice), quarantines
-undecodable messages, folds the batch into running totals and a trend cube
-(``streaming.report_state``), and rewrites the four reports from them.  The
-history before the run (the tables of earlier runs given as ``prior`` plus
-every run under ``history_root``) is read once, by the run's first batch.  Progress is checkpointed, so a restarted job resumes
-after the last committed batch.
+undecodable messages, and rewrites the four reports from a summary of earlier
+history plus the batches since (``streaming.report_state``).  Progress is
+checkpointed, so a restarted job resumes after the last committed batch.
 """
 
 from __future__ import annotations
@@ -25,11 +23,12 @@ from chirpstream.operators.reports import reports_from_state
 from chirpstream.sources.topic import read_topic_stream
 from chirpstream.streaming.history import (
     COUNT_TABLES,
+    TABLE_SCHEMAS,
     TREND_TABLE,
     HistoryWriter,
     stream_id_for,
 )
-from chirpstream.streaming.report_state import ReportState
+from chirpstream.streaming.report_state import History, ReportState
 from chirpstream.streaming.reports import ReportPublisher
 
 
@@ -40,7 +39,10 @@ class PipelineConfig:
     history_root: str
     checkpoint: str
     reports_root: str | None = None
-    topic: str = "posts"
+    topic: str | None = "posts"
+    # For a topic that another job publishes: how long records sent again by a
+    # restart are recognised (see ``sources.topic.delivered_once``).
+    once_within: str | None = None
     servers: str | None = None
     landed_topic: str | None = None
     # Seconds between triggers and length of the batch windows.
@@ -56,13 +58,18 @@ class PipelineConfig:
     max_bytes_per_trigger: int | None = None
     available_now: bool = False
     catalog_prefix: str | None = "posts"
-    # Running totals and trend cube behind the reports; by default a folder
-    # per run next to the history tables.
+    # Summaries behind the reports; by default a folder per run next to the
+    # history tables.
     state_root: str | None = None
 
 
-def _union_history(parts: list[DataFrame], columns: list[str]) -> DataFrame:
-    return reduce(DataFrame.unionByName, [p.select(*columns) for p in parts])
+def _stacked(tables: dict[str, DataFrame]) -> History:
+    """The count tables as one, with a dimension, and the trend rows."""
+    counts = [
+        tables[table].select(F.lit(dimension).alias("dimension"), F.col(key).alias("key"), "count")
+        for dimension, (table, key) in COUNT_TABLES.items()
+    ]
+    return reduce(DataFrame.unionByName, counts), tables[TREND_TABLE].select("minutes", "hashtags")
 
 
 class StreamPostAnalytics:
@@ -79,8 +86,8 @@ class StreamPostAnalytics:
         )
         self.state = ReportState(
             root=config.state_root or f"{config.history_root.rstrip('/')}/_report_state/{self.stream_id}",
-            seed_totals=self._seed_totals,
-            seed_events=self._seed_events,
+            earlier=self._earlier_history,
+            batches=self._own_batches,
         )
         self.writer = HistoryWriter(
             root=config.history_root,
@@ -91,32 +98,37 @@ class StreamPostAnalytics:
             register_prefix=config.catalog_prefix,
         )
 
-    def _history_before(self, spark: SparkSession, table: str, batch_id: int) -> DataFrame:
-        """Rows of a history table before ``batch_id`` of this run (all other runs)."""
-        rows = self.writer.read(spark, table, this_run_only=False)
-        this_run_later = (F.col("stream_id") == F.lit(self.stream_id)) & (F.col("batch_id") >= F.lit(batch_id))
-        return rows.where(~this_run_later)
-
-    def _seed_totals(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        parts = []
-        for dimension, (table, key) in COUNT_TABLES.items():
-            frames = [self._history_before(spark, table, batch_id)]
-            if dimension in self.config.prior:
-                frames.append(self.config.prior[dimension])
-            parts += [f.select(F.lit(dimension).alias("dimension"), F.col(key).alias("key"), "count") for f in frames]
-        return reduce(DataFrame.unionByName, parts)
-
-    def _seed_events(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        frames = [self._history_before(spark, TREND_TABLE, batch_id)]
-        if "trend" in self.config.prior:
-            frames.append(self.config.prior["trend"])
-        return _union_history(frames, ["minutes", "hashtags"])
-
-    def _refresh_reports(self, spark: SparkSession, batch_id: int, batch_counts: DataFrame, events: DataFrame) -> None:
-        totals = self.state.update_totals(spark, batch_counts, batch_id)
-        self.state.update_cube(spark, events, batch_id)
-        reports = reports_from_state(totals, self.state.read_cube(spark), self.config.ks, self.config.trend_k)
-        self.publisher.publish(spark, reports)
+    def _earlier_history(self, spark: SparkSession) -> History:
+        """All rows of other runs: the given tables and those stored next to this run."""
+        stored = {t: self.writer.read(spark, t, this_run_only=False).where(F.col("stream_id") != self.stream_id) for t in TABLE_SCHEMAS}
+        counts, trend = _stacked(stored)
+        for dimension, frame in self.config.prior.items():
+            if dimension == "trend":
+                trend = trend.unionByName(frame.select("minutes", "hashtags"))
+            else:
+                key = COUNT_TABLES[dimension][1]
+                counts = counts.unionByName(frame.select(F.lit(dimension).alias("dimension"), F.col(key).alias("key"), "count"))
+        return counts, trend
+
+    def _own_batches(self, spark: SparkSession, first: int, last: int) -> History:
+        return _stacked({table: self.writer.read_batches(spark, table, first, last) for table in TABLE_SCHEMAS})
+
+    def _refresh_reports(self, spark: SparkSession, batch_id: int) -> None:
+        totals, cube = self.state.through(spark, batch_id)
+        totals = totals.persist()  # each report ranks them
+        try:
+            self.publisher.publish(spark, reports_from_state(totals, cube, self.config.ks, self.config.trend_k))
+        finally:
+            totals.unpersist()
+
+    def _write_once(self, batch_df: DataFrame, batch_id: int) -> None:
+        """Write a batch that comes from streaming state, which must not be read again for each table."""
+        batch_df = batch_df.persist()
+        try:
+            batch_df.count()
+            self.writer(batch_df, batch_id)
+        finally:
+            batch_df.unpersist()
 
     def start(self) -> StreamingQuery:
         cfg = self.config
@@ -127,9 +139,10 @@ class StreamPostAnalytics:
             landed_path=cfg.landed_topic,
             max_per_trigger=cfg.max_per_trigger,
             max_bytes_per_trigger=cfg.max_bytes_per_trigger,
+            once_within=cfg.once_within,
         )
         writer = (
-            records.writeStream.foreachBatch(self.writer)
+            records.writeStream.foreachBatch(self._write_once if cfg.once_within else self.writer)
             .option("checkpointLocation", cfg.checkpoint)
             .queryName(f"post_analytics_{self.stream_id[:8]}")
         )

@@ -1,27 +1,10 @@
-"""Running state behind the reports, updated by each micro-batch.
-
-Rebuilding the reports from the whole stored history after every batch
-costs time in proportion to the history, which grows without bound.  The
-stream job instead keeps two small tables per run and folds each batch into
-them, so a refresh costs the batch plus the set of keys:
-
-* ``totals`` - all-time ``(dimension, key, cnt)``, one snapshot per batch
-  under ``batch_id=<n>``.  A batch reads the latest complete snapshot before
-  its own id and writes its own, so a replayed batch rewrites the same
-  snapshot instead of adding its counts twice.  The table has one row per
-  key, never one per post.
-* ``cube`` - ``(minutes, hashtags, cnt)`` trend counts of this run,
-  partitioned by the label's hour (see ``minute_counts.hour_label``).  A batch
-  rewrites only the hours its posts fall in, usually the current one plus a
-  few late ones; every row carries ``applied_through``, the last batch
-  folded into its hour, and an hour already at or past the batch is skipped
-  on replay.
-* ``cube_seed`` - the same counts over the history before the run and the
-  run's first batch, written once, unpartitioned, so seeding costs a few
-  files however long the history; reading the cube adds the two.
-
-A run's first batch seeds the state from the history before it: the stored
-tables of earlier runs plus this run's own rows of earlier batches.
+"""Totals behind the reports: one summary of finished batches, plus the batches since.
+
+Rebuilding the reports from the whole stored history after every batch costs time in proportion to
+the history.  Every ``fold_every`` batches, the history up to there is therefore summarised in two
+tables: all-time counts per key, and tag counts per minute label.  A refresh adds the few batches
+stored since.  The summary before batch 150 always covers the same batches, so a restart or a batch
+processed again finds or makes the same one, and no batch rewrites what others have counted.
 """
 
 from __future__ import annotations
@@ -32,191 +15,75 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpstream.streaming.minute_counts import hour_label
-from chirpstream.streaming.reports import delete_path
+from chirpstream.sources.folders import delete_folder, exists
 
 TOTALS_SCHEMA = "dimension STRING, key STRING, cnt BIGINT"
-CUBE_SCHEMA = "minutes STRING, hashtags STRING, cnt BIGINT, applied_through BIGINT, hour STRING"
-
+CUBE_SCHEMA = "minutes STRING, hashtags STRING, cnt BIGINT"
 
-def _complete_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the complete snapshots under ``root`` (with a success marker)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+#: ``(dimension, key, count)`` rows and ``(minutes, hashtags)`` trend rows.
+History = tuple[DataFrame, DataFrame]
 
 
 @dataclass
 class ReportState:
-    """Totals and trend cube of one run, kept under ``root``.
+    """Summaries of one run's reports, kept under ``root``.
 
-    ``seed_totals(batch_id)`` and ``seed_events(batch_id)`` give the history
-    before ``batch_id``: ``(dimension, key, count)`` rows and
-    ``(minutes, hashtags)`` trend rows.  They are read once, by the run's
-    first batch.
+    ``earlier(spark)`` gives the history before the run, read once for its first summary;
+    ``batches(spark, first, last)`` gives the run's own batches.
     """
 
     root: str
-    seed_totals: Callable[[SparkSession, int], DataFrame]
-    seed_events: Callable[[SparkSession, int], DataFrame]
-    keep_snapshots: int = 2
+    earlier: Callable[[SparkSession], History]
+    batches: Callable[[SparkSession, int, int], History]
+    fold_every: int = 50
+    keep_summaries: int = 2
     _written: list[str] = field(default_factory=list)
 
-    @property
-    def totals_root(self) -> str:
-        return f"{self.root.rstrip('/')}/totals"
-
-    @property
-    def cube_path(self) -> str:
-        return f"{self.root.rstrip('/')}/cube"
-
-    # ---- totals -------------------------------------------------------
-
-    def _totals_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        earlier = [b for b in _complete_batches(spark, self.totals_root) if b < batch_id]
-        if earlier:
-            return spark.read.schema(TOTALS_SCHEMA).parquet(f"{self.totals_root}/batch_id={earlier[-1]}")
-        seed = self.seed_totals(spark, batch_id)
-        return seed.groupBy("dimension", "key").agg(F.sum("count").cast("bigint").alias("cnt"))
-
-    def update_totals(self, spark: SparkSession, batch_counts: DataFrame, batch_id: int) -> DataFrame:
-        """Fold ``(dimension, key, cnt)`` batch counts in; returns the new totals."""
-        before = self._totals_before(spark, batch_id)
-        after = (
-            before.unionByName(batch_counts.select("dimension", "key", "cnt"))
-            .groupBy("dimension", "key")
-            .agg(F.sum("cnt").cast("bigint").alias("cnt"))
-        )
-        path = f"{self.totals_root}/batch_id={batch_id}"
-        # Totals hold one row per key; a handful of files keeps them quick to read.
-        after.repartition(max(1, spark.sparkContext.defaultParallelism // 4)).write.mode("overwrite").parquet(path)
+    def _path(self, before: int) -> str:
+        return f"{self.root.rstrip('/')}/before-{before}"
+
+    def _complete(self, spark: SparkSession, before: int) -> bool:
+        return exists(spark, f"{self._path(before)}/totals/_SUCCESS")
+
+    def _summary(self, spark: SparkSession, before: int) -> History:
+        path = self._path(before)
+        return spark.read.schema(TOTALS_SCHEMA).parquet(f"{path}/totals"), spark.read.schema(CUBE_SCHEMA).parquet(f"{path}/cube")
+
+    def _add(self, summary: History | None, rows: list[History]) -> History:
+        """Count rows into a summary."""
+        totals = [t.select("dimension", "key", F.col("count").alias("cnt")) for t, _ in rows]
+        cells = [c.select("minutes", "hashtags", F.lit(1).cast("long").alias("cnt")) for _, c in rows]
+        if summary:
+            totals.append(summary[0])
+            cells.append(summary[1])
+        return _sum(totals, ["dimension", "key"]), _sum(cells, ["minutes", "hashtags"])
+
+    def _fold(self, spark: SparkSession, before: int) -> None:
+        """Summarise everything before a batch, from the newest earlier summary on."""
+        base = next((n for n in range(before - self.fold_every, -1, -self.fold_every) if self._complete(spark, n)), None)
+        summary = None if base is None else self._summary(spark, base)
+        rows = [] if summary else [self.earlier(spark)]
+        # Batches are read a span at a time, which is how many are ever listed together.
+        rows += [self.batches(spark, n, n + self.fold_every - 1) for n in range(base or 0, before, self.fold_every)]
+        totals, cube = self._add(summary, rows)
+        path = self._path(before)
+        # Sorted by tag, so that a report reads the row groups of its few tags.
+        cube.sortWithinPartitions("hashtags", "minutes").write.mode("overwrite").parquet(f"{path}/cube")
+        totals.write.mode("overwrite").parquet(f"{path}/totals")  # last: its marker completes the summary
         self._written.append(path)
-        while len(self._written) > self.keep_snapshots:
-            delete_path(spark, self._written.pop(0))
-        return spark.read.schema(TOTALS_SCHEMA).parquet(path)
-
-    # ---- trend cube ---------------------------------------------------
-
-    def _fs(self, spark: SparkSession):
-        jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, root, root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _seeded_through(self, spark: SparkSession) -> int | None:
-        """The batch the cube seed includes, from its marker; None before seeding."""
-        _, root, fs = self._fs(spark)
-        if not fs.exists(root):
-            return None
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("cube_seeded_through="):
-                return int(name.split("=", 1)[1])
-        return None
-
-    def _cube_exists(self, spark: SparkSession) -> bool:
-        return self._seeded_through(spark) is not None
-
-    @property
-    def seed_path(self) -> str:
-        return f"{self.root.rstrip('/')}/cube_seed"
-
-    def _hours_written(self, spark: SparkSession) -> bool:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.cube_path)
-        return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-    def _write_hours(self, cells: DataFrame) -> None:
-        (
-            cells.repartition("hour")
-            .sortWithinPartitions("hour", "hashtags", "minutes")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("hour")
-            .parquet(self.cube_path)
-        )
-
-    def _run_cells(self, spark: SparkSession) -> DataFrame:
-        """This run's hour partitions (empty before its first write)."""
-        if not self._hours_written(spark):
-            return spark.createDataFrame([], CUBE_SCHEMA)
-        return spark.read.schema(CUBE_SCHEMA).parquet(self.cube_path)
-
-    def read_cube(self, spark: SparkSession) -> DataFrame:
-        """All-time ``(minutes, hashtags, cnt)``: the seed plus this run's counts."""
-        if not self._cube_exists(spark):
-            return spark.createDataFrame([], "minutes STRING, hashtags STRING, cnt BIGINT")
-        seed = spark.read.schema("minutes STRING, hashtags STRING, cnt BIGINT").parquet(self.seed_path)
-        cells = seed.unionByName(self._run_cells(spark).select("minutes", "hashtags", "cnt"))
-        return cells.groupBy("minutes", "hashtags").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-
-    def _seed(self, spark: SparkSession, events: DataFrame, batch_id: int) -> None:
-        """Write the counts of the history before the run plus its first batch, once.
-
-        The run's first batch is often its largest (a catch-up after a start
-        from the earliest offset) and spans many hours; folding it into the
-        unpartitioned seed writes a few files instead of a folder per hour.
-        The marker's name records the batch the seed includes.
-        """
-        before = self.seed_events(spark, batch_id).select("minutes", "hashtags")
-        cells = before.unionByName(events.select("minutes", "hashtags")).groupBy("minutes", "hashtags").agg(
-            F.count(F.lit(1)).alias("cnt")
-        )
-        cells.repartition(max(1, spark.sparkContext.defaultParallelism // 4), "hashtags").sortWithinPartitions(
-            "hashtags", "minutes"
-        ).write.mode("overwrite").parquet(self.seed_path)
-        jvm, root, fs = self._fs(spark)
-        fs.create(jvm.org.apache.hadoop.fs.Path(root, f"cube_seeded_through={batch_id}"), True).close()
-
-    def update_cube(self, spark: SparkSession, events: DataFrame, batch_id: int) -> None:
-        """Fold the batch's ``(minutes, hashtags)`` trend events into the cube."""
-        seeded = self._seeded_through(spark)
-        if seeded is None:
-            self._seed(spark, events, batch_id)
-            return
-        if batch_id <= seeded:
-            # A replay of the batch the seed already includes.
-            return
-        fresh = (
-            events.select("minutes", "hashtags", hour_label(F.col("minutes")).alias("hour"))
-            .groupBy("hour", "minutes", "hashtags")
-            .agg(F.count(F.lit(1)).alias("cnt"))
-            .persist()
-        )
-        try:
-            hours = [r[0] for r in fresh.select("hour").distinct().collect()]
-            if not hours:
-                return
-            stored = self._run_cells(spark).where(F.col("hour").isin(hours))
-            done = {
-                r[0]
-                for r in stored.groupBy("hour").agg(F.max("applied_through").alias("a")).collect()
-                if r[1] is not None and r[1] >= batch_id
-            }
-            todo = [h for h in hours if h not in done]
-            if not todo:
-                return
-            merged = (
-                stored.where(F.col("hour").isin(todo))
-                .select("hour", "minutes", "hashtags", "cnt")
-                .unionByName(fresh.where(F.col("hour").isin(todo)))
-                .groupBy("hour", "minutes", "hashtags")
-                .agg(F.sum("cnt").cast("bigint").alias("cnt"))
-                .select(
-                    "minutes", "hashtags", "cnt",
-                    F.lit(batch_id).cast("bigint").alias("applied_through"),
-                    "hour",
-                )
-                # The merge reads the partitions it replaces: materialise it first.
-                .checkpoint(eager=True)
-            )
-            self._write_hours(merged)
-        finally:
-            fresh.unpersist()
+        while len(self._written) > self.keep_summaries:
+            delete_folder(spark, self._written.pop(0))
+
+    def through(self, spark: SparkSession, batch_id: int) -> History:
+        """``(dimension, key, cnt)`` and ``(minutes, hashtags, cnt)`` over everything up to a batch."""
+        before = batch_id // self.fold_every * self.fold_every
+        if not self._complete(spark, before):
+            self._fold(spark, before)
+        return self._add(self._summary(spark, before), [self.batches(spark, before, batch_id)])
+
+
+def _sum(parts: list[DataFrame], keys: list[str]) -> DataFrame:
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    return stacked.groupBy(*keys).agg(F.sum("cnt").cast("bigint").alias("cnt"))

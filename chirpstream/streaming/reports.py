@@ -9,14 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpstream.sources import catalog
-
-
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process wrote, through Hadoop's FileSystem API."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+from chirpstream.sources.folders import delete_folder, make_folder
 
 
 @dataclass
@@ -51,18 +44,12 @@ class ReportPublisher:
         schema = next(iter(reports.values())).schema
         for name in reports:
             path = f"{version}/_report={name}"
-            _make_dirs(spark, path)
+            make_folder(spark, path)
             catalog.register_table(spark, self.table_name(name), path, schema=schema)
         self._written.append(version)
         while len(self._written) > self.keep_versions:
-            delete_path(spark, self._written.pop(0))
+            delete_folder(spark, self._written.pop(0))
 
     def read(self, spark: SparkSession, report: str) -> DataFrame:
         return spark.table(self.table_name(report))
 
-
-def _make_dirs(spark: SparkSession, path: str) -> None:
-    """Create ``path`` if missing: an empty report has no files of its own."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)

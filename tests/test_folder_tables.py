@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from chirpstream.functions.decode import decode_frame
 from chirpstream.plans import archive, streams
+from chirpstream.sources.tables import post_messages
 from chirpstream.sources.topic import LANDED_TOPIC_SCHEMA
 from chirpstream.streaming.minute_counts import MinuteCountUpserter, create_table, read_table
 
@@ -36,9 +38,18 @@ def test_part_files_give_the_same_rows(spark, small_dir, folders, job):
     assert sorted(map(str, job(spark, folders).collect())) == single
 
 
-def test_empty_topic_gives_empty_history(spark, tmp_path):
+EMPTY = [
+    streams.lang_history, streams.land_posts, streams.kafka_publish, streams.collect_tracked_posts, streams.kafka_source,
+    streams.raw_archive, archive.archive_republish, archive.merge_archive_posts, archive.purge_deleted_posts,
+]
+
+
+@pytest.mark.parametrize("job", EMPTY, ids=lambda job: job.__name__)
+def test_empty_tables_give_no_rows(spark, small_dir, tmp_path, job):
     spark.createDataFrame([], LANDED_TOPIC_SCHEMA).write.parquet(str(tmp_path / "post_messages.parquet"))
-    assert streams.lang_history(spark, str(tmp_path)).collect() == []
+    spark.createDataFrame([], archive.ARCHIVE_SCHEMA).write.parquet(str(tmp_path / "archive_lines.parquet"))
+    os.symlink(f"{small_dir}/track_phrases.parquet", tmp_path / "track_phrases.parquet")
+    assert job(spark, str(tmp_path)).collect() == []
 
 
 def test_text_that_closes_the_wrapping_array_is_malformed(spark):
@@ -48,9 +59,22 @@ def test_text_that_closes_the_wrapping_array_is_malformed(spark):
     assert {row["value"]: row["reason"] for row in rows} == {values[0]: "malformed", values[1]: "malformed", values[2]: None}
 
 
-def test_number_as_language_keeps_its_text(spark):
-    (row,) = decode_frame(spark.createDataFrame([('{"lang":1.0}',)], "value string")).collect()
-    assert row["lang"] == "1.0"
+@pytest.mark.parametrize("text", ["1.0", "1.50", "1e5", "-2.5E-3", "7", "-0", "123456789012345678901234567890", "true"])
+def test_number_as_language_keeps_its_text(spark, text):
+    value = '{"user":{"lang":"en"},"lang" : %s}' % text
+    (row,) = decode_frame(spark.createDataFrame([(value,)], "value string")).collect()
+    assert row["lang"] == text
+
+
+def test_one_large_row_group_is_decoded_by_several_tasks(spark, small_dir, tmp_path):
+    path = str(tmp_path / "post_messages.parquet")
+    spark.read.parquet(f"{small_dir}/post_messages.parquet").coalesce(1).write.parquet(path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")  # many splits, of which one holds the row group
+    try:
+        spread = post_messages(spark, str(tmp_path))
+        assert spread.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_blank_minute_labels_survive_later_batches(spark, tmp_path):

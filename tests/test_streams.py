@@ -81,7 +81,7 @@ def test_collector(spark, small_dir, ps):
 def test_replay_and_republish(spark, small_dir):
     lines = expected.read_rows(small_dir, "archive_lines")
     assert_same_rows(rows_of(archive.replay_source(spark, small_dir)), [(r["file_name"], r["line_no"], r["line"]) for r in lines])
-    sent = [(r["line"].rstrip(JAVA_SPACE).encode("utf-8"),) for r in lines if r["line"].strip(JAVA_SPACE)]
+    sent = [(r["line"].rstrip("\r\n").encode("utf-8"),) for r in lines if r["line"].strip(JAVA_SPACE)]
     assert_same_rows(rows_of(archive.archive_republish(spark, small_dir)), sent, "republish")
 
 
@@ -300,3 +300,27 @@ def test_new_run_over_existing_history_counts_earlier_runs(spark, small_dir, tmp
     trend = trend.unionByName(prior["trend"].select("minutes", "hashtags"))
     for name, df in build_reports(histories, trend).items():
         assert_same_rows(rows_of(job.publisher.read(spark, name)), rows_of(df), name)
+
+
+def test_batch_sent_twice_is_read_once(spark, small_dir, tmp_path):
+    """A sender that restarts sends its last batch again; readers of the topic see each message once."""
+    from chirpstream.sources.topic import PUBLISHED_SCHEMA, publish, read_topic_stream
+
+    messages = spark.read.parquet(f"{small_dir}/post_messages.parquet")
+    sent = messages.selectExpr("value", "concat_ws(':', topic, kafka_partition, kafka_offset) AS origin")
+    landed, seen = str(tmp_path / "topics"), str(tmp_path / "seen")
+
+    def read():
+        records = read_topic_stream(spark, "out", landed_path=landed, once_within="1 hour")
+        writer = records.writeStream.format("parquet").option("path", seen).option("checkpointLocation", str(tmp_path / "progress"))
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return rows_of(spark.read.parquet(seen).select("value"))
+
+    # Under another batch number both copies stay in the topic, as they do on a broker.
+    publish(sent.where("kafka_partition < 2"), "out", 0, landed_root=landed)
+    publish(sent.where("kafka_partition < 2"), "out", 1, landed_root=landed)
+    first = [(r["value"],) for r in messages.where("kafka_partition < 2").collect()]
+    assert spark.read.schema(PUBLISHED_SCHEMA).parquet(landed).count() == 2 * len(first)
+    assert_same_rows(read(), first)
+    publish(sent, "out", 2, landed_root=landed)
+    assert_same_rows(read(), [(r["value"],) for r in messages.collect()])
