@@ -28,3 +28,13 @@ def purge_lines(lines: DataFrame, deleted: DataFrame) -> DataFrame:
     """Archive lines ``(file_name, line_no, line)`` without those that hold a deleted post."""
     decoded = decode_frame(lines, value="line", carry=["file_name", "line_no"])
     return without_deleted(decoded, deleted).select("file_name", "line_no", "line")
+
+
+def purge_files(lines: DataFrame, deleted: DataFrame) -> DataFrame:
+    """The archive files that hold a deleted post, as lines without those of deleted posts.
+
+    The other files need not be written again.
+    """
+    decoded = decode_frame(lines, value="line", carry=["file_name", "line_no"])
+    touched = decoded.join(deleted, "id", "left_semi").select("file_name").distinct()
+    return purge_lines(lines.join(touched, "file_name", "left_semi"), deleted)

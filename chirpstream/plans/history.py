@@ -9,13 +9,14 @@ for every reader of the history.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpstream.operators import counts, rankings, trends
-from chirpstream.operators.history import batch_audit, dedupe_identical_rows
+from chirpstream.operators import compaction, counts, rankings, trends
+from chirpstream.operators.history import batch_audit
 from chirpstream.plans import job
 from chirpstream.plans.topic import TOPIC_REFERENCE_CTES, topic_posts
 from chirpstream.session import new_run_dir
@@ -245,50 +246,22 @@ def history_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def history_compaction(spark: SparkSession, tables_dir: str, catalog_prefix: str = "history") -> DataFrame:
-    """Drop rows appended twice and rewrite the history compactly.
+    """Drop rows appended twice and rewrite the history compactly, day by day.
 
-    Each table is registered under ``<catalog_prefix>_<table>``, its
-    compacted copy is written as a new version, and the table is repointed
-    at it in one catalog step.  The source files are never modified.
+    Each table is kept under ``<catalog_prefix>_<table>``, made of the stored rows when they are first
+    seen or have changed.  Only days with repeated rows or many small files are written, and each
+    is replaced at once.  The source files are never modified.
     """
     base = new_run_dir(spark, "history-compaction")
     parts = []
     for dimension, (table, key) in HISTORY_TABLES.items():
-        name = f"{catalog_prefix}_{table}"
-        catalog.register_table(spark, name, tables.table_path(tables_dir, table))
-        compacted = compact_table(spark.table(name))
-        path = catalog.replace_table(spark, name, compacted, f"{base}/{table}")
-        parts.append(
-            spark.read.parquet(path).select(
-                F.lit(dimension).alias("dimension"),
-                "stream_id",
-                "batch_id",
-                "batch_time",
-                F.col(key).alias("key"),
-                "count",
-            )
-        )
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
-
-
-def compact_table(history: DataFrame) -> DataFrame:
-    """Identical rows once, laid out as few large files in time order.
-
-    Range partitioning on batch time gives each output file a contiguous
-    span of time (a day lands in one or two files, a very large day is
-    split over several), and sorting inside the files keeps Parquet
-    row-group statistics on ``batch_time`` tight, so a query for a period
-    skips the rest.  The table keeps its columns, so it can be swapped in
-    place of the original.
-    """
-    return (
-        dedupe_identical_rows(history)
-        .repartitionByRange("batch_time", "stream_id", "batch_id")
-        .sortWithinPartitions("batch_time", "stream_id", "batch_id")
-    )
+        name, stored = f"{catalog_prefix}_{table}", tables.read_table(spark, tables_dir, table)
+        files = "\n".join(sorted(stored.inputFiles()))
+        compaction.import_history(spark, name, stored, f"{base}/{table}", hashlib.sha256(files.encode()).hexdigest())
+        compaction.compact_history(spark, name, f"{base}/{table}")
+        rows = spark.table(name).withColumnRenamed(key, "key")
+        parts.append(rows.select(F.lit(dimension).alias("dimension"), "stream_id", "batch_id", "batch_time", "key", "count"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 @job

@@ -70,3 +70,26 @@ def test_totals_are_split_invariant(spark, odd_dir):
         for k, n in rows_of(rankings.history_totals(part)):
             total[k] += n
     assert dict(total) == whole
+
+
+def test_compaction_stays_and_writes_only_days_that_need_it(spark, odd_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from chirpstream.operators import compaction
+    from chirpstream.sources import tables
+
+    stored = tables.read_table(spark, odd_dir, "lang_batches")
+    name, root = "compacted_langs", str(tmp_path)
+    assert compaction.import_history(spark, name, stored, root, "odd")
+    assert_same_rows(rows_of(spark.table(name).drop("day")), rows_of(stored))
+    repeated = stored.groupBy(*stored.columns).agg(F.count("*").alias("copies")).where("copies > 1").selectExpr("string(date(batch_time))").distinct()
+    days = sorted(d for (d,) in repeated.collect())
+    before = set(spark.table(name).inputFiles())
+    assert days and compaction.compact_history(spark, name, root) == days
+    after = set(spark.table(name).inputFiles())
+    assert {f.split("day=")[1][:10] for f in before - after} == set(days)
+    # Neither a second compaction nor the same source again changes anything.
+    assert compaction.compact_history(spark, name, root) == []
+    assert not compaction.import_history(spark, name, stored, root, "odd")
+    assert set(spark.table(name).inputFiles()) == after
+    assert_same_rows(rows_of(spark.table(name).drop("day")), rows_of(stored.distinct()))

@@ -324,3 +324,33 @@ def test_batch_sent_twice_is_read_once(spark, small_dir, tmp_path):
     assert_same_rows(read(), first)
     publish(sent, "out", 2, landed_root=landed)
     assert_same_rows(read(), [(r["value"],) for r in messages.collect()])
+
+
+def test_only_slices_that_change_are_written(spark, small_dir, tmp_path):
+    """Purging one post rewrites the slice that may hold it, and a second time nothing."""
+    from chirpstream.operators import merge
+
+    copies, base, table = archive._post_copies(spark, small_dir), str(tmp_path / "posts"), "sliced_posts"
+    assert merge.merge_into(spark, base, copies, table, slice_posts=50) > 5
+    before = rows_of(spark.table(table).select(*merge.POST_TABLE_COLUMNS))
+    files = set(spark.table(table).inputFiles())
+    assert merge.merge_into(spark, base, copies, table) == 0
+    one = spark.createDataFrame([(before[7][0],), (-5,)], "id long")
+    nothing = copies.limit(0)
+    assert merge.merge_into(spark, base, nothing, table, deleted=one) == 1
+    left = spark.table(table)
+    assert len(files - set(left.inputFiles())) == 1
+    assert_same_rows(rows_of(left.select(*merge.POST_TABLE_COLUMNS)), [r for r in before if r[0] != before[7][0]])
+    assert merge.merge_into(spark, base, nothing, table, deleted=one) == 0
+    everything = left.select("id")
+    everything.write.parquet(str(tmp_path / "ids"))
+    merge.merge_into(spark, base, nothing, table, deleted=spark.read.parquet(str(tmp_path / "ids")))
+    assert spark.table(table).count() == 0
+
+
+def test_jobs_merge_into_a_named_table(spark, small_dir):
+    merged = rows_of(archive.merge_archive_posts(spark, small_dir))
+    for _ in range(2):
+        assert_same_rows(rows_of(archive.merge_archive_posts(spark, small_dir, table="named_posts")), merged)
+    kept = rows_of(archive.purge_deleted_posts(spark, small_dir))
+    assert_same_rows(rows_of(archive.purge_deleted_posts(spark, small_dir, table="named_posts")), kept)
