@@ -12,16 +12,22 @@ enough lies in whole lines for that.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from chirpstream.llm.storage import Workspace
+from chirpstream.llm.storage import Workspace, open_folder
 from chirpstream.llm.text import BYTE_CODES, IS_SPACE, as_array, as_bytes, in_slices, mix, powers, span_hashes
+from chirpstream.sources.folders import make_folder
 
 WINDOW = 3
 #: Fewer words are too common to be a passage ("Yes. No. Yes."); windows grow until they hold so many.
@@ -32,6 +38,9 @@ MIN_PHRASE_WORDS = 32
 MAX_LINE_WORDS = 5
 _STEPS = (1, 2, 1)
 
+#: Bytes of documents in a block, of text whose windows are found at once, and of documents for each bin of windows.
+BLOCK_BYTES, GROUP_BYTES, BIN_BYTES = 8 << 20, 1 << 20, 32 << 20
+
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = np.uint64(pow(_MULTIPLIER, -1, 1 << 64))
 
@@ -154,14 +163,128 @@ def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return hashes, text[first], number[first], number[last] + 1
 
 
-def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches, 1 << 20):
-        hashes, row, first, until = windows(as_bytes(batch.column("text")))
-        ids = batch.select(["doc_id", "text_key"]).take(pa.array(row))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(hashes.view(np.int64)), *ids.columns, pa.array(first.astype(np.int32)), pa.array(until.astype(np.int32))],
-            names=["passage", "doc_id", "text_key", "line", "until"],
-        )
+@dataclass
+class Block:
+    """The windows of some documents, equal ones together, the earliest first.
+
+    ``document`` numbers the documents in order; rows equal in id and text share a number.  ``heads`` are the positions of the first of equal windows.
+    """
+
+    passage: np.ndarray
+    text: np.ndarray
+    line: np.ndarray
+    until: np.ndarray
+    document: np.ndarray
+    heads: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[bytes], ids: np.ndarray, keys: np.ndarray) -> Block:
+        parts, size, begin = [], 0, 0
+        for i, text in enumerate(texts, 1):
+            size += len(text)
+            if size > GROUP_BYTES or i == len(texts):  # finding windows takes many bytes for each of text
+                hashes, row, first, until = windows(texts[begin:i])
+                parts.append((hashes, row + begin, first, until))
+                size, begin = 0, i
+        passage, text, line, until = (np.concatenate(column) for column in zip(*parts, strict=True))
+        order = np.lexsort((keys, ids))
+        changes = (np.diff(ids[order]) != 0) | (np.diff(keys[order]) != 0)
+        rank = np.empty(len(texts), dtype=np.int64)
+        rank[order] = np.concatenate(([0], np.cumsum(changes)))
+        document = rank[text]
+        by_passage = np.lexsort((document << 32 | line, passage))
+        passage, text, line, until, document = (column[by_passage] for column in (passage, text, line, until, document))
+        heads = np.flatnonzero(np.append(True, passage[1:] != passage[:-1])[: len(passage)])
+        return cls(passage, text, line, until, document, heads)
+
+    def bins(self, number: int) -> list[tuple[int, np.ndarray]]:
+        """The heads dealt over ``number`` bins by hash, for each bin that gets any."""
+        if not len(self.heads):
+            return []
+        dealt = (self.passage[self.heads] % np.uint64(number)).astype(np.int64)
+        order = np.argsort(dealt, kind="stable")
+        bounds = np.flatnonzero(np.diff(dealt[order])) + 1
+        return [(int(dealt[part[0]]), part) for part in np.split(order, bounds)]
+
+    def later(self, repeated: np.ndarray) -> np.ndarray:
+        """Which windows are later occurrences, given which heads occur earlier in other blocks."""
+        group = np.repeat(np.arange(len(self.heads)), np.diff(np.append(self.heads, len(self.passage))))
+        first = self.heads[group]
+        # What overlaps the first occurrence is part of it.
+        return repeated[group] | (self.document != self.document[first]) | (self.line >= self.until[first])
+
+
+_STORED = "block string, bytes long"
+_DEALT = "bin long, block string, passages binary, least_id long, ids binary, text_keys binary"
+_MARKS = "bin long, block string, repeated binary"
+
+
+def _store_blocks(folder: str):
+    """Write documents in files of bounded size, so that they can be read again block by block."""
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = open_folder(folder)
+        for batch in in_slices(batches, BLOCK_BYTES):
+            name = uuid.uuid4().hex  # files of lost attempts are not listed
+            pq.write_table(pa.Table.from_batches([batch]), f"{path}/{name}", filesystem=files, compression="zstd")
+            yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([batch.nbytes])], names=["block", "bytes"])
+
+    return store
+
+
+def _read_block(files: fs.FileSystem, path: str) -> tuple[pa.Array, pa.Array, Block, np.ndarray, np.ndarray]:
+    """The documents of a block, their texts, its windows, and the documents' ids and text keys."""
+    stored = pq.read_table(path, filesystem=files).combine_chunks()
+    original = stored.column("original").combine_chunks()
+    text = pc.struct_field(original, "text")
+    # Null ids come first.
+    ids = pc.fill_null(stored.column("doc_id").cast(pa.int64()), np.iinfo(np.int64).min).to_numpy()
+    keys = stored.column("text_key").to_numpy()
+    return original, text, Block.of(as_bytes(text), ids, keys), ids, keys
+
+
+def _deal_windows(folder: str, bins: int):
+    """Each distinct window of a block with its first document, packed by bin."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = open_folder(folder)
+        for name in (name for batch in batches for name in batch.column("block").to_pylist()):
+            _, _, block, ids, keys = _read_block(files, f"{path}/{name}")
+            rows = []
+            for number, heads in block.bins(bins):
+                at = block.heads[heads]
+                owner = ids[block.text[at]]
+                least = owner.min()
+                above = (owner - least).view(np.uint64)  # also right across the whole range
+                above = above.astype(np.min_scalar_type(above.max()))
+                rows.append((number, name, block.passage[at].tobytes(), int(least), above.tobytes(), keys[block.text[at]].astype(np.uint16).tobytes()))
+            columns = list(zip(*rows, strict=True)) or [[]] * 6
+            types = [pa.int64(), pa.string(), pa.binary(), pa.int64(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=_names(_DEALT))
+
+    return deal
+
+
+def _mark_repeated(dealt: pa.Table) -> pa.Table:
+    """For each block, as bits: which of its windows in this bin have an earlier first document elsewhere."""
+    passages, ids, keys, counts = [], [], [], []
+    for row in dealt.select(["passages", "least_id", "ids", "text_keys"]).to_pylist():
+        passages.append(np.frombuffer(row["passages"], np.uint64))
+        counts.append(len(passages[-1]))
+        above = np.frombuffer(row["ids"], f"u{len(row['ids']) // counts[-1]}").astype(np.uint64)
+        ids.append(above.view(np.int64) + np.int64(row["least_id"]))
+        keys.append(np.frombuffer(row["text_keys"], np.uint16))
+    passage, owner, key = np.concatenate(passages), np.concatenate(ids), np.concatenate(keys)
+    order = np.argsort(passage)
+    same = passage[order][1:] == passage[order][:-1]
+    shared = order[np.append(same, False) | np.append(False, same)]
+    shared = shared[np.lexsort((key[shared], owner[shared], passage[shared]))]
+    begins = np.append(True, passage[shared][1:] != passage[shared][:-1])[: len(shared)]
+    first = shared[np.maximum.accumulate(np.where(begins, np.arange(len(shared)), 0))]
+    repeated = np.zeros(len(passage), dtype=bool)
+    repeated[shared] = (owner[shared] != owner[first]) | (key[shared] != key[first])
+    bits = [np.packbits(part).tobytes() for part in np.split(repeated, np.cumsum(counts)[:-1])]
+    return dealt.select(["bin", "block"]).append_column("repeated", pa.array(bits, pa.binary()))
 
 
 def without_lines(text: bytes, first: np.ndarray, until: np.ndarray) -> tuple[bytes, int]:
@@ -187,64 +310,57 @@ def without_lines(text: bytes, first: np.ndarray, until: np.ndarray) -> tuple[by
     return b"".join([*kept, text[at:]]), int((until - first)[passage].sum())
 
 
-def _remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts without the passages that the windows in ``later`` form."""
-    for batch in in_slices(batches):
-        texts, removed = [], []
-        later = batch.column("later")
-        bounds = later.offsets.to_numpy()
-        first, until = (later.values.field(k).to_numpy() for k in range(2))
-        for text, a, b in zip(batch.column("text").to_pylist(), bounds[:-1], bounds[1:], strict=True):
-            gone = 0
-            if a < b:
-                left, gone = without_lines(text.encode(), first[a:b], until[a:b])
-                text = left.decode()
-            texts.append(text)
-            removed.append(gone)
-        kept = batch.drop_columns(["text", "later"])
-        yield pa.RecordBatch.from_arrays(
-            [*kept.columns, pa.array(texts, pa.string()), pa.array(removed, pa.int32())],
-            names=[*kept.schema.names, "text", "removed_lines"],
-        )
+def _without_repeated(folder: str, bins: int):
+    """The documents of each block, and their texts without later occurrences."""
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = open_folder(folder)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            original, text, block, _, _ = _read_block(files, f"{path}/{row['block']}")
+            repeated, marks = np.zeros(len(block.heads), dtype=bool), {m["bin"]: m["repeated"] for m in row["marks"] or []}
+            for number, heads in block.bins(bins):
+                repeated[heads] = np.unpackbits(np.frombuffer(marks[number], np.uint8), count=len(heads)).astype(bool)
+            later = np.flatnonzero(block.later(repeated))
+            later = later[np.argsort(block.text[later], kind="stable")]
+            edges = np.searchsorted(block.text[later], np.arange(len(text) + 1)).tolist()
+            texts, removed = text.to_pylist(), [0] * len(text)
+            for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+                if a < b:
+                    left, removed[i] = without_lines(texts[i].encode(), block.line[later[a:b]], block.until[later[a:b]])
+                    texts[i] = left.decode()
+            columns = [original, pa.array(texts, pa.string()), pa.array(removed, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, names=["original", "text", "removed_lines"])
+
+    return clean
+
+
+def _names(schema: str) -> list[str]:
+    return [part.split()[0] for part in schema.split(", ")]
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``(original, text, removed_lines)``: each document's row, its text now, and what went.
 
-    The first occurrence is the one with the smallest ``doc_id`` (null first), then the earliest
-    line.  Rows equal in id and text are one document and keep the same lines.  Texts of fewer than
-    three lines stay as they are, and so do null and empty texts.
+    The first occurrence is the one with the smallest ``doc_id`` (a whole number; null first), then
+    the earliest line.  Rows equal in id and text are one document and keep the same lines.  Texts of
+    fewer than three lines stay as they are, and so do null and empty texts.
+
+    Documents are written in blocks.  A block sends each of its distinct windows once, however many of its
+    documents hold it, and learns which of them occurred before.
     """
     work = Workspace(docs, "passages")
-    keyed = docs.select(F.struct("*").alias("original"), "doc_id", F.xxhash64("text").alias("text_key"), "text")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    spans = work.keep(
-        keyed.select("doc_id", "text_key", "text").mapInArrow(
-            _window_rows, f"passage long, doc_id {id_type}, text_key long, line int, until int"
-        )
-    )
-    # Only hashes travel to find the repeated windows, and only occurrences of those go further.
-    # The sides are written so that each join sees their sizes and can split a frequent window.
-    repeated = work.keep(spans.groupBy("passage").count().where("count > 1").select("passage"))
-    occurrences = work.keep(spans.join(repeated, "passage"))
-    place = F.struct("doc_id", "text_key", "line", "until")
-    first = work.keep(occurrences.groupBy("passage").agg(F.min(place).alias("first")))
-    later = work.keep(
-        occurrences.join(first, "passage")
-        .where(
-            ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key")))
-            | (F.col("line") >= F.col("first.until"))  # what overlaps the first occurrence is part of it
-        )
-        .groupBy(F.col("doc_id").alias("later_id"), F.col("text_key").alias("later_key"))
-        .agg(F.collect_set(F.struct("line", "until")).alias("later"))
-    )
-    marked = keyed.join(
-        later.hint("shuffle_hash"),
-        F.col("doc_id").eqNullSafe(F.col("later_id")) & (F.col("text_key") == F.col("later_key")),
-        "left",
-    ).select("original", "text", "later")
-    schema = marked.select("original", "text").schema.add("removed_lines", IntegerType())
-    return marked.mapInArrow(_remaining, schema)
+    folder = make_folder(work.spark, f"{work.folder}/blocks")
+    keyed = docs.select(F.struct("*").alias("original"), "doc_id", F.expr("int(pmod(xxhash64(text), 65536))").alias("text_key"))
+    blocks = work.keep(keyed.mapInArrow(_store_blocks(folder), _STORED))
+    tasks = int(work.spark.conf.get("spark.sql.shuffle.partitions"))
+    bins = max(tasks, -(-(blocks.agg(F.sum("bytes")).first()[0] or 0) // BIN_BYTES))
+    # The rows only name the blocks, so their number and not their size must decide on the tasks.
+    dealt = blocks.repartition(bins, "block").mapInArrow(_deal_windows(folder, bins), _DEALT)
+    marks = dealt.groupBy("bin").applyInArrow(_mark_repeated, _MARKS)
+    known = work.keep(marks.groupBy("block").agg(F.collect_list(F.struct("bin", "repeated")).alias("marks")))
+    schema = StructType([keyed.schema["original"], StructField("text", StringType()), StructField("removed_lines", IntegerType())])
+    found = blocks.select("block").join(known, "block", "left").repartition(bins, "block")
+    return found.mapInArrow(_without_repeated(folder, bins), schema)
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:

@@ -84,6 +84,26 @@ def test_repeated_passages_leave_their_first_occurrence(documents):
     )
 
 
+@pytest.mark.parametrize("block_bytes", [200, 5000, 8 << 20])
+def test_later_occurrences_go_however_documents_are_divided(documents, monkeypatch, block_bytes):
+    monkeypatch.setattr(line_dedup, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(line_dedup, "BIN_BYTES", 2000)
+    rng = random.Random(12)
+    passages = ["".join(prose(rng, 9) + ".\n" for _ in range(4)) for _ in range(6)]
+    rows, seen, want = [], set(), []
+    for i in range(-20, 40):
+        text, left = "", ""
+        for part in rng.sample(passages, rng.randrange(3)) + [prose(rng, 30) + ".\n"]:
+            text += part
+            left += part if part not in passages or part not in seen else ""
+            seen.add(part)
+        rows += [(i * 1000, text)] * rng.choice([1, 1, 2])
+        want += [(i * 1000, left)] * (len(rows) - len(want))
+    assert Counter(want) == Counter(
+        (r["original"]["doc_id"], r["text"]) for r in line_dedup.drop_repeated_passages(documents(*rng.sample(rows, len(rows))).repartition(4)).collect()
+    )
+
+
 def test_repeated_passages_of_short_lines(documents):
     rng = random.Random(4)
     verse = "\n".join(prose(rng, 1) for _ in range(40)) + "\n"
