@@ -71,7 +71,7 @@ class PieceEncoder:
     time only.
     """
 
-    def __init__(self, encode: Encode, specials: Sequence[str] = (), capacity: int = 1_000_000):
+    def __init__(self, encode: Encode, specials: Sequence[str] = (), capacity: int = 250_000):
         self.encode, self.capacity = encode, capacity
         self.specials = [special.encode() for special in specials]
         self._reset()
@@ -170,7 +170,7 @@ def library_encoder(path: str) -> PieceEncoder:
     def encode(texts: list[str]) -> list[list[int]]:
         return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return PieceEncoder(encode, specials, capacity=500_000)
+    return PieceEncoder(encode, specials)
 
 
 def byte_alphabet() -> dict[str, int]:
