@@ -89,7 +89,9 @@ def line_starts(data: np.ndarray, texts: np.ndarray = _ONE_TEXT) -> np.ndarray:
     least = np.pad(np.where(sentence[reach:] == sentence[:-reach], least, np.uint64(0)), reach)
     for step in _STEPS:
         least = np.maximum(least[:-step], least[step:])
-    return np.union1d(starts, words[1:][(least == rank)[1:] & joined])
+    begins = np.zeros(len(data), dtype=bool)
+    begins[starts] = begins[words[1:][(least == rank)[1:] & joined]] = True
+    return np.flatnonzero(begins)
 
 
 def word_starts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -359,7 +361,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     marks = dealt.groupBy("bin").applyInArrow(_mark_repeated, _MARKS)
     known = work.keep(marks.groupBy("block").agg(F.collect_list(F.struct("bin", "repeated")).alias("marks")))
     schema = StructType([keyed.schema["original"], StructField("text", StringType()), StructField("removed_lines", IntegerType())])
-    found = blocks.select("block").join(known, "block", "left").repartition(bins, "block")
+    found = blocks.select("block").join(known, "block", "left").repartition(bins, F.hash("block"))
     return found.mapInArrow(_without_repeated(folder, bins), schema)
 
 
