@@ -99,7 +99,7 @@ def plan_windows(counts: dict[int, int], capacity: int = WINDOW) -> Plan:
 def _pieces(tokenizer: str, window: int, end_id: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_level_encoder(tokenizer)
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, 2 << 20):  # ids take several times the bytes of their text
             rows, starts, pieces, totals = [], [], [], []
             for row, ids in enumerate(encoder(as_bytes(batch.column("text")))):
                 ids = np.append(ids, np.int32(end_id))
@@ -137,7 +137,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id
     pieces = work.keep(
         docs.select("doc_id", "text").mapInArrow(
             _pieces(tokenizer, window, end_id), f"doc_id {kind}, start long, length int, doc_tokens long, ids array<int>"
-        )
+        ),
+        row_group_bytes=16 << 20,
     )
     # Pieces of one length are ranked in many shares, as one length can be that of most pieces.
     share = F.pmod(F.xxhash64("doc_id", "start"), F.lit(int(work.spark.conf.get("spark.sql.shuffle.partitions"))))

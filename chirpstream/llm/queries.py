@@ -120,7 +120,7 @@ def with_checksums(rows: DataFrame) -> DataFrame:
     kept = [name for name in rows.columns if name != "ids"]
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, 2 << 20):
             column = batch.column("ids")
             ids, bounds = column.flatten().to_numpy().astype("<u4"), np.asarray(column.offsets)
             bounds = bounds - bounds[0]

@@ -20,11 +20,14 @@ class Workspace:
         self.folder = new_run_dir(self.spark, name)
         self._tables = 0
 
-    def keep(self, frame: DataFrame) -> DataFrame:
-        """Write ``frame`` and return a DataFrame that reads what was written."""
+    def keep(self, frame: DataFrame, row_group_bytes: int = 128 << 20) -> DataFrame:
+        """Write ``frame`` and return a DataFrame that reads what was written.
+
+        Each task holds a row group in memory; long arrays are better written in smaller ones.
+        """
         self._tables += 1
         path = f"{self.folder}/table-{self._tables}"
-        frame.write.parquet(path)
+        frame.write.option("parquet.block.size", row_group_bytes).parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
 
