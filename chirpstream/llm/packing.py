@@ -11,10 +11,8 @@ fills many windows.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,32 +52,13 @@ def fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:
     return chosen
 
 
-@dataclass(frozen=True)
-class Plan:
-    """Where the pieces of each length go, by their rank among the pieces of that length.
+def plan_windows(counts: dict[int, int], capacity: int = WINDOW) -> dict[int, list[tuple[int, int, int, int]]]:
+    """Fill windows until no piece is left; ``counts`` has the number of pieces of each length.
 
-    Per length: the first rank of each step, and for that step its first window, the number of
-    such pieces in a window, and where in the window the first of them lies.
+    Says for each length where its pieces go, by their rank among the pieces of that length: the
+    first rank of each step, and for that step its first window, the number of such pieces in a window,
+    and where in the window the first of them lies.
     """
-
-    steps: dict[int, np.ndarray]
-    windows: int
-
-    def place(self, lengths: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Window number and offset of each piece."""
-        window, offset = np.empty(len(ranks), dtype=np.int64), np.empty(len(ranks), dtype=np.int64)
-        for length in np.unique(lengths):
-            at = np.flatnonzero(lengths == length)
-            steps = self.steps[int(length)]
-            step = steps[np.searchsorted(steps[:, 0], ranks[at], side="right") - 1]
-            inside = ranks[at] - step[:, 0]
-            window[at] = step[:, 1] + inside // step[:, 2]
-            offset[at] = step[:, 3] + inside % step[:, 2] * length
-        return window, offset
-
-
-def plan_windows(counts: dict[int, int], capacity: int = WINDOW) -> Plan:
-    """Fill windows until no piece is left; ``counts`` has the number of pieces of each length."""
     left = dict(counts)
     steps: dict[int, list[tuple[int, int, int, int]]] = {length: [] for length in counts}
     windows = 0
@@ -93,7 +72,7 @@ def plan_windows(counts: dict[int, int], capacity: int = WINDOW) -> Plan:
             offset += n * length
         windows += times
         left = {length: n for length, n in left.items() if n}
-    return Plan({length: np.array(found, dtype=np.int64) for length, found in steps.items()}, windows)
+    return steps
 
 
 def _pieces(tokenizer: str, window: int, end_id: int):
@@ -149,14 +128,21 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id
     )
     plan = plan_windows({r["length"]: r["n"] for r in shares.groupBy("length").agg(F.sum("count").alias("n")).collect()}, window)
 
-    @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        sequence, offset = plan.place(length.to_numpy(), rank.to_numpy())
-        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
-
-    ranked = shared.selectExpr("*", "row_number() OVER (PARTITION BY length, share ORDER BY doc_id, start) - 1 AS rank")
-    return (
-        ranked.join(work.keep(before), ["length", "share"])
-        .withColumn("place", place("length", F.col("rank") + F.col("ranks_before")))
-        .select("doc_id", "start", F.col("length").cast("long").alias("length"), "doc_tokens", "ids", "place.*")
+    # One row for each length, so at most as many as a window has ids.
+    steps = work.spark.createDataFrame(list(plan.items()), "length int, steps array<struct<first: long, window: long, number: long, at: long>>")
+    ranked = (
+        shared.selectExpr("*", "row_number() OVER (PARTITION BY length, share ORDER BY doc_id, start) - 1 AS rank_in_share")
+        .join(work.keep(before), ["length", "share"])
+        .join(F.broadcast(steps), "length")
+        .withColumn("rank", F.col("rank_in_share") + F.col("ranks_before"))
+        .withColumn("step", F.expr("element_at(filter(steps, s -> s.first <= rank), -1)"))
+    )
+    return ranked.selectExpr(
+        "doc_id",
+        "start",
+        "CAST(length AS long) AS length",
+        "doc_tokens",
+        "ids",
+        "step.window + (rank - step.first) div step.number AS sequence_id",
+        "step.at + (rank - step.first) % step.number * length AS offset",
     )
