@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chirpstream.session import build_session
+from chirpstream.sources.folders import make_folder
 from chirpstream.sources.topic import read_topic_stream
 from chirpstream.streaming.collector import CollectorWriter
 from chirpstream.streaming.history import stream_id_for
@@ -38,6 +39,8 @@ def start_analytics(spark: SparkSession, args: argparse.Namespace) -> StreamingQ
             landed_topic=args.landed,
             interval_seconds=args.interval,
             available_now=args.once,
+            once_within=args.once_within,
+            catalog_prefix=args.name,
         ),
     )
 
@@ -53,6 +56,8 @@ def start_collector(spark: SparkSession, args: argparse.Namespace) -> StreamingQ
         servers=args.servers,
         landed_root=f"{args.root}/topics",
     )
+    if not args.servers:
+        make_folder(spark, writer.landed_root)  # so that readers of the topic can start first
     records = read_topic_stream(spark, args.topic, servers=args.servers, landed_path=args.landed)
     stream = records.writeStream.foreachBatch(writer).option("checkpointLocation", args.checkpoint)
     trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.interval} seconds"}
@@ -72,7 +77,10 @@ def parse(argv: list[str] | None = None) -> argparse.Namespace:
     shared.add_argument("--once", action="store_true", help="process what is available, then end")
     parser = argparse.ArgumentParser(prog="chirpstream.live", description="Start a live job.")
     jobs = parser.add_subparsers(dest="job", required=True)
-    jobs.add_parser("analyse", parents=[shared]).set_defaults(start=start_analytics)
+    analyse = jobs.add_parser("analyse", parents=[shared])
+    analyse.add_argument("--name", default="posts", help="what the names of the history and report tables begin with")
+    analyse.add_argument("--once-within", help="for a topic filled by the collector: leave out what it sent again within, say, '1 day'")
+    analyse.set_defaults(start=start_analytics)
     collect = jobs.add_parser("collect", parents=[shared])
     collect.add_argument("--phrases", required=True, help="Parquet table of tracked phrases")
     collect.add_argument("--to", required=True, help="topic that receives the kept posts")
@@ -86,6 +94,12 @@ def parse(argv: list[str] | None = None) -> argparse.Namespace:
     return args
 
 
+def run(spark: SparkSession, argv: list[str]) -> None:
+    """Start the job that a command line describes and wait until it ends."""
+    args = parse(argv)
+    args.start(spark, args).awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> int:
     """Start the job and wait until it ends; a failed batch ends it with an error."""
     args = parse(argv)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from chirpstream.operators import rankings, trends
 
+REPORT_SCHEMA = "report STRING, key STRING, minutes STRING, rank INT, cnt BIGINT"
 REPORT_NAMES = {"lang": "langs", "hashtags": "hashtags", "source": "sources"}
 
 

@@ -9,11 +9,14 @@ production the same writers run with a processing-time trigger instead.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirpstream import live
 from chirpstream.operators import rankings
-from chirpstream.operators.reports import build_reports, stack_reports
+from chirpstream.operators.reports import REPORT_NAMES, REPORT_SCHEMA, build_reports, stack_reports
 from chirpstream.plans import job
 from chirpstream.plans.keywords import PHRASE_MATCH_CTES
 from chirpstream.plans.topic import TOPIC_REFERENCE_CTES
@@ -218,6 +221,27 @@ def collect_tracked_posts(spark: SparkSession, tables_dir: str, topic: str = "po
     return kept.select("kafka_partition", "kafka_offset", "value")
 
 
+@job
+def collect_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four reports on tracked posts, from incoming messages through both live jobs.
+
+    The collector keeps the tracked posts and fills a topic, which the counting job reads with no
+    earlier history.  Each is started by the command line that starts it in production and ends when
+    everything has been processed.
+    """
+    root, name = new_run_dir(spark, "collect-and-report"), f"tracked_{uuid.uuid4().hex}"
+    messages, phrases = (tables.table_path(tables_dir, table) for table in ("post_messages", "track_phrases"))
+    collector = ["--landed", messages, "--phrases", phrases, "--root", f"{root}/collector", "--to", "tracked"]
+    analytics = ["--landed", f"{root}/collector/topics", "--topic", "tracked", "--root", f"{root}/analytics", "--name", name]
+    live.run(spark, ["collect", *collector, "--once"])
+    live.run(spark, ["analyse", *analytics, "--once-within", "1 day", "--once"])
+    stacked = spark.createDataFrame([], REPORT_SCHEMA)
+    for report in (*REPORT_NAMES.values(), "trend"):
+        if spark.catalog.tableExists(f"{name}_report_{report}"):  # without a tracked post there is none
+            stacked = stacked.unionByName(spark.table(f"{name}_report_{report}"))
+    return stacked
+
+
 @job
 def report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild and publish the four reports from the stored history."""
