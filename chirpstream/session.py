@@ -57,13 +57,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs keep checkpoints, history tables and lineage cuts under the folder
     named by ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``),
-    which a cluster points at shared storage.  When a session names none,
-    a folder inside the session's warehouse (``spark.sql.warehouse.dir``,
-    where managed tables live) is used and set as the checkpoint folder.
+    which a cluster points at shared storage.  A local session that names none
+    uses a folder inside its warehouse (``spark.sql.warehouse.dir``); on a
+    cluster that could be one machine's disk, so there it is an error.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors reach")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = f"{warehouse.rstrip('/')}/_chirpstream_checkpoints"
     if not sc.getCheckpointDir():
