@@ -146,6 +146,9 @@ _FIELD_SQL = {
     "user_id": _id_sql("$.user.id"),
     # The post that a deletion notice names, decoded only on request.
     "deleted_id": _id_sql("$.delete.status.id"),
+    # The number of posts that a limit notice says were withheld, decoded only on request.
+    "track": f"CASE WHEN {_type_of('$.limit.track')} = 'BIGINT' AND variant_get(_doc, '$.limit.track', 'bigint') >= 0 "
+    "THEN variant_get(_doc, '$.limit.track', 'bigint') END",
 }
 
 
@@ -153,8 +156,8 @@ def _decoded_struct_sql(columns: list[str]) -> str:
     """One struct per message: ``reason`` plus the post fields (null for rejects)."""
     parts = ["'reason', _reason"]
     for name in columns:
-        # Any object can be a deletion notice, also one that is no post for its entities.
-        readable = "coalesce(_reason, 'bad_entities') = 'bad_entities'" if name == "deleted_id" else "_reason IS NULL"
+        # Any object can be a notice, also one that is no post for its entities.
+        readable = "coalesce(_reason, 'bad_entities') = 'bad_entities'" if name in ("deleted_id", "track") else "_reason IS NULL"
         parts.append(
             f"'{name}', CAST(CASE WHEN {readable} THEN {_FIELD_SQL[name]} END AS {POST_TYPES.get(name, 'BIGINT')})"
         )
@@ -171,6 +174,7 @@ def decode_frame(
     carry: list[str] | None = None,
     with_account: bool = False,
     with_deletions: bool = False,
+    with_limits: bool = False,
 ) -> DataFrame:
     """Decode the ``value`` column of ``df`` into ``reason`` plus post fields.
 
@@ -178,7 +182,8 @@ def decode_frame(
     ``carry`` columns are passed through.  ``reason`` is null for posts; the
     post fields are null for rejects.  The result keeps ``value`` unchanged.
     ``with_account`` adds ``user_id``, the id of the posting account, and
-    ``with_deletions`` adds ``deleted_id``, the post that a notice deletes.
+    ``with_deletions`` adds ``deleted_id``, the post that a notice deletes, and
+    ``with_limits`` ``track``, how many posts a notice says were withheld.
     """
     carry = list(carry if carry is not None else [c for c in df.columns if c != value])
     keep = [_quoted(c) for c in carry]
@@ -196,7 +201,7 @@ def decode_frame(
         f"{_type_of('$.entities')} AS _ent_type",
         f"{_type_of('$.entities.hashtags')} AS _tag_type",
     ).selectExpr(*keep, "_raw", "_text", "_doc", "_tag_type", f"{_REASON_SQL} AS _reason")
-    columns = [*POST_COLUMNS, *["user_id"] * with_account, *["deleted_id"] * with_deletions]
+    columns = [*POST_COLUMNS, *["user_id"] * with_account, *["deleted_id"] * with_deletions, *["track"] * with_limits]
     out = [f"_raw AS {_quoted(value)}", "reason", *columns]
     return typed.selectExpr(*keep, "_raw", f"inline({_decoded_struct_sql(columns)})").selectExpr(*keep, *out)
 
