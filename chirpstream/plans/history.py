@@ -10,7 +10,8 @@ for every reader of the history.
 from __future__ import annotations
 
 import hashlib
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from chirpstream.plans import job
 from chirpstream.plans.topic import TOPIC_REFERENCE_CTES, topic_posts
 from chirpstream.session import new_run_dir
 from chirpstream.sources import catalog, tables
+from chirpstream.sources.span_totals import SpanTotals
 from chirpstream.sources.tables import DIMENSIONS, HISTORY_TABLES
 
 # SQL over the language history by table name: totals per UTC day.
@@ -36,6 +38,9 @@ DEFAULT_PERIOD = (
     datetime(2026, 2, 16, tzinfo=timezone.utc),
 )
 
+# Periods of rolling_rankings.
+ROLLING_PERIODS = {"day": timedelta(days=1), "week": timedelta(weeks=1), "four_weeks": timedelta(weeks=4)}
+
 
 # Reference statements of the history jobs in plain SQL over the stored
 # tables (DuckDB dialect, timestamps as UTC wall-clock time).  Tests run them
@@ -89,6 +94,23 @@ FROM ranked
 WHERE rnk <= CASE dimension WHEN 'hashtags' THEN 20 ELSE 10 END
 """
 
+ROLLING_RANKINGS_SQL = f"""
+WITH s AS ({_STACKED_HISTORY_SQL}),
+totals AS (
+  SELECT period, dimension, key, CAST(SUM(count) AS BIGINT) AS cnt
+  FROM s
+  CROSS JOIN (SELECT date_trunc('hour', MAX(batch_time)) + INTERVAL 1 HOUR AS until FROM s)
+  CROSS JOIN (VALUES ('day', 24), ('week', 168), ('four_weeks', 672)) p(period, hours)
+  WHERE batch_time >= until - to_hours(hours)
+  GROUP BY period, dimension, key
+)
+SELECT period, dimension, key, CAST(rnk AS INTEGER) AS rank, cnt
+FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY period, dimension ORDER BY cnt DESC, key) AS rnk FROM totals
+)
+WHERE rnk <= CASE dimension WHEN 'hashtags' THEN 20 ELSE 10 END
+"""
+
 DAILY_LANG_TOTALS_REFERENCE_SQL = """
 SELECT CAST((batch_time AT TIME ZONE 'UTC') AS DATE) AS day, lang, CAST(SUM(count) AS BIGINT) AS cnt
 FROM lang_batches
@@ -202,6 +224,34 @@ def period_rankings(
     return rankings.top_k_per_dimension(rankings.stacked_history_totals(hist), ks or rankings.CHART_K)
 
 
+def stacked_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored batch counts of all dimensions: ``(dimension, key, batch_time, count)``."""
+    parts = [t.select(F.lit(d).alias("dimension"), "key", "batch_time", "count") for d, t in _histories(spark, tables_dir).items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+@job
+def rolling_rankings(spark: SparkSession, tables_dir: str, totals_dir: str | None = None, ks: dict[str, int] | None = None) -> DataFrame:
+    """Rankings over the last day, week and four weeks of the stored history.
+
+    The periods end with the hour of the latest batch.  They are added up from the totals of whole
+    spans of hours under ``totals_dir``, which each run brings up to date; without it they are made
+    anew.  An empty history gives no rows.
+    """
+    history = stacked_batches(spark, tables_dir)
+    # The start of the hour, as seconds; it may still be going on, so its batches are read as stored.
+    latest = history.agg(F.expr("unix_seconds(date_trunc('HOUR', max(batch_time)))")).first()[0]
+    hour = datetime.fromtimestamp(latest or 0, timezone.utc)
+    spans = SpanTotals(spark, totals_dir or new_run_dir(spark, "span-totals"))
+    spans.update(history, hour)
+    end = hour + timedelta(hours=1)
+    ranked = [
+        rankings.top_k_per_dimension(spans.totals(history, end - length, end), ks).select(F.lit(period).alias("period"), "*")
+        for period, length in ROLLING_PERIODS.items()
+    ]
+    return reduce(DataFrame.unionByName, ranked)
+
+
 @job
 def history_sql(spark: SparkSession, tables_dir: str, table: str = "lang_batches") -> DataFrame:
     """Daily language totals, queried by table name through the catalog."""

@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(folder)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder; none if it is missing."""
+    files, folder = _open(spark, path)
+    return [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create ``path`` if it is missing, so that a table without rows can be read; returns it."""
     files, folder = _open(spark, path)
