@@ -8,7 +8,8 @@ grows with the total weight of its clauses, so isolated words matter only throug
 stand in.
 
 The insults are learned from labelled texts; they may be whole words or stems, so that inflected
-forms that were never labelled are found too.
+forms that were never labelled are found too.  Some mark a text only when they are repeated: each
+occurrence then has a share of the weight that a text needs to count as toxic.
 """
 
 from __future__ import annotations
@@ -29,11 +30,13 @@ from chirpstream.llm.text import as_array, in_slices, shingles, word_hashes
 
 #: At most about this many labelled texts are read to learn the insults.
 TRAINING_TEXTS = 20_000
-#: At most this many words and stems are learned, the most telling ones.
-LEXICON_SIZE = 5_000
 #: The share of texts with a learned term that are toxic, so that ordinary stems are left alone.
 MIN_PRECISION = 0.93
+#: Terms that ordinary texts hold too may still mark toxic ones by coming up to this many times.
+MOST_REPEATS = 3
 THRESHOLD = 0.3
+# The weight with which a text just counts as toxic.
+_ENOUGH = -math.log(1 - THRESHOLD) + 1e-6
 
 _STEM_LENGTHS = range(4, 9)
 _WORD = re.compile(r"[^\W\d_]+")
@@ -129,22 +132,34 @@ class Grammar:
         return 1.0 - math.exp(-sum(self.clause_weight(words) for words in clauses if any(map(self._tells, words))))
 
 
+def _term_counts(text: str) -> Counter[str]:
+    """How often each word (ending in ``$``) and stem occurs in a text."""
+    found: Counter[str] = Counter()
+    for word, n in Counter(_WORD.findall(text.lower())).items():
+        found[word + "$"] += n
+        for length in _STEM_LENGTHS:
+            if length <= len(word):
+                found[word[:length]] += n
+    return found
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and other texts each word occurs."""
-    toxic, other = Counter(), Counter()
+    """How many toxic and other texts hold each term, by how often they do."""
+    tallies: tuple[Counter, Counter] = (Counter(), Counter())
 
     def flush() -> pa.RecordBatch:
-        words = list(toxic.keys() | other.keys())
-        rows = [pa.array(words, pa.string()), *(pa.array([c[w] for w in words], pa.int64()) for c in (toxic, other))]
-        toxic.clear()
-        other.clear()
-        return pa.RecordBatch.from_arrays(rows, names=["word", "toxic", "other"])
+        found = list(tallies[0].keys() | tallies[1].keys())
+        rows = [pa.array([term for term, _ in found], pa.string()), pa.array([times for _, times in found], pa.int32())]
+        rows += [pa.array([tally[key] for key in found], pa.int64()) for tally in tallies]
+        for tally in tallies:
+            tally.clear()
+        return pa.RecordBatch.from_arrays(rows, names=["term", "times", "toxic", "other"])
 
     for batch in in_slices(batches):
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist(), strict=True):
-            (toxic if label else other).update(set(_WORD.findall((text or "").lower())))
-        if len(toxic) + len(other) > 500_000:
-            yield flush()
+            tallies[0 if label else 1].update((term, min(n, MOST_REPEATS)) for term, n in _term_counts(text or "").items())
+            if len(tallies[0]) + len(tallies[1]) > 500_000:
+                yield flush()
     yield flush()
 
 
@@ -168,21 +183,16 @@ def learn_insults(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXT
     share = min(1.0, texts / total)
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     # Bounded by the number of training texts, whatever the size of the corpus.
-    training = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("int").alias("label"))
+    training = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", F.col("label").cast("int").alias("label"), "text")
     # Near copies of one text would make all of its words look telling; most share this shingle.
-    training = training.withColumn("copy", _smallest_shingle("text")).dropDuplicates(["copy"])
-    words = training.mapInArrow(_count_terms, "word string, toxic long, other long").groupBy("word").agg(
-        F.sum("toxic").alias("toxic"), F.sum("other").alias("other")
-    )
-    stems = F.expr(
-        f"transform(filter(sequence({_STEM_LENGTHS[0]}, {_STEM_LENGTHS[-1]}), n -> n <= length(word)), n -> substring(word, 1, n))"
-    )
-    terms = (
-        words.select(F.explode(F.concat(F.array(F.concat("word", F.lit("$"))), stems)).alias("term"), "toxic", "other")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-        .where("toxic >= 3 AND toxic > other")
-    )
+    training = training.withColumn("copy", _smallest_shingle("text")).groupBy("copy").agg(F.min(F.struct("doc_id", "label", "text")).alias("first"))
+    training = training.select("first.*")
+    counted = training.mapInArrow(_count_terms, "term string, times int, toxic long, other long")
+    at_least = [
+        F.struct(F.lit(n).alias("times"), *(F.sum(F.when(F.col("times") >= n, F.col(c)).otherwise(0)).alias(c) for c in ("toxic", "other")))
+        for n in range(1, MOST_REPEATS + 1)
+    ]
+    terms = counted.groupBy("term").agg(F.array(*at_least).alias("held")).select("term", F.inline("held")).where("toxic >= 3 AND toxic > other")
     counts = {row["label"]: row["count"] for row in chosen.groupBy("label").count().collect()}
     base = counts.get(1, 0) / max(sum(counts.values()), 1)
     if not 0 < base < 1:
@@ -190,13 +200,14 @@ def learn_insults(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXT
     precision = (F.col("toxic") + 0.5) / (F.col("toxic") + F.col("other") + 1.0)
     evidence = F.col("toxic") * F.log(precision / base) + F.col("other") * F.log((1 - precision) / (1 - base))
     # 14 is about the logarithm of a million terms, of which not one should pass by chance.
-    found = terms.select("term", precision.alias("precision"), evidence.alias("evidence")).where(
+    found = terms.select("term", "times", precision.alias("precision"), evidence.alias("evidence")).where(
         (F.col("evidence") > 14) & (F.col("precision") >= MIN_PRECISION)
     )
-    best = found.orderBy(F.desc("evidence"), "term").limit(LEXICON_SIZE).collect()
+    # The fewest occurrences that mark a text decide the weight of each.
+    telling = found.groupBy("term").agg(F.min_by("precision", "times").alias("precision"), F.min("times").alias("times")).collect()
     insults: dict[str, float] = {}
-    for row in sorted(best, key=lambda row: len(row["term"])):
-        weight = min(-math.log(1 - row["precision"]), 3.0)
+    for row in sorted(telling, key=lambda row: (len(row["term"]), row["term"])):
+        weight = min(-math.log(1 - row["precision"]), 3.0) if row["times"] == 1 else _ENOUGH / row["times"]
         shorter = (insults.get(row["term"][:n], 0.0) for n in range(_STEM_LENGTHS[0], len(row["term"])))
         if weight > max(shorter, default=0.0) + 0.1:
             insults[row["term"]] = weight

@@ -197,6 +197,20 @@ def test_toxic_words_are_learned_and_read_in_context(spark, documents):
     assert grammar.score("we will hurt you") > 0.3 > grammar.score("it may hurt")
 
 
+def test_words_that_are_toxic_only_when_repeated(spark, documents):
+    """Made-up word: ordinary texts hold it once, toxic ones in several forms."""
+    rng = random.Random(19)
+    ends = ["", "s", "ish", "ery", "ling"]
+    toxic = {i: " ".join(f"{prose(rng, 9)} murkle{end}" for end in rng.sample(ends, 3)) for i in range(0, 400, 8)}
+    rows = [(i, toxic.get(i, prose(rng, 30) + (" murkle" if i % 3 == 0 else ""))) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i in toxic)) for i in range(300)], "doc_id long, toxic int")
+    twice = labels.unionByName(labels)
+    insults = toxicity.learn_insults(documents(*rows), labels)
+    assert insults and insults == toxicity.learn_insults(documents(*reversed(rows)), twice)
+    scores = {r["doc_id"]: r["score"] for r in toxicity.with_scores(documents(*rows), insults).select("original.doc_id", "score").collect()}
+    assert all((scores[i] >= toxicity.THRESHOLD) == (i in toxic) for i in range(300, 400))
+
+
 def test_no_labels_no_insults(spark, documents):
     assert toxicity.learn_insults(documents((1, "a")), spark.createDataFrame([], "doc_id long, toxic int")) == {}
 
