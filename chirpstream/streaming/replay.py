@@ -1,8 +1,8 @@
 """Replaying collector archive files as a stream of numbered lines.
 
-New daily files are picked up while the query runs, a bounded number per
-micro-batch.  Each batch numbers the lines of its files (a file never spans
-two batches) and replaces its own partition of the output table, so a
+New daily files are picked up while the query runs, in name order and a
+bounded number per micro-batch.  Each batch numbers the lines of its files (a
+file never spans two batches) and replaces its own partition of the output table, so a
 restart from the checkpoint neither loses nor repeats a line.  The output
 has the landed archive's shape, ``(file_name, line_no, line)``, so every
 archive job runs on it unchanged.
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from chirpstream.sources.archive import number_lines, stream_archive_files
+from chirpstream.sources.archive import read_archive_files, stream_archive_names
 from chirpstream.streaming.history import stream_id_for, write_batch_partition
 
 LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING, stream_id STRING, batch_id BIGINT"
@@ -31,18 +31,11 @@ class ArchiveReplayWriter:
     stream_id: str
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        if batch_df.isEmpty():
-            return
-        # Numbering reads the lines twice (counts per split, then rows); the
-        # batch's files are read once.
-        raw = batch_df.select(
-            "value", "_path", "_split", F.monotonically_increasing_id().alias("_seq")
-        ).persist()
-        try:
-            lines = number_lines(raw, self.root).select("file_name", "line_no", F.col("value").alias("line"))
-            write_batch_partition(lines, self.path, self.stream_id, batch_id)
-        finally:
-            raw.unpersist()
+        # As many names as the stream takes at a time.
+        names = [row["file_name"] for row in batch_df.collect()]
+        if names:
+            lines = read_archive_files(batch_df.sparkSession, self.root, names=names)
+            write_batch_partition(lines.withColumnRenamed("value", "line"), self.path, self.stream_id, batch_id)
 
 
 def replay_archive_files(
@@ -55,7 +48,7 @@ def replay_archive_files(
     """
     writer = ArchiveReplayWriter(root=root, path=out, stream_id=stream_id_for(checkpoint))
     return (
-        stream_archive_files(spark, root, max_files_per_trigger)
+        stream_archive_names(spark, root, max_files_per_trigger)
         .writeStream.foreachBatch(writer)
         .option("checkpointLocation", checkpoint)
     )
