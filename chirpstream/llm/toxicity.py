@@ -118,7 +118,7 @@ class Grammar:
     def _tells(self, word: str) -> bool:
         known = self._telling.get(word)
         if known is None:
-            if len(self._telling) > 1_000_000:
+            if len(self._telling) > 250_000:
                 self._telling.clear()
             known = self._telling[word] = self.read(word)[0] in (INSULT, VIOLENT)
         return known
@@ -158,7 +158,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist(), strict=True):
             tallies[0 if label else 1].update((term, min(n, MOST_REPEATS)) for term, n in _term_counts(text or "").items())
-            if len(tallies[0]) + len(tallies[1]) > 500_000:
+            if len(tallies[0]) + len(tallies[1]) > 100_000:
                 yield flush()
     yield flush()
 
