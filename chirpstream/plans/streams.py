@@ -30,6 +30,7 @@ from chirpstream.streaming.landing import POST_TABLE_SCHEMA, LandingWriter
 from chirpstream.streaming.minute_counts import (
     minute_count_writer,
     read_table,
+    state_stores_for_cores,
     use_rocksdb_state,
 )
 from chirpstream.streaming.pipeline import PipelineConfig, StreamPostAnalytics
@@ -143,7 +144,11 @@ def streaming_minute_hashtag_counts(spark: SparkSession, tables_dir: str) -> Dat
     run = new_run_dir(spark, "minute-counts")
     use_rocksdb_state(spark)
     table = f"{run}/table"
-    _run(minute_count_writer(_topic_stream(spark, tables_dir), table, f"{run}/checkpoint"))
+    records = _topic_stream(spark, tables_dir)
+    if not tables.fills_all_cores(tables.read_table(spark, tables_dir, "post_messages")):
+        records = records.repartition(spark.sparkContext.defaultParallelism)  # decoding costs far more than reading
+    with state_stores_for_cores(spark):
+        _run(minute_count_writer(records, table, f"{run}/checkpoint"))
     return read_table(spark, table).select("minutes", "hashtags", "cnt")
 
 

@@ -4,8 +4,8 @@ A stateful streaming aggregation counts trend events per (minute label,
 tag) with no watermark: no post is ever too late, and a post days late
 still adds to its creation minute.  In update mode each micro-batch emits
 only the (minute, tag) rows whose totals changed; ``MinuteCountUpserter``
-merges them into a Parquet table partitioned by the hour part of the label,
-rewriting only the hours those rows touch.
+merges them into a Parquet table partitioned by the day part of the label,
+rewriting only the days those rows touch.
 
 The state holds one row per (minute, tag) ever seen, so its size follows
 the time span times the tag vocabulary, not the number of posts.  For large
@@ -15,12 +15,16 @@ states, use the RocksDB state store provider (set by
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TABLE_SCHEMA = "minutes STRING, hashtags STRING, cnt BIGINT, hour_label STRING"
+from chirpstream.sources.folders import make_folder
+
+TABLE_SCHEMA = "minutes STRING, hashtags STRING, cnt BIGINT, day_label STRING"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -32,22 +36,40 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
+@contextmanager
+def state_stores_for_cores(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside get at most two state stores for each core.
+
+    A stream keeps one store for each shuffle partition.  Every batch opens and commits all of them,
+    which takes longer than counting where there are many more stores than cores.  The number stays
+    with the stream's checkpoint.
+    """
+    key = "spark.sql.shuffle.partitions"
+    given = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(given), 2 * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, given)
+
+
 # Minute labels as collectors write them: "Mon Mar 02 13:07" or "2026-03-02T13:07".
 _KNOWN_LABEL = r"^([A-Z][a-z]{2} [A-Z][a-z]{2} \d\d|\d{4}-\d\d-\d\dT?) ?\d\d:"
 
 
-def hour_label(minutes) -> F.Column:
-    """The hour part of a minute label, which names its partition.
+def day_label(minutes) -> F.Column:
+    """The day part of a minute label, which names its partition.
 
-    Labels come from free text; all that are not a time share the partition
+    Posts of many weeks may arrive together, and a partition for each of their hours would make
+    more than a thousand tiny files.  Labels come from free text; all that are not a time share the partition
     ``other``, so no partition value is blank and their number is bounded.
     """
-    return F.when(minutes.rlike(_KNOWN_LABEL), F.substring(minutes, 1, 13)).otherwise(F.lit("other"))
+    return F.when(minutes.rlike(_KNOWN_LABEL), F.substring(minutes, 1, 10)).otherwise(F.lit("other"))
 
 
 def create_table(spark: SparkSession, path: str) -> None:
     """Create the empty table folder, if missing, so the first merge can read it."""
-    spark.createDataFrame([], TABLE_SCHEMA).write.mode("append").partitionBy("hour_label").parquet(path)
+    make_folder(spark, path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -59,11 +81,12 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 class MinuteCountUpserter:
     """``foreachBatch`` function merging changed (minute, tag) totals.
 
-    For every hour a batch touches, the hour's rows are rebuilt as the stored
+    For every day a batch touches, the day's rows are rebuilt as the stored
     rows minus the changed keys plus the new totals, materialised once with
     ``checkpoint()`` (cutting the lineage that still reads the old files),
-    and written over that hour's partition only.  Rerunning a batch writes the
-    same totals again, so the table is unaffected.
+    and written over that day's partition only.  Where none of the days is
+    stored yet, the new totals are written as they are.  Rerunning a batch
+    writes the same totals again, so the table is unaffected.
     """
 
     path: str
@@ -74,21 +97,24 @@ class MinuteCountUpserter:
         # again; the batch is persisted and counted once, so the state store
         # of each partition is loaded and committed exactly once.
         changed = updates.select(
-            "minutes", "hashtags", "cnt", hour_label(F.col("minutes")).alias("hour_label")
+            "minutes", "hashtags", "cnt", day_label(F.col("minutes")).alias("day_label")
         ).persist()
         try:
             if changed.count() == 0:
                 return
-            hours = [r[0] for r in changed.select("hour_label").distinct().collect()]
-            stored = read_table(spark, self.path).where(F.col("hour_label").isin(hours))
-            kept = stored.join(changed.select("minutes", "hashtags"), ["minutes", "hashtags"], "left_anti")
-            merged = kept.unionByName(changed).checkpoint(eager=True)
+            days = [r[0] for r in changed.select("day_label").distinct().collect()]
+            stored = read_table(spark, self.path).where(F.col("day_label").isin(days))
+            merged = changed
+            if not stored.isEmpty():
+                kept = stored.join(changed.select("minutes", "hashtags"), ["minutes", "hashtags"], "left_anti")
+                merged = kept.unionByName(changed).checkpoint(eager=True)
             (
-                # A file per touched hour; a busy hour is split over several tasks.
-                merged.hint("rebalance", "hour_label")
+                # A file per touched day.  Streams with state run without adaptive execution,
+                # which ignores rebalance hints: every task would write a file for every day.
+                merged.repartition("day_label")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("hour_label")
+                .partitionBy("day_label")
                 .parquet(self.path)
             )
         finally:
