@@ -41,7 +41,8 @@ class LandingWriter:
         carry = [*self.keys, "arrived_at"]
         decoded = decode_frame(
             spread_small_scan(batch_df.select(*carry, "value")), value="value", carry=carry
-        ).persist()
+        )
+        decoded = post_ops.without_post_bytes(decoded).persist()
         try:
             posts = post_ops.posts_of(decoded, carry).withColumn(
                 "arrival_date", F.to_date("arrived_at")
