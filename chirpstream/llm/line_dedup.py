@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from chirpstream.llm.storage import Workspace, open_folder
-from chirpstream.llm.text import BYTE_CODES, IS_SPACE, as_array, as_bytes, in_slices, mix, powers, span_hashes
+from chirpstream.llm.text import BYTE_CODES, IS_SPACE, as_array, as_bytes, frees_memory, in_slices, mix, powers, span_hashes
 from chirpstream.sources.folders import make_folder
 
 WINDOW = 3
@@ -224,6 +224,7 @@ _MARKS = "bin long, block string, repeated binary"
 def _store_blocks(folder: str):
     """Write documents in files of bounded size, so that they can be read again block by block."""
 
+    @frees_memory
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = open_folder(folder)
         for batch in in_slices(batches, BLOCK_BYTES):
@@ -248,6 +249,7 @@ def _read_block(files: fs.FileSystem, path: str) -> tuple[pa.Array, pa.Array, Bl
 def _deal_windows(folder: str, bins: int):
     """Each distinct window of a block with its first document, packed by bin."""
 
+    @frees_memory
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = open_folder(folder)
         for name in (name for batch in batches for name in batch.column("block").to_pylist()):
@@ -315,6 +317,7 @@ def without_lines(text: bytes, first: np.ndarray, until: np.ndarray) -> tuple[by
 def _without_repeated(folder: str, bins: int):
     """The documents of each block, and their texts without later occurrences."""
 
+    @frees_memory
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = open_folder(folder)
         for row in (row for batch in batches for row in batch.to_pylist()):

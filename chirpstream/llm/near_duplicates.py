@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chirpstream.llm.storage import Workspace
-from chirpstream.llm.text import as_array, as_bytes, in_slices, mix, shingles, word_hashes
+from chirpstream.llm.text import as_array, as_bytes, frees_memory, in_slices, mix, shingles, word_hashes
 
 
 @dataclass(frozen=True)
@@ -79,6 +79,7 @@ def _set_key(items: np.ndarray) -> int:
 
 
 def _sets(rule: Similarity):
+    @frees_memory
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             sizes, nodes, signatures = [], [], []
@@ -113,6 +114,7 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 def _promising(rule: Similarity):
     bounds = rule.least_matches()
 
+    @frees_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = np.arange(batch.num_rows)
@@ -123,6 +125,7 @@ def _promising(rule: Similarity):
 
 
 def _items(rule: Similarity):
+    @frees_memory
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             sets = [shingles(word_hashes(as_array(text), fold_case=True), rule.words).view(np.int64) for text in as_bytes(batch.column("text"))]
@@ -182,6 +185,7 @@ def _open_rows(rule: Similarity):
     """The rows of each block that have a candidate."""
     bounds = rule.least_matches()
 
+    @frees_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             rows = np.unique(np.concatenate(_candidates(block, rule, bounds)))
@@ -195,6 +199,7 @@ def _links_across(rule: Similarity):
     """A link of each document to each other group in its block that it is linked with."""
     bounds = rule.least_matches()
 
+    @frees_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             node, root, links = block.column("node").to_numpy(), block.column("root").to_numpy(), []
@@ -218,6 +223,7 @@ def _links_across(rule: Similarity):
 
 
 def _confirmed(rule: Similarity):
+    @frees_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, ours = None, None
         for batch in in_slices(batches):

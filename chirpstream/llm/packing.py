@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chirpstream.llm.pieces import byte_level_encoder
 from chirpstream.llm.storage import Workspace
-from chirpstream.llm.text import as_bytes, in_slices
+from chirpstream.llm.text import as_bytes, frees_memory, in_slices
 
 WINDOW = 2048
 END_ID = 1
@@ -76,6 +76,7 @@ def plan_windows(counts: dict[int, int], capacity: int = WINDOW) -> dict[int, li
 
 
 def _pieces(tokenizer: str, window: int, end_id: int):
+    @frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_level_encoder(tokenizer)
         for batch in in_slices(batches, 2 << 20):  # ids take several times the bytes of their text

@@ -6,7 +6,8 @@ characters (space and U+0009 to U+000D), so words of any script are found withou
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +97,24 @@ def as_array(text: bytes) -> np.ndarray:
     return np.frombuffer(text, dtype=np.uint8)
 
 
+def frees_memory(
+    task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Give back to the system what ``task`` no longer uses when it ends.
+
+    Spark keeps Python workers for later tasks.  Between them, allocators would hold on to over a
+    hundred megabytes in each, which the executor then lacks.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()  # also what numpy and Python have freed
+
+    return run
+
+
 def in_slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that a task works on few texts at a time.
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from chirpstream.llm.text import as_array, in_slices, shingles, word_hashes
+from chirpstream.llm.text import as_array, frees_memory, in_slices, shingles, word_hashes
 
 #: At most about this many labelled texts are read to learn the insults.
 TRAINING_TEXTS = 20_000
@@ -143,6 +143,7 @@ def _term_counts(text: str) -> Counter[str]:
     return found
 
 
+@frees_memory
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many toxic and other texts hold each term, by how often they do."""
     tallies: tuple[Counter, Counter] = (Counter(), Counter())

@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chirpstream.llm import fingerprints, line_dedup, near_duplicates, quality, secret_scan, toxicity
+from chirpstream.llm import fingerprints, line_dedup, near_duplicates, packing, quality, secret_scan, text, toxicity
+from chirpstream.llm.pieces import tokenizer_file
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
 
@@ -278,3 +280,18 @@ def test_lines_cover_the_text(text):
     data = line_dedup.as_array(text.encode())
     starts = line_dedup.line_starts(data)
     assert not text or (starts[0] == 0 and list(starts) == sorted(set(starts.tolist())))
+
+
+def test_tasks_give_back_freed_memory(monkeypatch, tmp_path):
+    released = []
+    monkeypatch.setattr(text.pa, "system_memory_pool", lambda: SimpleNamespace(release_unused=lambda: released.append(True)))
+    rule, folder = near_duplicates.Similarity(), tmp_path.as_uri()
+    tasks = [
+        toxicity._count_terms,
+        line_dedup._store_blocks(folder), line_dedup._deal_windows(folder, 1), line_dedup._without_repeated(folder, 1),
+        near_duplicates._sets(rule), near_duplicates._items(rule), near_duplicates._links_across(rule),
+        packing._pieces(tokenizer_file("byte_bpe_50k.json"), 2048, 1),
+    ]
+    for number, task in enumerate(tasks, 1):
+        list(task(iter([])))
+        assert len(released) == number
