@@ -145,8 +145,9 @@ def streaming_minute_hashtag_counts(spark: SparkSession, tables_dir: str) -> Dat
     use_rocksdb_state(spark)
     table = f"{run}/table"
     records = _topic_stream(spark, tables_dir)
-    if not tables.fills_all_cores(tables.read_table(spark, tables_dir, "post_messages")):
-        records = records.repartition(spark.sparkContext.defaultParallelism)  # decoding costs far more than reading
+    stored = tables.read_table(spark, tables_dir, "post_messages")
+    if not tables.fills_all_cores(stored):
+        records = records.repartition(tables.spread_tasks(stored))  # decoding costs far more than reading
     with state_stores_for_cores(spark):
         _run(minute_count_writer(records, table, f"{run}/checkpoint"))
     return read_table(spark, table).select("minutes", "hashtags", "cnt")
