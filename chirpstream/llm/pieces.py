@@ -170,7 +170,7 @@ def library_encoder(path: str) -> PieceEncoder:
     def encode(texts: list[str]) -> list[list[int]]:
         return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return PieceEncoder(encode, specials, capacity=500_000)
+    return PieceEncoder(encode, specials, capacity=1_000_000)
 
 
 def byte_alphabet() -> dict[str, int]:

@@ -192,8 +192,8 @@ def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents' token ids written to compact files, as read back from them."""
     folder = new_run_dir(spark, "token-ids")
     token_files.write_token_files(documents(spark, tables_dir), folder, tokenizer_file("word_bpe_49k.json"))
-    stored = token_files.read_token_files(spark, folder)
-    return with_checksums(stored.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), "ids"))
+    stored = token_files.read_token_files(spark, folder, digest=lambda ids: zlib.crc32(ids.astype("<u4")))
+    return stored.withColumnRenamed("ids", "ids_crc32")
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

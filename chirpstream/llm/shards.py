@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpstream.llm.storage import open_folder
+from chirpstream.llm.text import frees_memory
 
 MANIFEST = "shard int, part int, name string, temporary string, records long, items long, bytes long"
 
@@ -66,7 +67,7 @@ def write_shards(
     store.create_dir(path)
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows.repartitionByRange(ranges, key).sortWithinPartitions(*order).mapInArrow(
-        lambda batches: write(batches, folder), MANIFEST
+        frees_memory(lambda batches: write(batches, folder)), MANIFEST
     ).write.parquet(f"{folder}/_written")
 
     def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

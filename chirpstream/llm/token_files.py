@@ -14,7 +14,7 @@ block's list.  Block offsets let a reader start anywhere; a block is decoded wit
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from chirpstream.llm.pieces import library_encoder
 from chirpstream.llm.shards import ShardFiles, read_manifest, read_shards, write_shards
 from chirpstream.llm.storage import open_folder
-from chirpstream.llm.text import as_bytes, in_slices
+from chirpstream.llm.text import as_bytes, frees_memory, in_slices
 
 MAGIC = b"IDS8b\0\0\1"
 END_ID = 1
@@ -139,7 +139,7 @@ def _writer(tokenizer: str, end_id: int, file_bytes: int):
                 files.write(b"".join(blocks) + footer, records=totals[0], items=totals[1])
                 blocks, size, totals = [], 0, [0, 0]
 
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, 2 << 20):  # ids take several times the bytes of their text
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(as_bytes(batch.column("text"))), strict=True):
                 doc_ids.append(doc_id)
                 sequences.append(np.append(ids, np.int32(end_id)))
@@ -166,12 +166,21 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     return write_shards(rows, "doc_id", ["doc_id", "text"], folder, _writer(tokenizer, end_id, file_bytes))
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(doc_id, start, ids)`` for each stored document; ``start`` counts the ids of all before it."""
+def read_token_files(spark: SparkSession, folder: str, digest: Callable[[np.ndarray], int] | None = None) -> DataFrame:
+    """``(doc_id, start, n_tokens, ids)`` for each stored document; ``start`` counts the ids of all before it.
+
+    With ``digest`` the column ``ids`` holds the number that it makes of a document's ids, such as a
+    checksum.  The ids, many times larger, then never leave the task that reads them.
+    """
     files = read_manifest(spark, folder)
     # One row for each file, so the running sum over the whole corpus is small.
     placed = files.selectExpr("name", "sum(items) OVER (ORDER BY shard, part) - items AS base")
+    kind = "long" if digest else "array<long>"
+    return read_shards(placed, _reader(folder, digest), f"doc_id long, start long, n_tokens long, ids {kind}")
+
 
+def _reader(folder: str, digest: Callable[[np.ndarray], int] | None):
+    @frees_memory
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_folder(folder)
         for batch in batches:
@@ -186,14 +195,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     for a, b in zip(offsets[:-1], offsets[1:], strict=True):
                         doc_ids, counts, ids = read_block(file.read_at(b - a, a))
                         bounds = np.concatenate(([0], np.cumsum(counts)))
+                        if digest:
+                            stored = pa.array([digest(ids[i:j]) for i, j in zip(bounds[:-1], bounds[1:], strict=True)], pa.int64())
+                        else:
+                            stored = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int64)))
                         yield pa.RecordBatch.from_arrays(
-                            [
-                                pa.array(doc_ids, pa.int64()),
-                                pa.array(start + bounds[:-1]),
-                                pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int64))),
-                            ],
-                            names=["doc_id", "start", "ids"],
+                            [pa.array(doc_ids, pa.int64()), pa.array(start + bounds[:-1]), pa.array(counts), stored],
+                            names=["doc_id", "start", "n_tokens", "ids"],
                         )
                         start += int(bounds[-1])
 
-    return read_shards(placed, read, "doc_id long, start long, ids array<long>")
+    return read

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import random
+import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from chirpstream.llm import bpe, packing, pieces, token_files, warc
+from chirpstream.llm import bpe, packing, pieces, queries, token_files, warc
 
 ODD = [
     "", "  a  b ", "a\n\n b", "don't it's 'tis x'y", "tab\t\tz \n", " <|endoftext|>  q", "a  <|endoftext|> b", "é,à. ÀÉ×÷ 1,234.5",
@@ -88,6 +89,20 @@ def test_token_files_round_trip(spark, documents, tmp_path):
         start += len(ids)
 
 
+def test_checksums_are_made_where_token_files_are_read(spark, documents, tmp_path):
+    """Passing all ids on to a second Python worker would take several times the memory."""
+    rows = [(None, "no id"), *((i, f"Document {i} has words" * (i % 4)) for i in range(20)), (60, None)]
+    documents(*rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.token_id_files(spark, str(tmp_path))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    encoder, start = Tokenizer.from_file(pieces.tokenizer_file("word_bpe_49k.json")), 0
+    for row, (doc_id, text) in zip(found.orderBy("start").collect(), rows, strict=True):
+        ids = encoder.encode(text or "", add_special_tokens=False).ids + [1]
+        checksum = zlib.crc32(np.array(ids, dtype="<u4").tobytes())
+        assert (row["doc_id"], row["start"], row["n_tokens"], row["ids_crc32"]) == (doc_id, start, len(ids), checksum)
+        start += len(ids)
+
+
 def test_archive_round_trip(spark, tmp_path):
     long = "<p>same</p>" * 200
     pages = [(1, "http://a/é x", long), (2, "http://b", long), (3, None, "small"), (4, "http://c", "small"), (5, "u", None), (None, "u", long), (9, "http://d", long)]

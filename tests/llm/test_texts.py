@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chirpstream.llm import fingerprints, line_dedup, near_duplicates, packing, quality, secret_scan, text, toxicity
+from chirpstream.llm import fingerprints, line_dedup, near_duplicates, packing, quality, secret_scan, text, token_files, toxicity
 from chirpstream.llm.pieces import tokenizer_file
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -290,7 +290,7 @@ def test_tasks_give_back_freed_memory(monkeypatch, tmp_path):
         toxicity._count_terms,
         line_dedup._store_blocks(folder), line_dedup._deal_windows(folder, 1), line_dedup._without_repeated(folder, 1),
         near_duplicates._sets(rule), near_duplicates._items(rule), near_duplicates._links_across(rule),
-        packing._pieces(tokenizer_file("byte_bpe_50k.json"), 2048, 1),
+        packing._pieces(tokenizer_file("byte_bpe_50k.json"), 2048, 1), token_files._reader(folder, None),
     ]
     for number, task in enumerate(tasks, 1):
         list(task(iter([])))
