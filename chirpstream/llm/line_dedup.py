@@ -15,6 +15,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from chirpstream.llm.storage import Workspace, open_folder
-from chirpstream.llm.text import BYTE_CODES, IS_SPACE, as_array, as_bytes, frees_memory, in_slices, mix, powers, span_hashes
+from chirpstream.llm.text import BYTE_CODES, IS_SPACE, as_array, as_bytes, frees_memory, in_slices, mix, powers
 from chirpstream.sources.folders import make_folder
 
 WINDOW = 3
@@ -42,75 +44,120 @@ _STEPS = (1, 2, 1)
 BLOCK_BYTES, GROUP_BYTES, BIN_BYTES = 8 << 20, 1 << 20, 32 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
-_INVERSE = np.uint64(pow(_MULTIPLIER, -1, 1 << 64))
+_INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 
 _ONE_TEXT = np.zeros(1, dtype=np.int64)
 _SENTENCE_END = np.zeros(256, dtype=bool)
 _SENTENCE_END[[ord(c) for c in ".!?"]] = True
 
 
-def sentence_starts(data: np.ndarray, texts: np.ndarray = _ONE_TEXT) -> np.ndarray:
-    """Where each sentence or line of the text begins; blank stretches belong to the one before them.
+class Lines:
+    """The lines of a text, including those inside sentences.
 
+    A sentence or line of the text begins a line; blank stretches belong to the one before them.  Of
+    every five consecutive words of a sentence, the one with the smallest hash begins a line too.
     ``data`` may hold several texts, each followed by a line feed; ``texts`` says where they begin.
     """
-    if not len(data):
-        return np.empty(0, dtype=np.int64)
-    before, here = data[:-1], data[1:]
-    begins = np.append(False, (before == 10) | (_SENTENCE_END[before] & IS_SPACE[here]))
-    begins[texts] = True
-    starts = np.flatnonzero(begins)
-    # Lines without a byte other than white space join the previous one.
-    solid = np.logical_or.reduceat(~IS_SPACE[data], starts)
-    solid[np.searchsorted(starts, texts)] = True
-    return starts[solid]
-
-
-def line_starts(data: np.ndarray, texts: np.ndarray = _ONE_TEXT) -> np.ndarray:
-    """Where each line begins, including those inside sentences.
-
-    Of every five consecutive words of a sentence, the one with the smallest hash begins a line.
-    """
-    starts = sentence_starts(data, texts)
-    words, _ = word_starts(data)
-    if len(words) < MAX_LINE_WORDS:
-        return starts
-    solid = ~IS_SPACE[data]
-    rank = span_hashes(BYTE_CODES[data[solid]], (np.cumsum(solid) - 1)[words])
-    sentence = np.searchsorted(starts, words, side="right")
-    joined = sentence[1:] == sentence[:-1]
-    # With the next word, as frequent words alone would often tie.
-    rank[:-1] += np.where(joined, rank[1:] * powers(2)[1], np.uint64(0))
-    rank = mix(rank)
-    least = rank
-    for step in _STEPS:
-        least = np.minimum(least[:-step], least[step:])
-    reach = MAX_LINE_WORDS - 1
-    least = np.pad(np.where(sentence[reach:] == sentence[:-reach], least, np.uint64(0)), reach)
-    for step in _STEPS:
-        least = np.maximum(least[:-step], least[step:])
-    begins = np.zeros(len(data), dtype=bool)
-    begins[starts] = begins[words[1:][(least == rank)[1:] & joined]] = True
-    return np.flatnonzero(begins)
-
-
-def word_starts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First byte of each word, and its size in half words.
+
+    def __init__(self, data: np.ndarray, texts: np.ndarray = _ONE_TEXT):
+        self.texts = texts
+        solid = ~IS_SPACE[data]
+        #: Bytes other than white space before each byte and in all.
+        self.filled = np.zeros(len(data) + 1, dtype=np.int64)
+        np.cumsum(solid, out=self.filled[1:])
+        codes = BYTE_CODES[data[solid]]
+        codes *= _successive_powers(_MULTIPLIER, len(codes))
+        self._sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+        np.cumsum(codes, out=self._sums[1:])
+        self._undo = _successive_powers(_INVERSE, len(codes))
+        del codes
+        words, sizes = word_starts(data, solid)
+        sentences = self._sentence_starts(data, solid)
+        begins = np.zeros(len(data), dtype=bool)
+        begins[sentences] = begins[self._starts_in_sentences(words, sentences)] = True
+        #: First byte of each line.
+        self.starts = np.flatnonzero(begins)
+        begins[:] = False
+        begins[sentences] = True
+        #: Whether a sentence begins there.
+        self.opens = begins[self.starts]
+        #: Half words before each line and in all.
+        self.words = np.concatenate(([0], np.cumsum(sizes)))[np.searchsorted(words, np.append(self.starts, len(data)))]
+
+    @classmethod
+    def of(cls, texts: list[bytes]) -> Lines:
+        begins = np.cumsum([0, *(len(text) + 1 for text in texts)])[:-1]
+        return cls(as_array(b"".join(text + b"\n" for text in texts)), begins)
+
+    def hashes(self, starts: np.ndarray) -> np.ndarray:
+        """One hash for each span between bytes ``starts``, from its bytes other than white space.
+
+        Equal to ``span_hashes`` of these bytes, but made from sums that serve for words and lines.
+        """
+        at = self.filled[np.append(starts, len(self.filled) - 1)]
+        begin, end = at[:-1], at[1:]
+        return mix((self._sums[end] - self._sums[begin]) * self._undo[begin] + (end - begin).astype(np.uint64))
+
+    def _sentence_starts(self, data: np.ndarray, solid: np.ndarray) -> np.ndarray:
+        if not len(data):
+            return np.empty(0, dtype=np.int64)
+        before = data[:-1]
+        begins = np.append(False, (before == 10) | (_SENTENCE_END[before] & ~solid[1:]))
+        begins[self.texts] = True
+        starts = np.flatnonzero(begins)
+        # Lines without a byte other than white space join the previous one.
+        full = np.diff(self.filled[np.append(starts, len(data))]) > 0
+        full[np.searchsorted(starts, self.texts)] = True
+        return starts[full]
+
+    def _starts_in_sentences(self, words: np.ndarray, sentences: np.ndarray) -> np.ndarray:
+        if len(words) < MAX_LINE_WORDS:
+            return words[:0]
+        opens = np.zeros(len(words) + 1, dtype=bool)
+        opens[np.searchsorted(words, sentences)] = True
+        joined, sentence = ~opens[1:-1], np.cumsum(opens[:-1])
+        rank = self.hashes(words)
+        # With the next word, as frequent words alone would often tie.
+        rank[:-1] += np.where(joined, rank[1:] * powers(2)[1], np.uint64(0))
+        rank = mix(rank)
+        least = rank
+        for step in _STEPS:
+            least = np.minimum(least[:-step], least[step:])
+        reach = MAX_LINE_WORDS - 1
+        least = np.pad(np.where(sentence[reach:] == sentence[:-reach], least, np.uint64(0)), reach)
+        for step in _STEPS:
+            least = np.maximum(least[:-step], least[step:])
+        return words[1:][(least == rank)[1:] & joined]
+
+
+def _successive_powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers; unlike ``powers`` they are not kept, as ``n`` may be a text's length."""
+    factors = np.full(n, base, dtype=np.uint64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors, out=factors)
+
+
+def line_starts(data: np.ndarray) -> np.ndarray:
+    """Where each line of a text begins."""
+    return Lines(data).starts
+
+
+def word_starts(data: np.ndarray, solid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word, and its size in half words; ``solid`` tells which bytes are not white space.
 
     In scripts without spaces between words every character stands for half a word.
     """
-    solid = ~IS_SPACE[data]
     first = solid.copy()
     first[1:] &= ~solid[:-1]
-    if not len(data) or data.max() < 0xE0:
+    wide = np.flatnonzero(data[:-1] >= 0xE0)
+    wide = wide[_UNSPACED[data[wide].astype(np.uint16) << 8 | data[wide + 1]]]
+    if not len(wide):
         at = np.flatnonzero(first)
         return at, np.full(len(at), 2)
-    pairs = data.astype(np.uint16) << 8
-    pairs[:-1] |= data[1:]
-    single = _UNSPACED[pairs]
+    single = np.zeros(len(data), dtype=bool)
+    single[wide] = True
     # What follows such a character begins anew.
-    begins = (data & 0xC0) != 0x80
-    at = np.flatnonzero(begins & solid)
+    at = np.flatnonzero(((data & 0xC0) != 0x80) & solid)
     after = np.concatenate(([False], single[at][:-1]))
     at = at[first[at] | single[at] | after]
     return at, np.where(single[at], 1, 2)
@@ -128,25 +175,25 @@ _UNSPACED = _unspaced()
 
 
 def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, number of the text, first line and end line (exclusive) of each window.
+    """Hash, number of the text, first line and end line (exclusive) of each window."""
+    return windows_of(Lines.of(texts))
+
+
+def windows_of(lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The windows that lines form, as ``windows`` returns them.
 
     White space does not count.  There is a shortest window from each line on and one up to each
     line, so the windows inside a passage cover all its lines.
     """
-    data = as_array(b"".join(text + b"\n" for text in texts))
-    begins = np.cumsum([0, *(len(text) + 1 for text in texts)])[:-1]
-    solid = ~IS_SPACE[data]
-    if not solid.any():
+    if not lines.filled[-1]:
         return np.empty(0, np.uint64), *np.empty((3, 0), np.int64)
-    starts = line_starts(data, begins)
-    text = np.searchsorted(begins, starts, side="right") - 1
-    number = np.arange(len(starts)) - np.searchsorted(starts, begins)[text]
+    starts = lines.starts
+    text = np.searchsorted(lines.texts, starts, side="right") - 1
+    number = np.arange(len(starts)) - np.searchsorted(starts, lines.texts)[text]
     # A text's first line may be blank.
-    full = np.logical_or.reduceat(solid, starts)
-    starts, text, number = starts[full], text[full], number[full]
+    full = np.diff(lines.filled[np.append(starts, len(lines.filled) - 1)]) > 0
+    starts, text, number, total = starts[full], text[full], number[full], lines.words[np.append(full, True)]
     n = len(starts)
-    words, sizes = word_starts(data)
-    total = np.concatenate(([0], np.cumsum(sizes)))[np.searchsorted(words, np.append(starts, len(data)))]
     line = np.arange(n)
     until = np.maximum(line + WINDOW, np.searchsorted(total, total[:-1] + 2 * MIN_WORDS))
     since = np.minimum(line + 1 - WINDOW, np.searchsorted(total, total[1:] - 2 * MIN_WORDS, side="right") - 1)
@@ -157,14 +204,59 @@ def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     first, last = first[inside], last[inside]
     # Sums of lines times powers of a number; dividing by the power of the first line makes them
     # independent of where the window stands.
-    items = span_hashes(BYTE_CODES[data[solid]], (np.cumsum(solid) - solid)[starts])
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(items * powers(n))))
-    shift = np.full(n, _INVERSE)
-    shift[0] = 1
-    hashes = mix((sums[last + 1] - sums[first]) * np.multiply.accumulate(shift)[first])
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(lines.hashes(starts) * _successive_powers(_MULTIPLIER, n))))
+    hashes = mix((sums[last + 1] - sums[first]) * _successive_powers(_INVERSE, n)[first])
     return hashes, text[first], number[first], number[last] + 1
 
 
+@dataclass
+class Outline:
+    """What it takes to cut lines from texts without reading them again.
+
+    ``first`` is the number of each text's first line and, at the end, of all lines.  The others tell
+    for each line its first and end byte in its text, its half words, and whether a sentence begins there.
+    """
+
+    first: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    size: np.ndarray
+    opens: np.ndarray
+
+    @classmethod
+    def of(cls, lines: Lines) -> Outline:
+        first = np.append(np.searchsorted(lines.starts, lines.texts), len(lines.starts))
+        begins = np.repeat(lines.texts, np.diff(first))
+        end = np.append(lines.starts[1:], len(lines.filled) - 1) - begins
+        end[first[1:] - 1] -= 1  # the line feed after each text
+        return cls(first, lines.starts - begins, end, np.diff(lines.words), lines.opens)
+
+    @classmethod
+    def of_all(cls, parts: list[Outline]) -> Outline:
+        """The outline of the texts of all parts."""
+        before = np.cumsum([0, *(part.first[-1] for part in parts)])
+        first = [part.first[:-1] + n for part, n in zip(parts, before[:-1], strict=True)]
+        columns = (np.concatenate([getattr(part, name) for part in parts]) for name in ("start", "end", "size", "opens"))
+        return cls(np.concatenate([*first, before[-1:]]), *columns)
+
+    def passages(self, text: np.ndarray, first: np.ndarray, until: np.ndarray) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
+        """The passages that windows form: for each text with any, their first and end bytes and numbers of lines."""
+        first, until = self.first[text] + first, self.first[text] + until
+        order = np.argsort(first)
+        first, until = first[order], np.maximum.accumulate(until[order])
+        apart = first[1:] >= until[:-1]
+        first, until = first[np.append(True, apart)[: len(first)]], until[np.append(apart, True)[: len(until)]]
+        # The end of a text also ends a sentence.
+        sentences = np.concatenate(([0], np.cumsum(np.append(self.opens, True))))
+        size = np.concatenate(([0], np.cumsum(self.size)))
+        passage = (sentences[until + 1] - sentences[first] - 1 >= WINDOW) | (size[until] - size[first] >= 2 * MIN_PHRASE_WORDS)
+        first, until = first[passage], until[passage]
+        text = np.searchsorted(self.first, first, side="right") - 1
+        found = zip(text.tolist(), self.start[first].tolist(), self.end[until - 1].tolist(), (until - first).tolist(), strict=True)
+        for number, rows in groupby(found, key=itemgetter(0)):
+            yield number, [row[1:] for row in rows]
+
+
 @dataclass
 class Block:
     """The windows of some documents, equal ones together, the earliest first.
@@ -178,15 +270,19 @@ class Block:
     until: np.ndarray
     document: np.ndarray
     heads: np.ndarray
+    outline: Outline
 
     @classmethod
     def of(cls, texts: list[bytes], ids: np.ndarray, keys: np.ndarray) -> Block:
-        parts, size, begin = [], 0, 0
+        parts, outlines, size, begin = [], [], 0, 0
         for i, text in enumerate(texts, 1):
             size += len(text)
             if size > GROUP_BYTES or i == len(texts):  # finding windows takes many bytes for each of text
-                hashes, row, first, until = windows(texts[begin:i])
+                lines = Lines.of(texts[begin:i])
+                hashes, row, first, until = windows_of(lines)
                 parts.append((hashes, row + begin, first, until))
+                outlines.append(Outline.of(lines))
+                del lines  # its sums take many times the text's size
                 size, begin = 0, i
         passage, text, line, until = (np.concatenate(column) for column in zip(*parts, strict=True))
         order = np.lexsort((keys, ids))
@@ -194,10 +290,16 @@ class Block:
         rank = np.empty(len(texts), dtype=np.int64)
         rank[order] = np.concatenate(([0], np.cumsum(changes)))
         document = rank[text]
-        by_passage = np.lexsort((document << 32 | line, passage))
-        passage, text, line, until, document = (column[by_passage] for column in (passage, text, line, until, document))
-        heads = np.flatnonzero(np.append(True, passage[1:] != passage[:-1])[: len(passage)])
-        return cls(passage, text, line, until, document, heads)
+        by_passage = np.argsort(passage)
+        passage = passage[by_passage]
+        differs = passage[1:] != passage[:-1]
+        # Only equal windows need an order among themselves.
+        equal = np.flatnonzero(~(np.append(True, differs) & np.append(differs, True))[: len(passage)])
+        among = by_passage[equal]
+        by_passage[equal] = among[np.lexsort((document[among] << 32 | line[among], passage[equal]))]
+        text, line, until, document = (column[by_passage] for column in (text, line, until, document))
+        heads = np.flatnonzero(np.append(True, differs)[: len(passage)])
+        return cls(passage, text, line, until, document, heads, Outline.of_all(outlines))
 
     def bins(self, number: int) -> list[tuple[int, np.ndarray]]:
         """The heads dealt over ``number`` bins by hash, for each bin that gets any."""
@@ -293,25 +395,19 @@ def _mark_repeated(dealt: pa.Table) -> pa.Table:
 
 def without_lines(text: bytes, first: np.ndarray, until: np.ndarray) -> tuple[bytes, int]:
     """The text without the passages that the windows from ``first`` to ``until`` form, and how many lines went."""
-    data = as_array(text)
-    bounds = np.append(line_starts(data), len(data))
-    order = np.argsort(first)
-    first, until = first[order], np.maximum.accumulate(until[order])
-    apart = first[1:] >= until[:-1]
-    first, until = first[np.append(True, apart)], until[np.append(apart, True)]
-    words, sizes = word_starts(data)
-    size = np.concatenate(([0], np.cumsum(sizes)))[np.searchsorted(words, bounds)]
-    edges = np.isin(bounds, np.append(sentence_starts(data), len(data)))
-    before = np.concatenate(([0], np.cumsum(edges)))
-    whole = before[until + 1] - before[first] - 1
-    passage = (whole >= WINDOW) | (size[until] - size[first] >= 2 * MIN_PHRASE_WORDS)
-    kept, at = [], 0
-    for start, end in zip(bounds[first[passage]].tolist(), bounds[until[passage]].tolist(), strict=True):
+    found = Outline.of(Lines.of([text])).passages(np.zeros_like(first), first, until)
+    return without_passages(text, [passage for _, passages in found for passage in passages])
+
+
+def without_passages(text: bytes, passages: list[tuple[int, int, int]]) -> tuple[bytes, int]:
+    """The text without passages, given by first and end byte and number of lines, and how many lines went."""
+    kept, at, removed = [], 0, 0
+    for start, end, lines in passages:
         # A sentence begins with the space before it; without that, the words around the gap would join.
-        space = end < len(data) and IS_SPACE[data[start]] and not IS_SPACE[data[end]]
+        space = end < len(text) and IS_SPACE[text[start]] and not IS_SPACE[text[end]]
         kept.append(text[at : start + int(space)])
-        at = end
-    return b"".join([*kept, text[at:]]), int((until - first)[passage].sum())
+        at, removed = end, removed + lines
+    return b"".join([*kept, text[at:]]), removed
 
 
 def _without_repeated(folder: str, bins: int):
@@ -325,14 +421,11 @@ def _without_repeated(folder: str, bins: int):
             repeated, marks = np.zeros(len(block.heads), dtype=bool), {m["bin"]: m["repeated"] for m in row["marks"] or []}
             for number, heads in block.bins(bins):
                 repeated[heads] = np.unpackbits(np.frombuffer(marks[number], np.uint8), count=len(heads)).astype(bool)
-            later = np.flatnonzero(block.later(repeated))
-            later = later[np.argsort(block.text[later], kind="stable")]
-            edges = np.searchsorted(block.text[later], np.arange(len(text) + 1)).tolist()
+            later = block.later(repeated)
             texts, removed = text.to_pylist(), [0] * len(text)
-            for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-                if a < b:
-                    left, removed[i] = without_lines(texts[i].encode(), block.line[later[a:b]], block.until[later[a:b]])
-                    texts[i] = left.decode()
+            for i, passages in block.outline.passages(block.text[later], block.line[later], block.until[later]):
+                left, removed[i] = without_passages(texts[i].encode(), passages)
+                texts[i] = left.decode()
             columns = [original, pa.array(texts, pa.string()), pa.array(removed, pa.int32())]
             yield pa.RecordBatch.from_arrays(columns, names=["original", "text", "removed_lines"])
 

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,6 +132,32 @@ def test_any_fifty_repeated_words_are_found():
         assert lines and len(left.split()) <= 110 - 32
 
 
+def test_cutting_reads_lines_as_often_for_many_texts_as_for_few(monkeypatch, tmp_path):
+    rng = random.Random(14)
+    passage = "".join(prose(rng, 12) + ".\n" for _ in range(4))
+    calls, word_starts = [], line_dedup.word_starts
+    monkeypatch.setattr(line_dedup, "word_starts", lambda *args: calls.append(True) or word_starts(*args))
+    folder, needed = tmp_path.as_uri(), []
+    for n in 5, 50:
+        own = [prose(rng, 20) + ".\n" for _ in range(n)]
+        docs = pa.table({"original": [{"text": passage + text} for text in own], "doc_id": range(n), "text_key": range(n)})
+        (stored,) = line_dedup._store_blocks(folder)(iter(docs.to_batches()))
+        marks = line_dedup._mark_repeated(pa.Table.from_batches(line_dedup._deal_windows(folder, 1)(iter([stored]))))
+        block = pa.RecordBatch.from_pylist([{"block": stored["block"][0].as_py(), "marks": marks.select(["bin", "repeated"]).to_pylist()}])
+        calls.clear()
+        (cleaned,) = line_dedup._without_repeated(folder, 1)(iter([block]))
+        needed.append(len(calls))
+        assert cleaned["text"].to_pylist() == [passage + own[0], *own[1:]]
+    assert needed[0] == needed[1]
+
+
+@pytest.mark.parametrize("sample", ["one", "Hi there.  You\n\n and I", " \n é. ü! ñ? 日本 x"])
+def test_words_hash_alike_alone_and_from_running_sums(sample):
+    data = line_dedup.as_array(sample.encode())
+    first = [m.start() for m in re.finditer(rb"\S+", sample.encode())]
+    assert line_dedup.Lines(data).hashes(np.array(first)).tolist() == text.word_hashes(data).tolist()
+
+
 def test_repeated_passage_inside_a_long_sentence(documents):
     rng = random.Random(8)
     passage, phrase = prose(rng, 53), prose(rng, 15)
